@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.validate_flight_records,
         quality.profile_flight_columns,
         quality.reconcile_reports,
+        quality.audit_prepared_copies,
         summaries.carrier_origin_summary,
         summaries.route_summary,
         summaries.summary_cube,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         band_views.departure_hour_bands,
         band_views.events_value_bands,
         rankings.cancel_code_ranking,
+        rankings.cancel_cause_margins,
         rankings.top_disruption_causes,
         rankings.carrier_airport_benchmark,
         rankings.worst_airports_by_month,

@@ -8,29 +8,37 @@ Within a block every arrival connects to every visiting departure, so a running
 actual time counts the missed ones. The work is linear in the number of flights.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offblock.functions.clock import MINUTES_PER_DAY
 
-def _block(level: int, index: Column) -> Column:
-    """One number for the ``index``-th block of ``2 ** level`` minutes."""
-    return F.shiftleft(index * 2 + 1, level)
 
+def _blocks_holding(minute: int, longest: int) -> list[int]:
+    """The blocks that contain a minute. A block is named by the sum of its two ends."""
+    lengths = (1 << level for level in range(longest.bit_length()))
+    return [2 * (minute - minute % length) + length for length in lengths]
 
-def _blocks_holding(minute: Column, levels: int) -> Column:
-    return F.array(*(_block(level, F.shiftright(minute, level)) for level in range(levels)))
 
-
-def _blocks_tiling(start: Column, stop: Column, levels: int) -> Column:
-    """The blocks that cover the minutes from ``start`` to before ``stop``, with nulls between."""
+def _blocks_tiling(start: int, stop: int, longest: int) -> list[int]:
+    """The fewest blocks that cover the minutes from ``start`` to before ``stop``."""
     blocks = []
-    for level in range(levels):
-        left, right = F.shiftright(start + (2**level - 1), level), F.shiftright(stop, level)
-        blocks.append(F.when((left < right) & (left % 2 != 0), _block(level, left)))
-        blocks.append(F.when((left < right) & (right % 2 != 0), _block(level, right - 1)))
-    return F.array(*blocks)
+    while start < stop:
+        length = longest
+        while start % length or start + length > stop:
+            length //= 2
+        blocks.append(2 * start + length)
+        start += length
+    return blocks
+
+
+def _repeating(pattern: Sequence[Sequence[int]]) -> Column:
+    """The entry of a repeating pattern that belongs to the row's ``minute``."""
+    table = F.from_json(F.lit(json.dumps(pattern)), "array<array<int>>")
+    return table[F.pmod("minute", F.lit(len(pattern))).cast("int")]
 
 
 def count_connections(
@@ -45,22 +53,31 @@ def count_connections(
     """
     if min_gap > max_gap:
         raise ValueError("min_gap must not exceed max_gap")
-    levels = (max_gap - min_gap + 1).bit_length()
     departs, minute, flights = F.col("is_departure"), F.col("minute"), F.col("count")
-    blocks = F.when(
-        departs, _blocks_tiling(minute - max_gap, minute - min_gap + 1, levels)
-    ).otherwise(_blocks_holding(minute, levels))
 
+    # The layout of the blocks repeats after the longest one, so it is worked out only once.
+    longest = 1 << (max_gap - min_gap + 1).bit_length() - 1
+    entered = [_blocks_holding(at, longest) for at in range(longest)]
+    visited = [_blocks_tiling(at - max_gap, at - min_gap + 1, longest) for at in range(longest)]
+    blocks = F.when(departs, _repeating(visited)).otherwise(_repeating(entered))
+
+    # An arrival late in the day also joins the next day, whose first departures it can reach.
+    first, last = (minute + F.when(departs, 0).otherwise(gap) for gap in (min_gap, max_gap))
+    days = F.sequence(F.floor(first / MINUTES_PER_DAY), F.floor(last / MINUTES_PER_DAY))
     # For an arrival, when it lands; for a departure, the latest landing that still catches it.
     landing = minute - F.when(departs, min_gap).otherwise(0) + F.col("delay")
     visits = (
         movements.groupBy(*keys, "is_departure", "minute", "delay")
         .count()
+        .withColumn("day", F.explode(days))
+        # Shuffling by day here means that the copies made for the blocks never leave their task.
+        .repartition("day", *keys)
         .select("*", landing.alias("landing"), F.explode(blocks).alias("block"))
-        .where(F.col("block").isNotNull())
+        .withColumn("block", F.col("block") + 2 * (minute - F.pmod(minute, F.lit(longest))))
     )
 
-    latest_first = Window.partitionBy("block", *keys).orderBy(F.desc("landing"), departs.desc())
+    block = Window.partitionBy("block", "day", *keys)
+    latest_first = block.orderBy(F.desc("landing"), departs.desc())
     whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
     flown = F.col("landing").isNotNull()

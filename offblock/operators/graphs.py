@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every function takes edges from ``origin`` to ``dest`` and the ``keys`` that tell separate graphs
-apart, none of them null, and solves all graphs at once. No graph has to fit one task.
+apart, none of them null, and solves all graphs at once. Edges are spread over tasks by airport,
+and no window holds more than one row per airport of a graph.
 """
 
 import math

@@ -1,6 +1,7 @@
 """Keeping stored tables and reports current as deliveries and corrections come in."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from offblock.operators.lateness import (
     merged_lateness,
     with_lateness_figures,
 )
-from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, ORIGIN_MONTH
+from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, FLIGHT_SCHEMA, ORIGIN_MONTH
 from offblock.scratch import output_folder, staged
 from offblock.sinks.datasets import write_parquet
 from offblock.sinks.versioned import VersionedTable
@@ -113,11 +114,17 @@ def refresh_band_report(
     return report.read()
 
 
+def _batch_totals(flights: DataFrame) -> DataFrame:
+    totals = lateness_totals(flights, CARRIER_ORIGIN).groupBy(*CARRIER_ORIGIN)
+    return totals.agg(*merged_lateness(), F.lit(1).alias("batches"))
+
+
 class FlightStore:
     """A clean flight table, partitioned by batch and month, and its carrier and origin summary."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.flights_path = f"{path}/flights"
+        self._spark = spark
+        self._flights_path = f"{path}/flights"
         self._summary = VersionedTable(spark, f"{path}/summary")
 
     @property
@@ -131,15 +138,12 @@ class FlightStore:
         A batch overwrites its own folder, and is recorded in the same step that publishes the
         new summary. After a stop at any point, loading it again is therefore safe.
         """
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"a batch name is letters, digits, '_' and '-', not {batch!r}")
         if batch in self.loaded_batches:
             return
         flights = clean(records).select("record_id", *FLIGHT_COLUMNS)
-        stored = write_parquet(flights, f"{self.flights_path}/batch={batch}", ["month"])
-        totals = (
-            lateness_totals(stored, CARRIER_ORIGIN)
-            .groupBy(*CARRIER_ORIGIN)
-            .agg(*merged_lateness(), F.lit(1).alias("batches"))
-        )
+        totals = _batch_totals(write_parquet(flights, self._folder(batch), ["month"]))
         if self._summary.exists:
             totals = (
                 totals.union(self._summary.read().select(*totals.columns))
@@ -149,9 +153,23 @@ class FlightStore:
         note = {"batches": [*self.loaded_batches, batch]}
         self._summary.replace(with_lateness_figures(totals), note)
 
+    def flights(self) -> DataFrame:
+        """The flights of the loaded batches, without those of a load that stopped midway."""
+        reader = self._spark.read.schema(FLIGHT_SCHEMA)
+        if self.loaded_batches:
+            reader = reader.option("basePath", self._flights_path)
+        return reader.parquet(*map(self._folder, self.loaded_batches)).select(*FLIGHT_COLUMNS)
+
     def summary(self) -> DataFrame:
         """The stored summary; ``batches`` counts the batches that added flights to a group."""
-        return self._summary.read().select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
+        if self._summary.exists:
+            stored = self._summary.read()
+        else:
+            stored = with_lateness_figures(_batch_totals(self.flights()))
+        return stored.select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
+
+    def _folder(self, batch: str) -> str:
+        return f"{self._flights_path}/batch={batch}"
 
 
 def incremental_flight_load(

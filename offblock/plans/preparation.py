@@ -13,7 +13,7 @@ from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.scratch import materialize, output_folder
 from offblock.sinks.datasets import write_flight_copies, write_parquet, write_with_quarantine
 from offblock.sources.lines import LINE_COLUMNS, classify_lines
-from offblock.sources.raw_csv import parse_deliveries
+from offblock.sources.raw_csv import parse_deliveries, read_raw_csv
 from offblock.sources.tables import read_table
 
 
@@ -50,8 +50,22 @@ def write_resized_flights(raw: DataFrame, location: str, percentages: Sequence[i
     return reduce(DataFrame.unionByName, stored)
 
 
+def clean_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Clean the raw CSV files at ``source`` into ``<output>_parquet`` and ``<output>_csv``."""
+    return write_clean_flights(read_raw_csv(spark, source), output)
+
+
+def resize_csv(
+    spark: SparkSession, source: str, location: str, percentages: Sequence[int]
+) -> DataFrame:
+    """Clean the raw CSV files at ``source`` into one prepared data set per size in ``location``."""
+    return write_resized_flights(read_raw_csv(spark, source), location, percentages)
+
+
 def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed but uncleaned flights in the raw files of the table ``flight_files``."""
+    if not data_dir:
+        raise ValueError("an input path is required")
     return parse_deliveries(read_table(spark, data_dir, "flight_files"))
 
 
@@ -59,8 +73,6 @@ def clean_flight_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the raw CSV files into the complete nine-column flight table, as Parquet and as CSV."""
-    if not data_dir:
-        raise ValueError("an input path is required")
     raw = delivered_flights(spark, data_dir)
     return write_clean_flights(raw, f"{output_folder(spark, output_dir)}/flights")
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from offblock import files
 from offblock.functions.flights import flown_delay, is_cancelled, is_flown, lateness
 from offblock.functions.numbers import finite, is_finite, percent
 from offblock.functions.parsing import INTEGER, csv_fields, matches, unquote
@@ -13,11 +14,12 @@ from offblock.operators.cleaning import (
     all_present,
     with_broken_rules,
 )
-from offblock.schema import CARRIER, FLIGHT_SCHEMA
+from offblock.plans.preparation import delivered_flights, write_clean_flights
+from offblock.schema import CARRIER, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_with_quarantine
-from offblock.sources.raw_csv import file_lines, header_names
-from offblock.sources.tables import read_table
+from offblock.sources.raw_csv import is_record, split_files
+from offblock.sources.tables import read_flight_csv, read_flights, read_table
 
 # The shapes by which a raw field is told to be an integer, a decimal or a date.
 _VALUE_SHAPES = {
@@ -27,31 +29,25 @@ _VALUE_SHAPES = {
 }
 
 
-def _named_fields(deliveries: DataFrame) -> DataFrame:
-    """Every field of every file under its ``column_name``; header fields have ``is_header``."""
-    line = F.col("line")
-    files = (
-        deliveries.select(file_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", F.col("lines")[0])
-        .withColumn("names", header_names(F.col("header")))
-    )
+def _field_counts(deliveries: DataFrame) -> DataFrame:
+    """How often each raw ``field`` occurs under each ``column_name``, and if it ``is_header``.
+
+    Fields repeat a great deal, and counting one is far cheaper than examining it.
+    """
 
     def first_use(name: Column, index: Column) -> Column:
-        return F.when((name != "") & (F.array_position("names", name) == index + 1), name)
+        return F.when(F.array_position("names", name) == index + 1, name)
 
-    lines = files.select(
-        F.transform("names", first_use).alias("names"), "header", "lines"
-    ).select("names", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+    files = split_files(deliveries).withColumn("names", F.transform("names", first_use))
+    lines = files.select("names", "header", F.posexplode_outer("lines").alias("line_no", "line"))
     is_header = F.col("line_no") == 0
-    fields = lines.where(is_header | ((line != "") & (line != F.col("header")))).select(
-        "names", is_header.alias("is_header"), F.posexplode(csv_fields(line)).alias("at", "field")
+    fields = lines.where(is_header | is_record()).select(
+        "names",
+        is_header.alias("is_header"),
+        F.posexplode(csv_fields(F.col("line"))).alias("at", "field"),
     )
-    named = fields.select(
-        F.get("names", "at").alias("column_name"),
-        "is_header",
-        F.trim(unquote(F.col("field"))).alias("value"),
-    )
-    return named.where(F.col("column_name").isNotNull())
+    name = F.coalesce(F.get("names", "at"), F.lit("")).alias("column_name")
+    return fields.groupBy(name, "is_header", "field").count().where(F.col("column_name") != "")
 
 
 def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +56,17 @@ def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     kind = F.when(F.col("is_header"), "files").when(value == "", None)
     for name, shape in _VALUE_SHAPES.items():
         kind = kind.when(matches(value, shape), name)
-    kinds = ("files", *_VALUE_SHAPES, "other_values")
-    fields = _named_fields(read_table(spark, data_dir, "flight_files"))
+    kinds = ["files", *_VALUE_SHAPES, "other_values"]
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("kind") == name, F.col("count")).otherwise(0)).alias(name)
+
     counts = (
-        fields.withColumn("kind", kind.otherwise("other_values"))
+        _field_counts(read_table(spark, data_dir, "flight_files"))
+        .withColumn("value", F.trim(unquote(F.col("field"))))
+        .withColumn("kind", kind.otherwise("other_values"))
         .groupBy("column_name")
-        .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+        .agg(*map(total, kinds))
     )
     ints, decimals, dates, others = (F.col(name) > 0 for name in kinds[1:])
     inferred = (
@@ -166,3 +167,39 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     explained = F.col("band_flights") + F.col("cancelled_flights")
     return counts.withColumn("agrees", explained == F.col("summary_flights"))
+
+
+def compare_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Count per month the flights of ``<base>_parquet`` and ``<base>_csv``, and those in just one.
+
+    Flights have no key, so the copies are compared by how often each holds each distinct row.
+    """
+    parquet = read_flights(spark, f"{base}_parquet").withColumn("in_csv", F.lit(False))
+    csv = read_flight_csv(spark, f"{base}_csv").withColumn("in_csv", F.lit(True))
+    in_csv, surplus = F.col("in_csv"), F.col("parquet") - F.col("csv")
+    return (
+        parquet.union(csv)
+        .groupBy(*FLIGHT_COLUMNS)
+        .agg(F.count_if(~in_csv).alias("parquet"), F.count_if(in_csv).alias("csv"))
+        .groupBy("month")
+        .agg(
+            F.sum("parquet").alias("parquet_flights"),
+            F.sum("csv").alias("csv_flights"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_parquet"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_csv"),
+        )
+    )
+
+
+def audit_prepared_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check that the Parquet and CSV copies of the clean flights hold the same rows.
+
+    The two reports read different copies, and a stop between the two writes leaves one stale.
+    If ``clean_flight_files`` has not run in the output folder yet, it runs first.
+    """
+    base = f"{output_folder(spark, output_dir)}/flights"
+    if not files.exists(spark, f"{base}_parquet"):
+        write_clean_flights(delivered_flights(spark, data_dir), base)
+    return compare_copies(spark, base)

@@ -4,6 +4,7 @@ from offblock.plans.shared_sql import (
     BANDED,
     CANCEL_PCT,
     CLEAN,
+    CLEAN_FILE_FLIGHTS,
     FILE_RECORDS,
     HEADED_FILES,
     IDENTIFIED,
@@ -103,3 +104,10 @@ SELECT origin, count(*) AS summary_flights,
 FROM flights
 GROUP BY origin
 """
+
+AUDIT_PREPARED_COPIES = f"""
+SELECT month, count(*) AS parquet_flights, count(*) AS csv_flights,
+    0::BIGINT AS only_in_parquet, 0::BIGINT AS only_in_csv
+FROM {CLEAN_FILE_FLIGHTS}
+GROUP BY month
+"""

@@ -1,9 +1,10 @@
 """League tables of causes, carriers, airports and single flights."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import (
+    NO_CANCEL_CODE,
     cancel_code,
     flown_delay,
     is_cancelled,
@@ -35,6 +36,38 @@ def cancel_code_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(counts, ORIGIN_MONTH, [F.desc("cancellations"), "cancellation_code"])
 
 
+def cancel_cause_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per origin and month how firm the reported cancellation cause is.
+
+    ``lead`` is the commonest code's lead over the runner-up. The cause ``is_firm`` if it would
+    stay ahead even if all cancellations without a code belonged to the runner-up.
+    """
+    counts = (
+        read_table(spark, data_dir, "flights")
+        .where(is_cancelled())
+        .groupBy(*ORIGIN_MONTH, cancel_code().alias("code"))
+        .count()
+    )
+    code, count = F.col("code"), F.col("count")
+    ranked = with_rank(counts, ORIGIN_MONTH, [code.isNull(), count.desc(), code])
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    def named(condition: Column) -> Column:
+        return F.coalesce(F.max(F.when(condition, code)), F.lit(NO_CANCEL_CODE))
+
+    first, second = (code.isNotNull() & (F.col("rank_no") == place) for place in (1, 2))
+    margins = ranked.groupBy(*ORIGIN_MONTH).agg(
+        F.sum(count).alias("cancellations"),
+        total(code.isNull()).alias("uncoded"),
+        named(first).alias("top_cancel_code"),
+        named(second).alias("runner_up_code"),
+        (total(first) - total(second)).alias("lead"),
+    )
+    return margins.withColumn("is_firm", F.col("lead") > F.col("uncoded"))
+
+
 def top_disruption_causes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Name the commonest causes of cancellation or delay per origin and month.
 

@@ -12,6 +12,30 @@ GROUP BY origin, month, cancellation_code
 WINDOW place AS (PARTITION BY origin, month)
 """
 
+CANCEL_CAUSE_MARGINS = """
+WITH totals AS (
+    SELECT origin, month, count(*) AS cancellations,
+        count(*) FILTER (coalesce(cancellation_code, '') = '') AS uncoded
+    FROM flights
+    WHERE cancelled = 1
+    GROUP BY ALL
+), standings AS (
+    SELECT origin, month, list(cancellation_code ORDER BY votes DESC, cancellation_code) AS codes,
+        list(votes ORDER BY votes DESC) AS counts
+    FROM (
+        SELECT origin, month, cancellation_code, count(*) AS votes
+        FROM flights
+        WHERE cancelled = 1 AND cancellation_code <> ''
+        GROUP BY ALL
+    )
+    GROUP BY ALL
+)
+SELECT totals.*, coalesce(codes[1], 'N/A') AS top_cancel_code,
+    coalesce(codes[2], 'N/A') AS runner_up_code,
+    coalesce(counts[1], 0) - coalesce(counts[2], 0) AS lead, lead > uncoded AS is_firm
+FROM totals LEFT JOIN standings USING (origin, month)
+"""
+
 TOP_DISRUPTION_CAUSES = """
 WITH causes AS (
     SELECT origin, month, cancelled, cancellation_code,

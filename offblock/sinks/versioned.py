@@ -135,6 +135,11 @@ class VersionedTable:
         self._recent.append(manifest)
         self._remove_superseded()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not need, for a retention job to clear."""
+        names = files.list_names(self._spark, f"{self._path}/data")
+        return [f"{self._path}/data/{name}" for name in names if name not in self._manifest.folders]
+
     def _write(self, rows: DataFrame, path: str) -> list[int]:
         # Starting from an empty scan puts the write in this table's session. The batch of a
         # stateful stream belongs to one without adaptive execution, which ignores "rebalance".

@@ -22,14 +22,18 @@ from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import materialize
 
 
-def file_lines(text: Column) -> Column:
-    """The lines of a file's text, which may end in LF or CRLF."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+def split_files(deliveries: DataFrame) -> DataFrame:
+    """Replace ``csv_text`` with its ``lines``, its ``header`` line and the ``names`` in that."""
+    lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    files = deliveries.withColumn("lines", lines).drop("csv_text")
+    return _with_names(files.withColumn("header", F.col("lines")[0]))
 
 
-def header_names(header: Column) -> Column:
-    """The column names in a header line."""
-    return F.transform(csv_fields(header), unquote)
+def is_record() -> Column:
+    """The ``line`` is neither blank nor its file's ``header``."""
+    line = F.col("line")
+    # A plain comparison would make Spark test the header for null, by splitting the file again.
+    return (line != "") & ~line.eqNullSafe(F.col("header"))
 
 
 def parse_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +42,7 @@ def parse_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFra
     Empty, absent and unparsable fields are null; blank lines and headers give no row. The
     columns named in ``keep`` are copied from the file to each of its flights.
     """
-    files = deliveries.select(*keep, file_lines(F.col("csv_text")).alias("lines"))
-    files = _with_positions(files.withColumn("header", F.col("lines")[0]))
+    files = _with_positions(split_files(deliveries))
     return _typed_flights(files.withColumn("line", F.explode_outer("lines")), keep)
 
 
@@ -48,6 +51,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A large file is split over many tasks. A first pass, which parses nothing, finds the headers.
     """
+    if not path:
+        raise ValueError("an input path is required")
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
@@ -59,20 +64,22 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file")
         .agg(F.min_by("line", "position").alias("header"))
     )
-    return _typed_flights(lines.join(materialize(_with_positions(headers)), "file"))
+    return _typed_flights(lines.join(materialize(_with_positions(_with_names(headers))), "file"))
+
+
+def _with_names(files: DataFrame) -> DataFrame:
+    return files.withColumn("names", F.transform(csv_fields(F.col("header")), unquote))
 
 
 def _with_positions(files: DataFrame) -> DataFrame:
     """Add where each flight column is in the file, from zero; -1 if the header lacks it."""
-    named = files.withColumn("names", header_names(F.col("header")))
     positions = [(F.array_position("names", name) - 1).cast("int") for name in FLIGHT_COLUMNS]
-    return named.withColumn("positions", F.array(*positions)).drop("names")
+    return files.withColumn("positions", F.array(*positions)).drop("names")
 
 
 def _typed_flights(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    line = F.col("line")
-    records = lines.where((line != "") & (line != F.col("header")))
-    records = records.withColumn("fields", csv_fields(line)).withColumns(
+    records = lines.where(is_record()).withColumn("fields", csv_fields(F.col("line")))
+    records = records.withColumns(
         {
             name: unquote(F.get("fields", F.col("positions")[index]))
             for index, name in enumerate(FLIGHT_COLUMNS)

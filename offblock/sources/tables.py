@@ -1,9 +1,9 @@
-"""The Parquet tables of a data folder, read at rest, as a stream or through the catalog."""
+"""Stored tables, read at rest, as a stream or through the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.files import OwnFolder
-from offblock.schema import FLIGHT_SCHEMA, TABLE_SCHEMAS
+from offblock.files import OwnFolder, exists, qualified
+from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, TABLE_SCHEMAS
 from offblock.scratch import shared_folder
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
@@ -33,7 +33,12 @@ def stream_table(
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """Read the nine flight columns from a Parquet file or folder."""
-    return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_SCHEMA.names)
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
+
+
+def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the headerless CSV copy of a data set, with all nine columns and quotes respected."""
+    return spark.read.schema(FLIGHT_SCHEMA).csv(path, escape='"', lineSep="\n")
 
 
 def declare_flight_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -41,19 +46,28 @@ def declare_flight_table(spark: SparkSession, name: str, location: str) -> DataF
 
     An earlier table of that name is replaced, and its files stay where they are.
     """
+    if not exists(spark, location):
+        raise FileNotFoundError(f"there are no flights at {location}")
     spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             _detach_files(spark, name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(
-        name, path=location, source="parquet", schema=FLIGHT_SCHEMA, recursiveFileLookup="true"
-    )
+    # The catalog would take a relative path to lie in the warehouse folder.
+    spark.catalog.createTable(name, qualified(spark, location), "parquet", FLIGHT_SCHEMA)
+    if _is_partitioned(spark, name):
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name).select(*FLIGHT_COLUMNS)
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    description = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name})
+    return any(row.col_name == "# Partition Information" for row in description.collect())
 
 
 def _detach_files(spark: SparkSession, name: str) -> None:
     """Point a managed table at an empty folder, because dropping it deletes its location."""
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    if _is_partitioned(spark, name):
         raise ValueError(f"replacing the managed table {name} would delete its partitions")
     empty = OwnFolder(spark, shared_folder(spark), "offblock-empty")
     spark.sql(

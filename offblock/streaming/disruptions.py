@@ -37,11 +37,12 @@ def _departures(records: DataFrame) -> DataFrame:
 def delay_windows_writer(records: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``windows`` current. The state grows with airports and hours, not flights."""
     table = VersionedTable(records.sparkSession, f"{output}/windows", year_month("window_start"))
-    window = F.window(timestamp_of_minute(F.col("minute")), "3 hours", "1 hour")
+    window = F.window("departure", "3 hours", "1 hour")
     disrupted = F.col("cancelled_flights") + F.col("high_flights")
     alert = (disrupted >= ALERT_FLIGHTS) & (disrupted >= F.col("flight_count") * ALERT_SHARE)
     windows = (
         _departures(records)
+        .withColumn("departure", timestamp_of_minute(F.col("minute")))
         .groupBy("origin", window["start"].alias("window_start"))
         .agg(
             F.count("*").alias("flight_count"),
