@@ -34,6 +34,16 @@ RECORD = {
 }
 
 
+class SuddenStop(Exception):
+    """Stands in for a crash or a lost cluster."""
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in the order of the files' names."""
+    parts = sorted(folder.rglob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as a table with the declared schema; columns that a row lacks are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
@@ -69,8 +79,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> list:
-    exact = [(cell is None, cell) for cell in row if not isinstance(cell, float)]
-    return [[repr(cell) for cell in exact], [f"{c + 0.0:.6e}" for c in row if isinstance(c, float)]]
+    exact = [cell for cell in row if not isinstance(cell, float)]
+    return [repr(exact), *(f"{cell + 0.0:.6e}" if isinstance(cell, float) else "" for cell in row)]
 
 
 def _same(left: object, right: object) -> bool:
