@@ -135,6 +135,11 @@ def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = F.array(*(cell(field.name, field.dataType == StringType()) for field in FLIGHT_SCHEMA))
     records = read_table(spark, data_dir, "flight_records")
     counts = records.select(F.inline(cells)).groupBy("column_name", "text", "number").count()
+    # A count of zero for each column keeps it in the profile of an empty table.
+    zeros = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(FLIGHT_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
+    )
+    counts = counts.unionByName(zeros, allowMissingColumns=True)
 
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("count")).otherwise(0)

@@ -2,14 +2,13 @@
 
 from offblock.plans.shared_sql import (
     CLEAN_FILE_FLIGHTS,
+    FLIGHT,
     SUMMARY_FIGURES,
     USABLE_LINES,
     band_report_of,
 )
 
-
-def _text_report_of(source: str) -> str:
-    return f"""
+CARRIER_ORIGIN_TEXT_REPORT = f"""
 SELECT op_unique_carrier, origin, concat_ws(chr(9), op_unique_carrier, origin,
     'VoliTotali:' || flight_count,
     'VoliInRitardo:' || late_flights,
@@ -18,12 +17,9 @@ SELECT op_unique_carrier, origin, concat_ws(chr(9), op_unique_carrier, origin,
     printf('DelayAvg:%.2f', delay_avg),
     printf('TassoCanc:%.2f%%', cancel_pct),
     'Mesi:[' || months || ']') AS report_line
-FROM (SELECT op_unique_carrier, origin, {SUMMARY_FIGURES} FROM {source} GROUP BY ALL)
+FROM (SELECT op_unique_carrier, origin, {SUMMARY_FIGURES} FROM {USABLE_LINES} GROUP BY ALL)
 """
 
-
-CARRIER_ORIGIN_TEXT_REPORT = _text_report_of(USABLE_LINES)
-
 ORIGIN_MONTH_TABLE_REPORT = band_report_of("flights")
 
 ORIGIN_MONTH_BAND_REPORT = f"""
@@ -31,11 +27,18 @@ SELECT * RENAME (top_cancel_code AS cancel_code) FROM ({ORIGIN_MONTH_TABLE_REPOR
 """
 
 RUN_FLIGHT_REPORTS = f"""
-WITH prepared AS {CLEAN_FILE_FLIGHTS}
+WITH prepared AS (SELECT {FLIGHT} FROM {CLEAN_FILE_FLIGHTS}),
+cells AS (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM prepared),
+flight_lines AS (
+    SELECT 0 AS line_id, array_to_string(list_transform([*COLUMNS(*)], lambda cell:
+        if(regexp_matches(cell, '[,"]'), '"' || replace(cell, '"', '""') || '"', cell)), ',')
+        AS line_text
+    FROM cells
+)
 SELECT 'carrier_origin' AS report,
     (row_number() OVER (ORDER BY op_unique_carrier, origin))::INTEGER AS line_no,
     report_line AS line_text
-FROM ({_text_report_of("prepared")})
+FROM ({CARRIER_ORIGIN_TEXT_REPORT})
 QUALIFY line_no <= 10
 UNION ALL
 SELECT 'origin_month', 1, concat_ws(chr(9), 'ORIGIN', 'MONTH',
