@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -58,6 +59,13 @@ def deliver(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
+def shuffled_parts(data_dir: str, name: str, count: int) -> list[pa.Table]:
+    """The rows of a table, dealt at random into ``count`` parts."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    order = random.Random(count).sample(range(len(table)), len(table))
+    return [table.take(order[part::count]) for part in range(count)]
+
+
 def numbered_records(*rows: Mapping) -> list[dict]:
     """Ordinary records with ids from 1, changed as each row says."""
     return [{**RECORD, "record_id": number, **row} for number, row in enumerate(rows, 1)]
