@@ -35,6 +35,11 @@ def mean_or_zero(total: Column | str, count: Column | str) -> Column:
     return F.coalesce(F.try_divide(total, count), F.lit(0.0))
 
 
+def sum_where(column: str, condition: Column) -> Column:
+    """Aggregate: the sum of a column over the rows that meet a condition; zero if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def plain_decimal(value: Column) -> Column:
     """The shortest decimal with a fraction and no exponent: 3.0, 14.5, 10000000.0."""
     pattern = "0.0".ljust(_MAX_FRACTION_DIGITS + 2, "#")

@@ -14,11 +14,13 @@ from offblock.functions.flights import (
     NO_CANCEL_CODE,
     cancel_code,
     flown_delay,
-    is_cancelled,
 )
-from offblock.functions.numbers import mean_or_zero, positive
+from offblock.functions.numbers import mean_or_zero, positive, sum_where
 from offblock.operators.ranking import commonest
 
+# The band number, in totals, of the rows that no band holds.
+NO_BAND = -1
+
 
 @dataclass(frozen=True)
 class Band:
@@ -59,95 +61,76 @@ def band_name(value: Column, bands: Sequence[Band] = DELAY_BANDS) -> Column:
 
 @dataclass(frozen=True)
 class BandPivot:
-    """The columns of a band report: per band a count, and a mean for each measure.
+    """The figures of a band report: per band a count, and a mean for each measure.
 
     The count is named ``<counted>_<band>``. ``measures`` maps the prefix of a mean's name to the
-    column whose finite positive values it averages.
+    column whose finite positive values it averages. A mean is 0 without any, and is rounded half
+    up if ``decimals`` is given.
+
+    Rows are totalled with their band as one more key, so the work per row does not depend on the
+    number of bands. Only the totals are spread over columns.
     """
 
     counted: str
     measures: Mapping[str, str]
     bands: Sequence[Band] = DELAY_BANDS
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the reported figures, in order."""
-        prefixes = (self.counted, *self.measures)
-        return [f"{prefix}_{band.name}" for band in self.bands for prefix in prefixes]
-
-    def totals(self, value: Column) -> list[Column]:
-        """Aggregates that band rows by ``value``: only counts and sums, so they add up."""
-        number = band_number(value, self.bands)
-        totals = []
+    decimals: int | None = None
+
+    def totals(self, rows: DataFrame, keys: Sequence[Column | str], value: Column) -> DataFrame:
+        """The ``rows`` and the sums of each group and ``band`` of ``value``, or ``NO_BAND``."""
+        band = F.coalesce(band_number(value, self.bands), F.lit(NO_BAND)).alias("band")
+        sums = [F.count("*").alias("rows")]
+        for prefix, column in self.measures.items():
+            measure = positive(column)
+            sums.append(F.sum(measure).alias(f"{prefix}_sum"))
+            sums.append(F.count(measure).alias(f"{prefix}_count"))
+        return rows.groupBy(*keys, band).agg(*sums)
+
+    def merge(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add up ``totals`` into those of a coarser grouping."""
+        parts = [f"{prefix}_{part}" for prefix in self.measures for part in ("sum", "count")]
+        return totals.groupBy(*keys, "band").agg(*(F.sum(n).alias(n) for n in ["rows", *parts]))
+
+    def figures(self) -> list[Column]:
+        """The aggregates that turn a group's ``totals`` into the reported figures, in order."""
+        figures = []
         for position, band in enumerate(self.bands):
-            inside = number == position
-            totals.append(F.count_if(inside).alias(f"{self.counted}_{band.name}"))
-            for prefix, column in self.measures.items():
-                measure = F.when(inside, positive(column))
-                totals.append(F.sum(measure).alias(f"{prefix}_{band.name}_sum"))
-                totals.append(F.count(measure).alias(f"{prefix}_{band.name}_count"))
-        return totals
-
-    def merged(self) -> list[Column]:
-        """Aggregates that add up ``totals`` into those of a larger group."""
-        names = [f"{self.counted}_{band.name}" for band in self.bands]
-        names += [f"{mean}_{part}" for mean in self._means() for part in ("sum", "count")]
-        return [F.sum(name).alias(name) for name in names]
-
-    def with_means(self, totals: DataFrame, decimals: int | None = None) -> DataFrame:
-        """Add the means to totals: 0 for an empty band, and half up to ``decimals`` if given."""
-        means = {name: mean_or_zero(f"{name}_sum", f"{name}_count") for name in self._means()}
-        if decimals is not None:
-            means = {name: F.round(mean, decimals) for name, mean in means.items()}
-        return totals.withColumns(means)
+            inside = F.col("band") == position
+            figures.append(sum_where("rows", inside).alias(f"{self.counted}_{band.name}"))
+            for prefix in self.measures:
+                total, count = (sum_where(f"{prefix}_{part}", inside) for part in ("sum", "count"))
+                mean = mean_or_zero(total, count)
+                shown = mean if self.decimals is None else F.round(mean, self.decimals)
+                figures.append(shown.alias(f"{prefix}_{band.name}"))
+        return figures
 
-    def _means(self) -> list[str]:
-        return [f"{prefix}_{band.name}" for band in self.bands for prefix in self.measures]
 
+DELAY_PIVOT = BandPivot("flights", {"avg_dep": "dep_delay", "avg_arr": "arr_delay"}, decimals=2)
 
-DELAY_PIVOT = BandPivot("flights", {"avg_dep": "dep_delay", "avg_arr": "arr_delay"})
-BAND_REPORT_COLUMNS = (*DELAY_PIVOT.columns, "top_cancel_code")
-_MEAN_DECIMALS = 2
-
-
-def _delay_totals() -> list[Column]:
-    return [
-        F.count("*").alias("flight_count"),
-        F.count_if(is_cancelled()).alias("cancelled_flights"),
-        *DELAY_PIVOT.totals(flown_delay("dep_delay")),
-    ]
-
-
-def delay_bands(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: its flights, its cancellations, and its flown flights by departure delay band."""
-    figures = DELAY_PIVOT.with_means(flights.groupBy(*keys).agg(*_delay_totals()), _MEAN_DECIMALS)
-    return figures.select(*keys, "flight_count", "cancelled_flights", *DELAY_PIVOT.columns)
+# What tells apart the rows of ``band_totals`` within a group.
+BAND_DETAIL = ("cancel_code", "band")
 
 
 def band_totals(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Additive band totals per group and ``cancel_code``, which is '' for rows without one.
+    """Additive totals per group, band and ``cancel_code``, which is '' for rows without one.
 
     With the code as a key, the commonest cause needs neither a second scan nor a join, and the
     aggregates stay numeric, so that Spark combines them in a hash table instead of sorting.
     """
     code = F.coalesce(cancel_code(), F.lit("")).alias("cancel_code")
-    return flights.groupBy(*keys, code).agg(*_delay_totals())
+    return DELAY_PIVOT.totals(flights, [*keys, code], flown_delay("dep_delay"))
 
 
-def summarize_bands(
-    totals: DataFrame, keys: Sequence[str], columns: Sequence[str] = BAND_REPORT_COLUMNS
-) -> DataFrame:
-    """One report row per group, from ``band_totals`` of that grouping or a finer one.
+def merge_band_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up ``band_totals`` into those of a coarser grouping."""
+    return DELAY_PIVOT.merge(totals, [*keys, "cancel_code"])
 
-    ``columns`` may also name ``flight_count`` and ``cancelled_flights``.
-    """
-    sums = [F.sum(name).alias(name) for name in ("flight_count", "cancelled_flights")]
-    sums += DELAY_PIVOT.merged()
-    code = F.nullif("cancel_code", F.lit("")).alias("code")
-    top_code = F.coalesce(commonest("code", "cancelled_flights"), F.lit(NO_CANCEL_CODE))
-    per_code = totals.groupBy(*keys, "cancel_code").agg(*sums).select("*", code)
-    merged = per_code.groupBy(*keys).agg(*sums, top_code.alias("top_cancel_code"))
-    return DELAY_PIVOT.with_means(merged, _MEAN_DECIMALS).select(*keys, *columns)
+
+def summarize_bands(totals: DataFrame, keys: Sequence[str], *leading: Column) -> DataFrame:
+    """One report row per group of ``band_totals``, with any ``leading`` aggregates first."""
+    code = F.nullif("cancel_code", F.lit(""))
+    top_code = F.coalesce(commonest(code, "rows"), F.lit(NO_CANCEL_CODE)).alias("top_cancel_code")
+    return totals.groupBy(*keys).agg(*leading, *DELAY_PIVOT.figures(), top_code)
 
 
 def band_report(flights: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,7 +22,9 @@ def newest(
     """Per group, the ``order`` and ``values`` columns of its last row, and further aggregates."""
     last = F.max(F.struct(*order, *values)).alias("_last")
     extra = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(last, *extra).select(*keys, "_last.*", *aggregates)
+    # Spark sorts for this aggregate. With a hash in front, few comparisons need the keys.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    return groups.agg(last, *extra).select(*keys, "_last.*", *aggregates)
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Counting the connections between arrivals and departures without listing a single pair.
 
-A hub has quadratically many pairs. Whether a pair connects depends on the scheduled times, and
-whether it is missed on the actual ones, so no single sort order answers both. The time axis is
-therefore covered with aligned blocks of 1, 2, 4, ... minutes, as in a segment tree. An arrival
-enters its one block of each length, and a departure visits the few blocks that tile its window.
-Within a block every arrival connects to every visiting departure, so a running sum in order of
-actual time counts the missed ones. The work is linear in the number of flights.
+A hub has quadratically many pairs. A departure connects to the arrivals scheduled in a window of
+fixed width before it, so running sums in scheduled order count its connections. Which of them it
+misses depends on the actual times as well, and no single sort order answers both.
+
+For those, time is cut into stretches of one window's width, and each stretch into a few slots. Any
+window is then the last minutes of a slot, the last slots of a stretch, the first slots of the next
+stretch and the first minutes of a slot. Each slot and each stretch is read in order of actual
+time, with one running count per minute or slot in it, and a departure adds up four readings.
 """
 
-import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,30 +19,6 @@ from pyspark.sql import functions as F
 from offblock.functions.clock import MINUTES_PER_DAY
 
 
-def _blocks_holding(minute: int, longest: int) -> list[int]:
-    """The blocks that contain a minute. A block is named by the sum of its two ends."""
-    lengths = (1 << level for level in range(longest.bit_length()))
-    return [2 * (minute - minute % length) + length for length in lengths]
-
-
-def _blocks_tiling(start: int, stop: int, longest: int) -> list[int]:
-    """The fewest blocks that cover the minutes from ``start`` to before ``stop``."""
-    blocks = []
-    while start < stop:
-        length = longest
-        while start % length or start + length > stop:
-            length //= 2
-        blocks.append(2 * start + length)
-        start += length
-    return blocks
-
-
-def _repeating(pattern: Sequence[Sequence[int]]) -> Column:
-    """The entry of a repeating pattern that belongs to the row's ``minute``."""
-    table = F.from_json(F.lit(json.dumps(pattern)), "array<array<int>>")
-    return table[F.pmod("minute", F.lit(len(pattern))).cast("int")]
-
-
 def count_connections(
     movements: DataFrame, keys: Sequence[str], period: Column, min_gap: int, max_gap: int
 ) -> DataFrame:
@@ -53,50 +31,108 @@ def count_connections(
     """
     if min_gap > max_gap:
         raise ValueError("min_gap must not exceed max_gap")
-    departs, minute, flights = F.col("is_departure"), F.col("minute"), F.col("count")
-
-    # The layout of the blocks repeats after the longest one, so it is worked out only once.
-    longest = 1 << (max_gap - min_gap + 1).bit_length() - 1
-    entered = [_blocks_holding(at, longest) for at in range(longest)]
-    visited = [_blocks_tiling(at - max_gap, at - min_gap + 1, longest) for at in range(longest)]
-    blocks = F.when(departs, _repeating(visited)).otherwise(_repeating(entered))
-
-    # An arrival late in the day also joins the next day, whose first departures it can reach.
-    first, last = (minute + F.when(departs, 0).otherwise(gap) for gap in (min_gap, max_gap))
-    days = F.sequence(F.floor(first / MINUTES_PER_DAY), F.floor(last / MINUTES_PER_DAY))
-    # For an arrival, when it lands; for a departure, the latest landing that still catches it.
-    landing = minute - F.when(departs, min_gap).otherwise(0) + F.col("delay")
-    visits = (
+    width, day = max_gap - min_gap + 1, ["day", *keys]
+    timetable = _with_feeders(_daily_timetable(movements, keys, min_gap, max_gap), day, width)
+    readings = _with_late_feeders(timetable, day, width).where("is_departure")
+
+    def total(per_flight: Column) -> Column:
+        return F.sum(F.col("count") * per_flight)
+
+    once, feeders = F.col("reading") == 0, F.col("feeders")
+    return readings.groupBy(*keys, period).agg(
+        total(F.when(once, feeders)).alias("connections"),
+        total(F.when(once, feeders - F.col("both_flown"))).alias("cancelled_connections"),
+        total(F.col("late_feeders")).alias("missed_connections"),
+    )
+
+
+def _daily_timetable(
+    movements: DataFrame, keys: Sequence[str], min_gap: int, max_gap: int
+) -> DataFrame:
+    """Equal movements merged into one row with their ``count``, and shuffled by ``day``.
+
+    ``at`` is an arrival's scheduled minute and the start of a departure's window. ``landing`` is
+    when an arrival lands, and for a departure the latest landing that still catches it.
+    """
+    departs, minute, at = F.col("is_departure"), F.col("minute"), F.col("at")
+    # An arrival early in the day is also lent to the day before, whose last windows hold it.
+    earliest_window = minute - max_gap + F.when(departs, 0).otherwise(min_gap)
+    days = F.sequence(F.floor(earliest_window / MINUTES_PER_DAY), F.floor(at / MINUTES_PER_DAY))
+    return (
         movements.groupBy(*keys, "is_departure", "minute", "delay")
         .count()
+        .withColumn("at", minute - F.when(departs, max_gap).otherwise(0))
         .withColumn("day", F.explode(days))
-        # Shuffling by day here means that the copies made for the blocks never leave their task.
         .repartition("day", *keys)
-        .select("*", landing.alias("landing"), F.explode(blocks).alias("block"))
-        .withColumn("block", F.col("block") + 2 * (minute - F.pmod(minute, F.lit(longest))))
+        .withColumn("landing", minute - F.when(departs, min_gap).otherwise(0) + F.col("delay"))
     )
 
-    block = Window.partitionBy("block", "day", *keys)
-    latest_first = block.orderBy(F.desc("landing"), departs.desc())
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
-    flown = F.col("landing").isNotNull()
-    arrivals = F.when(~departs, flights).otherwise(0)
-    landed = F.when(~departs & flown, flights).otherwise(0)
-    met = visits.withColumns(
+
+def _with_feeders(timetable: DataFrame, day: Sequence[str], width: int) -> DataFrame:
+    """Add the arrivals in a departure's window, as ``feeders``, and drop departures without any.
+
+    ``both_flown`` counts those for which neither flight was cancelled.
+    """
+    departs, flown = F.col("is_departure"), F.col("landing").isNotNull()
+    in_order = Window.partitionBy(*day).orderBy("at")
+
+    # Spark adds up a sliding frame anew for every row, but a growing one only once.
+    def in_window(counts: Column) -> Column:
+        arrivals = F.sum(F.when(counts, F.col("count")).otherwise(0))
+        end, start = (in_order.rangeBetween(Window.unboundedPreceding, n) for n in (width - 1, -1))
+        return arrivals.over(end) - F.coalesce(arrivals.over(start), F.lit(0))
+
+    counted = timetable.withColumns(
         {
-            "scheduled": F.sum(arrivals).over(whole),
-            "both_flown": F.when(flown, F.sum(landed).over(whole)).otherwise(0),
-            "too_late": F.when(flown, F.sum(landed).over(so_far)).otherwise(0),
+            "feeders": in_window(~departs),
+            "both_flown": F.when(flown, in_window(~departs & flown)).otherwise(0),
         }
     )
-    scheduled = F.col("scheduled")
-    return (
-        met.where(departs & (scheduled > 0))
-        .groupBy(*keys, period)
-        .agg(
-            F.sum(flights * scheduled).alias("connections"),
-            F.sum(flights * (scheduled - F.col("both_flown"))).alias("cancelled_connections"),
-            F.sum(flights * F.col("too_late")).alias("missed_connections"),
-        )
+    return counted.where(~departs | (F.col("feeders") > 0))
+
+
+def _with_late_feeders(timetable: DataFrame, day: Sequence[str], width: int) -> DataFrame:
+    """One row per departure and ``reading``, with the ``late_feeders`` that the reading covers.
+
+    A ``block`` is a slot, whose cells are minutes, or a stretch, whose cells are slots. An arrival
+    is in cell ``start`` of two blocks; a departure reads cells ``start`` to before ``stop`` of four.
+    """
+    departs, flown = F.col("is_departure"), F.col("landing").isNotNull()
+    cells = math.isqrt(width - 1) + 1
+    offset = F.pmod("at", F.lit(width))
+    # Starting each day's block numbers at its hash lets the sort compare little else.
+    first_block = F.shiftleft(F.hash(*day).cast("long"), 16)
+    placed = timetable.withColumns(
+        {
+            "first_block": first_block + F.floor(F.col("at") / width) * (cells + 1),
+            "slot": F.floor(offset / cells).cast("int"),
+            "slot_minute": (offset % cells).cast("int"),
+        }
+    )
+    slot, minute = F.col("slot"), F.col("slot_minute")
+
+    def part(step: int, level: Column | int, start: Column | int, stop: Column | int) -> Column:
+        block = F.col("first_block") + step * (cells + 1) + level
+        return F.struct(block.alias("block"), F.lit(start).alias("start"), F.lit(stop).alias("stop"))
+
+    entered = F.array(part(0, slot, minute, minute + 1), part(0, cells, slot, slot + 1))
+    read = F.array(
+        part(0, slot, minute, cells),
+        part(0, cells, slot + 1, cells),
+        part(1, cells, 0, slot),
+        part(1, slot, 0, minute),
+    )
+    start, stop = F.col("start"), F.col("stop")
+    parts = F.posexplode(F.when(departs, read).otherwise(entered)).alias("reading", "part")
+    visits = placed.select("*", parts).select("*", "part.*").where(start < stop)
+
+    latest_first = Window.partitionBy("block", *day).orderBy(F.desc("landing"), departs.desc())
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    landed_before_cell = (
+        F.sum(F.when(~departs & (start < cell), F.col("count")).otherwise(0)).over(so_far)
+        for cell in range(cells + 1)
+    )
+    landed = F.col("landed")
+    return visits.withColumn("landed", F.array(*landed_before_cell)).withColumn(
+        "late_feeders", F.when(flown, landed[stop] - landed[start]).otherwise(0)
     )

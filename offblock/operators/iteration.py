@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from offblock.scratch import materialize
+from offblock.scratch import LoopStore
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -16,16 +16,18 @@ _STEPS_PER_STORE = 5
 
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
     """Apply a step a fixed number of times. The step should use its input only once."""
+    store = LoopStore()
     for done in range(1, times + 1):
         state = step(state)
         if done % _STEPS_PER_STORE == 0 or done == times:
-            state = materialize(state)
+            state = store.advance(state)
     return state
 
 
 def until_settled(state: DataFrame, step: Step) -> DataFrame:
     """Apply a step, however often it takes, until it marks no row as ``changed``."""
+    store = LoopStore()
     while True:
-        state = materialize(step(state))
+        state = store.advance(step(state))
         if state.where("changed").isEmpty():
             return state.drop("changed")

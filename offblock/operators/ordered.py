@@ -136,6 +136,30 @@ def with_range_sums(
     return summed.where(F.col("_piece") == F.floor(at / span)).drop("_piece")
 
 
+def look_ahead(
+    rows: DataFrame, keys: Sequence[str], position: str, value: Column, asks: Column, span: int
+) -> DataFrame:
+    """The rows for which ``asks`` holds, with ``next``: the first non-null ``value`` after them.
+
+    An as-of join within one table that has one row per group and integer ``position``. Groups are
+    cut every ``span`` positions. Only the asking rows and each piece's first value go on to a
+    second window, which answers the rows that found nothing in their own piece.
+    """
+    backwards = F.desc(position)
+    piece = Window.partitionBy(F.floor(F.col(position) / span), *keys).orderBy(backwards)
+    group = Window.partitionBy(*keys).orderBy(backwards)
+    within = rows.withColumns(
+        {"next": F.last(value, True).over(_before(piece)), "_earlier": F.lead(position).over(piece)}
+    )
+    opening = F.when(F.col("_earlier").isNull(), F.coalesce(value, "next"))
+    return (
+        within.where(asks | opening.isNotNull())
+        .withColumn("next", F.coalesce("next", F.last(opening, True).over(_before(group))))
+        .where(asks)
+        .drop("_earlier")
+    )
+
+
 def with_run_start(
     spans: DataFrame, keys: Sequence[str], first: str, last: str, max_gap: int
 ) -> DataFrame:

@@ -20,10 +20,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return with_rank(rows, keys, order).where(F.col("rank_no") <= k)
 
 
-def commonest(value: str, count: str) -> Column:
+def commonest(value: Column, count: str) -> Column:
     """Aggregate over one row per value: the non-null value counted most, the smallest on ties."""
-    standing = F.struct((-F.col(count)).alias("rarity"), value)
-    return F.min(F.when(F.col(value).isNotNull(), standing))[value]
+    standing = F.struct((-F.col(count)).alias("rarity"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), standing))["value"]
 
 
 def share_within(count: str, keys: Sequence[str]) -> Column:

@@ -13,6 +13,7 @@ PERCENTAGES = SAMPLE_PERCENTAGES + COPY_PERCENTAGES
 SEED = 42
 
 _TICKET_DIGITS = 4
+_DOUBLE_BITS = 53
 
 
 def check_percentage(percentage: int) -> None:
@@ -30,13 +31,22 @@ def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return rows.withColumn("draw", F.rand(seed))
 
 
+def with_keyed_draw(rows: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Replace the columns that identify a row with a ``draw`` that is a hash of them.
+
+    Unlike ``with_draw``, it does not depend on the partitioning, so it is safe after a shuffle.
+    """
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DOUBLE_BITS)
+    return rows.withColumn("draw", bits / float(1 << _DOUBLE_BITS)).drop(*identity)
+
+
 def replicate(rows: DataFrame, copies: int) -> DataFrame:
     """Every row ``copies`` times, from a single scan."""
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
 
 
 def resize(drawn: DataFrame, percentage: int) -> DataFrame:
-    """Sample the result of ``with_draw`` down to a size, or copy it up to one."""
+    """Sample rows that have a ``draw`` down to a size, or copy them up to one."""
     check_percentage(percentage)
     if percentage in COPY_PERCENTAGES:
         return replicate(drawn.drop("draw"), percentage // 100)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.clock import departure_hour, iso_weekday
-from offblock.functions.flights import is_flown
-from offblock.functions.numbers import finite, is_finite
+from offblock.functions.flights import flown_delay, is_cancelled, is_flown
+from offblock.functions.numbers import finite, is_finite, sum_where
 from offblock.operators.bands import (
-    BAND_REPORT_COLUMNS,
     DELAY_BANDS,
+    DELAY_PIVOT,
+    NO_BAND,
     Band,
     BandPivot,
     band_name,
     band_number,
     band_totals,
     bands_from_edges,
-    delay_bands,
+    merge_band_totals,
     summarize_bands,
 )
 from offblock.operators.ranking import share_within
@@ -78,7 +79,8 @@ def state_carrier_group_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(carriers, F.col(CARRIER) == F.col("carrier_code"), "left")
         .fillna("unknown", keys)
     )
-    return summarize_bands(totals, keys, ["flight_count", *BAND_REPORT_COLUMNS])
+    flight_count = F.sum("rows").alias("flight_count")
+    return summarize_bands(merge_band_totals(totals, keys), keys, flight_count)
 
 
 def departure_hour_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,16 @@ def departure_hour_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     departures = read_table(spark, data_dir, "flight_records").withColumns(
         {"weekday": iso_weekday("fl_date"), "dep_hour": departure_hour()}
     )
-    return delay_bands(departures.dropna(subset=keys), keys)
+    totals = DELAY_PIVOT.totals(departures, [*keys, "cancelled"], flown_delay("dep_delay"))
+    return (
+        totals.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum("rows").alias("flight_count"),
+            sum_where("rows", is_cancelled()).alias("cancelled_flights"),
+            *DELAY_PIVOT.figures(),
+        )
+    )
 
 
 def events_value_bands(
@@ -102,7 +113,7 @@ def events_value_bands(
     ``unbanded`` counts the rows that no band holds, such as those without a finite value.
     """
     pivot = BandPivot("events", {"avg": measure}, bands)
-    unbanded = F.count_if(band_number(finite(measure), bands).isNull()).alias("unbanded")
+    unbanded = sum_where("rows", F.col("band") == NO_BAND).alias("unbanded")
     events = read_table(spark, data_dir, "events").withColumn("event_date", F.to_date("ts"))
-    totals = events.groupBy(*keys).agg(*pivot.totals(finite(measure)), unbanded)
-    return pivot.with_means(totals).select(*keys, *pivot.columns, "unbanded")
+    totals = pivot.totals(events, keys, finite(measure))
+    return totals.groupBy(*keys).agg(*pivot.figures(), unbanded)

@@ -11,10 +11,11 @@ from offblock.operators.changes import newest
 from offblock.operators.cleaning import DELAY_COLUMNS, all_present, clean
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.scratch import materialize, output_folder
+from offblock.session import side_by_side
 from offblock.sinks.datasets import write_flight_copies, write_parquet, write_with_quarantine
 from offblock.sources.lines import LINE_COLUMNS, classify_lines
-from offblock.sources.raw_csv import parse_deliveries, read_raw_csv
-from offblock.sources.tables import read_table
+from offblock.sources.raw_csv import LINE_IDENTITY, parse_deliveries, read_raw_csv
+from offblock.sources.tables import is_small, read_table
 
 
 def sample_base(location: str, percentage: int) -> str:
@@ -27,27 +28,27 @@ def write_clean_flights(raw: DataFrame, output: str) -> DataFrame:
     """Overwrite ``<output>_parquet`` and ``<output>_csv`` with the complete flights."""
     if not output:
         raise ValueError("an output path is required")
-    return write_flight_copies(clean(raw), output)
+    return write_flight_copies(clean(raw).select(*FLIGHT_COLUMNS), output)
 
 
 def write_resized_flights(raw: DataFrame, location: str, percentages: Sequence[int]) -> DataFrame:
     """Overwrite the Parquet and CSV copies of each size, and return their rows by ``percentage``.
 
-    The source is parsed once however many sizes are made, and smaller samples lie in larger ones.
+    ``raw`` has the flight columns and ``LINE_IDENTITY``. It is parsed once however many sizes are
+    made, the sizes are written side by side, and smaller samples lie in larger ones.
     """
     if not location or not percentages:
         raise ValueError("a location and at least one percentage are required")
     bases = {size: sample_base(location, size) for size in percentages}
-    drawn = sampling.with_draw(clean(raw))
+    drawn = sampling.with_keyed_draw(clean(raw), LINE_IDENTITY)
     if len(bases) > 1:
         drawn = materialize(drawn)
-    stored = (
-        write_flight_copies(sampling.resize(drawn, size), base).select(
-            F.lit(size).alias("percentage"), "*"
-        )
-        for size, base in bases.items()
-    )
-    return reduce(DataFrame.unionByName, stored)
+
+    def write(size: int) -> DataFrame:
+        stored = write_flight_copies(sampling.resize(drawn, size), bases[size])
+        return stored.select(F.lit(size).alias("percentage"), "*")
+
+    return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, write, bases))
 
 
 def clean_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -59,14 +60,15 @@ def resize_csv(
     spark: SparkSession, source: str, location: str, percentages: Sequence[int]
 ) -> DataFrame:
     """Clean the raw CSV files at ``source`` into one prepared data set per size in ``location``."""
-    return write_resized_flights(read_raw_csv(spark, source), location, percentages)
+    return write_resized_flights(read_raw_csv(spark, source, LINE_IDENTITY), location, percentages)
 
 
 def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed but uncleaned flights in the raw files of the table ``flight_files``."""
+    """The typed but uncleaned flights of the table ``flight_files``, with ``LINE_IDENTITY``."""
     if not data_dir:
         raise ValueError("an input path is required")
-    return parse_deliveries(read_table(spark, data_dir, "flight_files"))
+    deliveries = read_table(spark, data_dir, "flight_files")
+    return parse_deliveries(deliveries, LINE_IDENTITY, is_small(spark, data_dir, "flight_files"))
 
 
 def clean_flight_files(

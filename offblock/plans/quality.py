@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from offblock import files
 from offblock.functions.flights import flown_delay, is_cancelled, is_flown, lateness
-from offblock.functions.numbers import finite, is_finite, percent
+from offblock.functions.numbers import finite, is_finite, percent, sum_where
 from offblock.functions.parsing import INTEGER, csv_fields, matches, unquote
 from offblock.operators.cleaning import (
     DELAY_COLUMNS,
@@ -18,8 +18,8 @@ from offblock.plans.preparation import delivered_flights, write_clean_flights
 from offblock.schema import CARRIER, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_with_quarantine
-from offblock.sources.raw_csv import is_record, split_files
-from offblock.sources.tables import read_flight_csv, read_flights, read_table
+from offblock.sources.raw_csv import block_lines, file_blocks, is_record
+from offblock.sources.tables import is_small, read_flight_csv, read_flights, read_table
 
 # The shapes by which a raw field is told to be an integer, a decimal or a date.
 _VALUE_SHAPES = {
@@ -29,7 +29,7 @@ _VALUE_SHAPES = {
 }
 
 
-def _field_counts(deliveries: DataFrame) -> DataFrame:
+def _field_counts(blocks: DataFrame) -> DataFrame:
     """How often each raw ``field`` occurs under each ``column_name``, and if it ``is_header``.
 
     Fields repeat a great deal, and counting one is far cheaper than examining it.
@@ -38,8 +38,7 @@ def _field_counts(deliveries: DataFrame) -> DataFrame:
     def first_use(name: Column, index: Column) -> Column:
         return F.when(F.array_position("names", name) == index + 1, name)
 
-    files = split_files(deliveries).withColumn("names", F.transform("names", first_use))
-    lines = files.select("names", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = block_lines(blocks.withColumn("names", F.transform("names", first_use)))
     is_header = F.col("line_no") == 0
     fields = lines.where(is_header | is_record()).select(
         "names",
@@ -57,16 +56,13 @@ def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, shape in _VALUE_SHAPES.items():
         kind = kind.when(matches(value, shape), name)
     kinds = ["files", *_VALUE_SHAPES, "other_values"]
-
-    def total(name: str) -> Column:
-        return F.sum(F.when(F.col("kind") == name, F.col("count")).otherwise(0)).alias(name)
-
+    deliveries = read_table(spark, data_dir, "flight_files")
     counts = (
-        _field_counts(read_table(spark, data_dir, "flight_files"))
+        _field_counts(file_blocks(deliveries, is_small(spark, data_dir, "flight_files")))
         .withColumn("value", F.trim(unquote(F.col("field"))))
         .withColumn("kind", kind.otherwise("other_values"))
         .groupBy("column_name")
-        .agg(*map(total, kinds))
+        .agg(*(sum_where("count", F.col("kind") == name).alias(name) for name in kinds))
     )
     ints, decimals, dates, others = (F.col(name) > 0 for name in kinds[1:])
     inferred = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offblock import files
 from offblock.operators import sampling
-from offblock.operators.bands import band_report, band_totals, summarize_bands
+from offblock.operators.bands import band_report, band_totals, merge_band_totals, summarize_bands
 from offblock.operators.lateness import lateness_summary
 from offblock.plans.preparation import delivered_flights, sample_base, write_resized_flights
 from offblock.schema import CARRIER_ORIGIN, ORIGIN_MONTH
@@ -111,7 +111,8 @@ def report_size_sweep(
         flights.withColumn("smallest", sampling.smallest_sample()), ["smallest", *ORIGIN_MONTH]
     )
     resized = totals.withColumn("percentage", F.explode(sampling.sizes_holding(F.col("smallest"))))
-    sweep = summarize_bands(resized, ["percentage", *ORIGIN_MONTH])
+    keys = ["percentage", *ORIGIN_MONTH]
+    sweep = summarize_bands(merge_band_totals(resized, keys), keys)
     return write_parquet(sweep, f"{output_folder(spark, output_dir)}/size_sweep", ["percentage"])
 
 

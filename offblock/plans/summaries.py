@@ -27,7 +27,7 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = per_carrier.groupBy(*ROUTE).agg(
         *merged_lateness(),
         F.count("*").alias("carriers"),
-        commonest(CARRIER, "flight_count").alias("main_carrier"),
+        commonest(F.col(CARRIER), "flight_count").alias("main_carrier"),
         (F.max("flight_count") / F.sum("flight_count")).alias("main_share"),
     )
     return with_lateness_figures(routes).select(

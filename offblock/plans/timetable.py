@@ -20,14 +20,14 @@ from offblock.operators.ordered import (
     PIECE_ROWS,
     Ordering,
     RangeSum,
+    look_ahead,
     split_crowded,
     with_range_sums,
 )
 from offblock.schema import CARRIER, ROUTE
-from offblock.scratch import materialize
 from offblock.sources.tables import read_table
 
-_MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
+_LOOK_AHEAD_SPAN = 28 * MINUTES_PER_DAY
 
 
 def _scheduled(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
@@ -59,7 +59,7 @@ def departure_congestion(
         (F.col("nearby") - 1).alias("nearby_departures"),
         F.try_divide("prior_delay", "prior_flown").alias("prior_avg_dep"),
     )
-    return departures.join(figures, ["origin", "minute"], "left").select(
+    return departures.join(figures, ["minute", "origin"], "left").select(
         "record_id", "origin", "nearby_departures", "prior_avg_dep"
     )
 
@@ -94,7 +94,7 @@ def rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every cancelled flight the carrier's next flown departure on the same route.
 
     An as-of join: each service's timetable is reduced to one row per minute and read backwards,
-    a week to a task, carrying along the flown departure seen last.
+    four weeks to a task, carrying along the flown departure seen last.
     """
     service = [CARRIER, *ROUTE]
     departures = _scheduled(spark, data_dir, *service)
@@ -102,23 +102,17 @@ def rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(is_flown(), F.col("record_id"))).alias("flown_id"),
         F.bool_or(is_cancelled()).alias("has_cancellation"),
     )
-    backwards = -F.col("minute")
-    slots = materialize(slots).withColumn("week", F.floor(backwards / _MINUTES_PER_WEEK))
     flown = F.when(F.col("flown_id").isNotNull(), F.struct("minute", "flown_id"))
-    replacements = (
-        Ordering(service, [backwards], "week")
-        .carry_forward(slots, "next", flown)
-        .where("has_cancellation")
-        .select(
-            *service,
-            "minute",
-            F.col("next.flown_id").alias("next_record_id"),
-            (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
-        )
+    stranded = F.col("has_cancellation")
+    replacements = look_ahead(slots, service, "minute", flown, stranded, _LOOK_AHEAD_SPAN).select(
+        *service,
+        "minute",
+        F.col("next.flown_id").alias("next_record_id"),
+        (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
     )
     return (
         departures.where(is_cancelled())
-        .join(replacements, [*service, "minute"], "left")
+        .join(replacements, ["minute", *service], "left")
         .select("record_id", *service, "next_record_id", "wait_minutes")
     )
 

@@ -33,6 +33,10 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
+def _step_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), "offblock-step")
+
+
 def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -45,15 +49,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     join with the result is therefore a broadcast only if the result really is below
     ``spark.sql.autoBroadcastJoinThreshold``, and a shuffle with skew splitting otherwise.
     """
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "offblock-step")
+    folder = _step_folder(rows.sparkSession)
     folder.remove_at_exit()
     return _store(rows, folder)
 
 
+class LoopStore:
+    """Like ``materialize``, for the states of a loop: storing one removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the one before."""
+        previous, self._folder = self._folder, _step_folder(state.sparkSession)
+        self._folder.remove_at_exit()
+        stored = _store(state, self._folder)
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for long-running jobs: the table is gone after the ``with`` block."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "offblock-step")
+    folder = _step_folder(rows.sparkSession)
     try:
         yield _store(rows, folder)
     finally:

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -23,3 +25,10 @@ def build_session(
     """Return the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("offblock").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> list:
+    """Run a Spark action for a few items at once, so that no core waits for one's last task."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [run.result() for run in runs]

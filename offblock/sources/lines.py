@@ -1,10 +1,10 @@
 """The headerless text copy of the flights: nine fields by position, split at every comma."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.numbers import finite
-from offblock.functions.parsing import evaluated_once, parse_double, parse_integer, strip
+from offblock.functions.parsing import evaluated_once, matches, parse_double, parse_integer, strip
 from offblock.schema import CARRIER, FLIGHT_COLUMNS
 
 # The fields that the carrier summary needs from a line.
@@ -24,9 +24,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields are ignored, and an arrival delay that is no finite number is merely null.
     """
     width = len(FLIGHT_COLUMNS)
-    field = {name: strip(F.get("fields", FLIGHT_COLUMNS.index(name))) for name in LINE_COLUMNS}
+
+    def trimmed(name: str) -> Column:
+        text = F.get("fields", FLIGHT_COLUMNS.index(name))
+        return F.when(F.col("is_plain"), text).otherwise(strip(text))
+
+    field = {name: trimmed(name) for name in LINE_COLUMNS}
+    # Trimming costs more than splitting, and a line of visible ASCII characters needs none.
+    is_plain = matches(F.col("line_text"), "[!-~]*+")
     parsed = (
-        lines.withColumn("fields", F.split("line_text", ",", width))
+        lines.withColumns({"fields": F.split("line_text", ",", width), "is_plain": is_plain})
         .withColumns(field)
         .withColumns(
             {

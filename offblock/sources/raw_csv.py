@@ -20,13 +20,35 @@ from offblock.functions.parsing import (
 )
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import materialize
+from offblock.sources.tables import MAX_BATCH_BYTES
 
+# The columns that tell a line from all others in the source. The readers add them on request.
+LINE_IDENTITY = ("file_id", "line_no")
 
-def split_files(deliveries: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` with its ``lines``, its ``header`` line and the ``names`` in that."""
+_BLOCK_LINES = 2000
+
+
+def file_blocks(deliveries: DataFrame, spread: bool = False) -> DataFrame:
+    """Replace ``csv_text`` with its ``lines``, its ``header`` line and the ``names`` in that.
+
+    Normally a row stays a whole file. With ``spread``, files are cut into blocks of lines, which
+    begin at ``first_line``, and the blocks are shuffled evenly over the tasks.
+    """
+    described = [name for name in deliveries.columns if name != "csv_text"]
     lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    files = deliveries.withColumn("lines", lines).drop("csv_text")
-    return _with_names(files.withColumn("header", F.col("lines")[0]))
+    files = deliveries.select(*described, lines.alias("lines"))
+    blocks = files.withColumns({"header": F.col("lines")[0], "first_line": F.lit(0)})
+    if spread:
+        starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_BLOCK_LINES))
+        cut = F.inline(F.transform(starts, _block_from))
+        blocks = blocks.select(*described, "header", cut).hint("rebalance")
+    return _with_names(blocks)
+
+
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """One row per ``line`` of the blocks, with its ``line_no`` in the file; the header's is 0."""
+    lines = blocks.select("*", F.posexplode_outer("lines").alias("line_no", "line")).drop("lines")
+    return lines.withColumn("line_no", F.col("first_line") + F.col("line_no"))
 
 
 def is_record() -> Column:
@@ -36,35 +58,58 @@ def is_record() -> Column:
     return (line != "") & ~line.eqNullSafe(F.col("header"))
 
 
-def parse_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn files held in the column ``csv_text`` into typed flights, without a shuffle.
+def parse_deliveries(
+    deliveries: DataFrame, keep: Sequence[str] = (), spread: bool = False
+) -> DataFrame:
+    """Turn files held in the column ``csv_text`` into typed flights.
 
-    Empty, absent and unparsable fields are null; blank lines and headers give no row. The
-    columns named in ``keep`` are copied from the file to each of its flights.
+    Empty, absent and unparsable fields are null; blank lines and headers give no row. ``keep``
+    names columns of the file, or ``line_no``, to copy to each flight. Nothing is shuffled unless
+    ``spread`` is set, which is for inputs so small that one file can be a large part of them.
     """
-    files = _with_positions(split_files(deliveries))
-    return _typed_flights(files.withColumn("line", F.explode_outer("lines")), keep)
+    return _typed_flights(block_lines(_with_positions(file_blocks(deliveries, spread))), keep)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder or pattern of them, by the rules of ``parse_deliveries``.
 
     A large file is split over many tasks. A first pass, which parses nothing, finds the headers.
+    ``keep`` may name ``file_id``, here the path, and ``line_no``, here unique but with gaps.
     """
     if not path:
         raise ValueError("an input path is required")
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
     headers = (
         lines.where(F.col("offset") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "position").alias("header"))
+        .groupBy("file_id")
+        .agg(F.min_by("line", "line_no").alias("header"))
     )
-    return _typed_flights(lines.join(materialize(_with_positions(_with_names(headers))), "file"))
+    layouts = materialize(_with_positions(_with_names(headers)))
+    return _typed_flights(lines.join(layouts, "file_id"), keep)
+
+
+def stream_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land in a folder or below it, as a stream like the table ``flight_files``.
+
+    Each file becomes one value, so this suits frequent deliveries. Load files of more than a few
+    hundred megabytes with ``read_raw_csv``.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("csv_text"),
+    )
+
+
+def _block_from(start: Column) -> Column:
+    lines = F.slice("lines", start + 1, _BLOCK_LINES)
+    return F.struct(start.alias("first_line"), lines.alias("lines"))
 
 
 def _with_names(files: DataFrame) -> DataFrame:
@@ -77,7 +122,7 @@ def _with_positions(files: DataFrame) -> DataFrame:
     return files.withColumn("positions", F.array(*positions)).drop("names")
 
 
-def _typed_flights(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _typed_flights(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     records = lines.where(is_record()).withColumn("fields", csv_fields(F.col("line")))
     records = records.withColumns(
         {

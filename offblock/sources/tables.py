@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.files import OwnFolder, exists, qualified
+from offblock.files import OwnFolder, exists, qualified, total_bytes
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, TABLE_SCHEMAS
 from offblock.scratch import shared_folder
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 512 << 30
 
+# What Spark hands to one scan task by default.
+_SPLIT_BYTES = 128 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A table is ``<name>.parquet``, either one file or a folder of files."""
@@ -21,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table holds less than one full scan task for every core of the cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return total_bytes(spark, table_path(data_dir, name)) < cores * _SPLIT_BYTES
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:

@@ -121,7 +121,7 @@ def cancellation_waves_writer(records: DataFrame, output: str) -> DataStreamWrit
 def describe_waves(parts: DataFrame) -> DataFrame:
     """One row per wave in ``wave_parts``, with its span, size, carriers and commonest code."""
     code_total = F.sum("cancellations").over(Window.partitionBy(*_WAVE, "code"))
-    top_code = F.coalesce(commonest("code", "code_total"), F.lit(NO_CANCEL_CODE))
+    top_code = F.coalesce(commonest(F.col("code"), "code_total"), F.lit(NO_CANCEL_CODE))
     return (
         parts.withColumn("code_total", code_total)
         .groupBy("origin", timestamp_of_minute(F.col("first_minute")).alias("first_departure"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.functions.clock import year_month
 from offblock.functions.flights import flown_lateness, is_cancelled
-from offblock.operators.bands import band_totals, summarize_bands
+from offblock.operators.bands import BAND_DETAIL, band_totals, summarize_bands
 from offblock.operators.changes import newest
 from offblock.operators.cleaning import all_present
 from offblock.operators.lateness import lateness_totals, summarize_lateness
@@ -23,7 +23,7 @@ from offblock.streaming.runtime import append_once, batch_writer, catch_up
 def _report_writer(
     running_totals: DataFrame,
     keys: Sequence[str],
-    detail: str,
+    detail: Sequence[str],
     summarize: Callable[[DataFrame, Sequence[str]], DataFrame],
     output: str,
 ) -> DataStreamWriter:
@@ -37,7 +37,7 @@ def _report_writer(
 
     def refresh(changed: DataFrame, _: int) -> None:
         with cached(changed):
-            totals.upsert(changed, [*keys, detail])
+            totals.upsert(changed, [*keys, *detail])
             touched = totals.read().join(changed, list(keys), "left_semi")
             report.upsert(summarize(touched, keys), keys)
 
@@ -47,7 +47,7 @@ def _report_writer(
 def carrier_summary_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``report`` equal to the carrier and origin summary of all lines so far."""
     totals = lateness_totals(usable_lines(lines), CARRIER_ORIGIN)
-    return _report_writer(totals, CARRIER_ORIGIN, "month", summarize_lateness, output)
+    return _report_writer(totals, CARRIER_ORIGIN, ["month"], summarize_lateness, output)
 
 
 def stream_carrier_origin_summary(
@@ -62,7 +62,7 @@ def stream_carrier_origin_summary(
 def band_report_writer(records: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``report`` equal to the band report of all records so far."""
     totals = band_totals(records.where(all_present(ORIGIN_MONTH)), ORIGIN_MONTH)
-    return _report_writer(totals, ORIGIN_MONTH, "cancel_code", summarize_bands, output)
+    return _report_writer(totals, ORIGIN_MONTH, BAND_DETAIL, summarize_bands, output)
 
 
 def stream_origin_month_bands(
@@ -74,43 +74,43 @@ def stream_origin_month_bands(
     return VersionedTable(spark, f"{output}/report").read()
 
 
-def _standing_records(records: DataFrame) -> DataFrame:
-    return newest(
+def daily_status(records: DataFrame) -> DataFrame:
+    """Per day and carrier: the records delivered, and counts over each flight's newest record."""
+    standing = newest(
         records,
         keys=FLIGHT_KEY,
         order=["received_at", "record_id"],
         values=["cancelled", "arr_delay"],
-        deliveries=F.sum("deliveries"),
+        deliveries=F.count("*"),
+    )
+    return standing.groupBy("fl_date", CARRIER).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("flight_count"),
+        F.count_if(is_cancelled()).alias("cancelled_flights"),
+        F.count(flown_lateness()).alias("late_flights"),
+        F.coalesce(F.sum(flown_lateness()), F.lit(0.0)).alias("late_minutes"),
     )
 
 
 def daily_status_writer(records: DataFrame, output: str) -> DataStreamWriter:
-    """Keep the table ``report`` equal to the daily counts over each flight's newest record.
+    """Keep the table ``report`` equal to the ``daily_status`` of all records so far.
 
     Any flight may be delivered again, so all must be remembered. They are too many for the state
     store and go to an append-only table, of which a batch reads only the days that it touches.
     """
-    day = ["fl_date", CARRIER]
-    flights = VersionedTable(records.sparkSession, f"{output}/flights", year_month("fl_date"))
+    log = VersionedTable(records.sparkSession, f"{output}/records", year_month("fl_date"))
     report = VersionedTable(records.sparkSession, f"{output}/report", F.year("fl_date"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived, months = append_once(flights, _standing_records(batch), batch_id)
+        arrived, months = append_once(log, batch, batch_id)
         dates = [row.fl_date for row in arrived.select("fl_date").distinct().collect()]
-        standing = _standing_records(flights.read(months).where(F.col("fl_date").isin(dates)))
-        counts = standing.groupBy(*day).agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("flight_count"),
-            F.count_if(is_cancelled()).alias("cancelled_flights"),
-            F.count(flown_lateness()).alias("late_flights"),
-            F.coalesce(F.sum(flown_lateness()), F.lit(0.0)).alias("late_minutes"),
-        )
-        report.upsert(counts, day)
+        touched = log.read(months).where(F.col("fl_date").isin(dates))
+        report.upsert(daily_status(touched), ["fl_date", CARRIER])
 
     deliveries = records.where(all_present(FLIGHT_KEY)).select(
         *FLIGHT_KEY, "received_at", "record_id", "cancelled", "arr_delay"
     )
-    return batch_writer(deliveries.withColumn("deliveries", F.lit(1)), refresh, output)
+    return batch_writer(deliveries, refresh, output)
 
 
 def stream_daily_carrier_status(
