@@ -14,6 +14,7 @@ from offblock.models import (
 )
 from offblock.plans import (
     band_views,
+    deliveries,
     distributions,
     estimates,
     maintenance,
@@ -35,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         preparation.sample_flight_files,
         preparation.replicate_flight_files,
         preparation.clean_keep_cancelled,
+        preparation.repair_flight_codes,
         preparation.parse_flight_lines,
         preparation.sample_by_record_key,
         preparation.latest_flight_records,
@@ -45,10 +47,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reports.run_flight_reports,
         quality.infer_source_schema,
         quality.cleaning_loss_audit,
+        quality.delay_cause_audit,
         quality.validate_flight_records,
         quality.profile_flight_columns,
         quality.reconcile_reports,
         quality.audit_prepared_copies,
+        deliveries.audit_flight_files,
+        deliveries.delivery_lag_percentiles,
         summaries.carrier_origin_summary,
         summaries.route_summary,
         summaries.summary_cube,
@@ -59,6 +64,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         band_views.events_value_bands,
         rankings.cancel_code_ranking,
         rankings.cancel_cause_margins,
+        rankings.cancel_cause_picks,
         rankings.top_disruption_causes,
         rankings.carrier_airport_benchmark,
         rankings.worst_airports_by_month,
@@ -68,11 +74,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trends.chronic_late_services,
         trends.rolling_airport_rates,
         distributions.lateness_percentiles,
+        distributions.block_time_overruns,
         distributions.route_delay_outliers,
         estimates.approx_delay_percentiles,
         estimates.approx_distinct_services,
         estimates.sampled_carrier_estimates,
+        estimates.sample_bias_audit,
         timetable.departure_congestion,
+        timetable.taxi_queue_peaks,
         timetable.missed_connections,
         timetable.rebooking_wait,
         timetable.knock_on_delay_chains,

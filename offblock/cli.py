@@ -1,8 +1,11 @@
 """The command line: ``python -m offblock <command> ...``."""
 
 import argparse
+import ast
+import datetime as dt
 import inspect
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,10 @@ from offblock.plans.reports import (
 from offblock.session import build_session
 from offblock.sinks.datasets import write_parquet
 from offblock.sources.lines import read_lines
+from offblock.sources.raw_csv import stream_raw_csv
+from offblock.sources.tables import query_flights
+from offblock.streaming.ingestion import clean_flights_writer
+from offblock.streaming.runtime import catch_up
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -47,14 +54,40 @@ def _bands(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{args.output} and {args.output}.txt"
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> str:
+    write_parquet(query_flights(spark, args.flights, args.statement, dict(args.set)), args.output)
+    return args.output
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> str:
+    writer = clean_flights_writer(stream_raw_csv(spark, args.source), args.output)
+    if args.every:
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    else:
+        catch_up(writer)
+    return f"{args.output}/flights_parquet and {args.output}/flights_csv"
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> str:
     job, path = JOBS[args.name], f"{args.output_dir}/results/{args.name}"
-    stores_files = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": args.output_dir} if stores_files else {}
+    options = dict(args.set)
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = args.output_dir
     write_parquet(job(spark, args.data_dir, **options), path)
     return path
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is a Python literal, a date or else plain text."""
+    name, separator, value = text.partition("=")
+    if not name or not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    for parse in (ast.literal_eval, dt.date.fromisoformat):
+        with suppress(ValueError, SyntaxError):
+            return name, parse(value)
+    return name, value
+
+
 def _path(text: str) -> str:
     path = text.rstrip("/")
     if not path:
@@ -102,6 +135,18 @@ def build_parser() -> argparse.ArgumentParser:
     bands.add_argument("--output", type=_path, required=True, help="the folder to replace")
     bands.set_defaults(run=_bands)
 
+    sql = commands.add_parser("sql", help="run your own SQL on any Parquet flights")
+    sql.add_argument("flights", type=_path, help="the statement sees them as the view flights")
+    sql.add_argument("statement", help="a query, in which :NAME stands for a parameter")
+    sql.add_argument("output", type=_path, help="the Parquet folder to replace with the result")
+    sql.set_defaults(run=_sql)
+
+    watch = commands.add_parser("watch", help="clean the raw CSV files that are new in a folder")
+    watch.add_argument("source", type=_path, help="the folder in which files land")
+    watch.add_argument("output", type=_path, help="the folder with the copies to add to")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="keep running and look again")
+    watch.set_defaults(run=_watch)
+
     job = commands.add_parser(
         "job",
         help="run any job on a folder of tables",
@@ -112,6 +157,16 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", type=_path, help="the folder with the tables")
     job.add_argument("output_dir", type=_path, help="the result goes to results/NAME in here")
     job.set_defaults(run=_job)
+
+    for command in (sql, job):
+        command.add_argument(
+            "--set",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a parameter, such as k=5, edges=0,15,60, strict=True or cutoff=2024-07-01",
+        )
     return parser
 
 

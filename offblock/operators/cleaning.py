@@ -21,30 +21,63 @@ def all_present(columns: Iterable[str]) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
-def clean(flights: DataFrame, keep_cancelled: bool = False) -> DataFrame:
-    """Drop incomplete flights.
+def is_complete(keep_cancelled: bool = False) -> Column:
+    """Whether a flight has all that the reports need.
 
-    The strict rule asks every flight for both delays, and so removes the cancelled ones, which
-    have none. With ``keep_cancelled`` only flown flights need delays.
+    The strict rule asks every flight for both delays, and so fails the cancelled ones, which have
+    none. With ``keep_cancelled`` only flown flights need delays.
     """
     delays_known = all_present(DELAY_COLUMNS)
     if keep_cancelled:
         delays_known |= ~is_flown()
-    return flights.where(all_present(IDENTITY_COLUMNS) & delays_known)
+    return all_present(IDENTITY_COLUMNS) & delays_known
 
 
-def with_broken_rules(records: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Add ``broken_rules``: the names of the rules that a record breaks, none if it is sound.
+def clean(flights: DataFrame, keep_cancelled: bool = False) -> DataFrame:
+    """Drop the flights that fail ``is_complete``."""
+    return flights.where(is_complete(keep_cancelled))
 
-    A null breaks only the rules about missing values. The lookups list each code once.
-    """
-    lookups = {
+
+def _lookups(airports: DataFrame, carriers: DataFrame) -> dict[str, DataFrame]:
+    """For each coded column of a flight, the table of its listed codes."""
+    return {
         "origin": airports.select("airport_code"),
         "dest": airports.select("airport_code"),
         CARRIER: carriers.select("carrier_code"),
     }
+
+
+def _folded(column: str) -> Column:
+    return F.upper(F.trim(column))
+
+
+def repair_codes(flights: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Give codes their listed spelling, and add ``repaired`` to tell which flights changed.
+
+    A code is repaired if exactly one listed code equals it but for case and surrounding spaces.
+    """
+    code = _folded("cancellation_code")
+    listed = {"cancellation_code": F.when(code.isin(*CANCELLATION_CAUSES), code)}
+    looked_up = flights
+    for column, codes in _lookups(airports, carriers).items():
+        key, spelling = f"folded_{column}", f"listed_{column}"
+        spellings = codes.toDF("code").groupBy(_folded("code").alias(key))
+        spellings = spellings.agg(F.when(F.count("*") == 1, F.min("code")).alias(spelling))
+        looked_up = looked_up.join(spellings, _folded(column) == F.col(key), "left")
+        listed[column] = F.col(spelling)
+    repairs = {column: F.coalesce(spelling, column) for column, spelling in listed.items()}
+    changes = (~repair.eqNullSafe(F.col(column)) for column, repair in repairs.items())
+    repaired = looked_up.withColumns({**repairs, "repaired": reduce(operator.or_, changes)})
+    return repaired.select(*flights.columns, "repaired")
+
+
+def with_broken_rules(records: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Add ``broken_rules``: the names of the rules that a record breaks, none if it is sound.
+
+    A null breaks only the rules about missing values. The lookups list each code once.
+    """
     looked_up = records
-    for column, codes in lookups.items():
+    for column, codes in _lookups(airports, carriers).items():
         listed = f"listed_{column}"
         looked_up = looked_up.join(codes.toDF(listed), F.col(column) == F.col(listed), "left")
 

@@ -32,19 +32,26 @@ class Ordering:
     order: Sequence[Column | str]
     piece: str | None = None
 
-    def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``name``, the sum of ``value`` up to and including the row, and ``<name>_total``."""
-        total = f"{name}_total"
-        running = F.sum(value).over(self._within().rowsBetween(Window.unboundedPreceding, 0))
+    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add, for each name, the sum of its value up to and including the row.
+
+        The sum over the whole group is added as ``<name>_total``.
+        """
+        so_far = self._within().rowsBetween(Window.unboundedPreceding, 0)
+        running = {name: F.sum(value).over(so_far) for name, value in values.items()}
         if self.piece is None:
-            return rows.withColumns({name: running, total: F.sum(value).over(_all(self._within()))})
-        handover = self._per_piece(rows, F.sum(value)).select(
-            *self._piece_keys(),
-            F.coalesce(F.sum("_summary").over(_before(self._across())), F.lit(0)).alias("_start"),
-            F.sum("_summary").over(_all(self._across())).alias(total),
+            whole = _all(self._within())
+            totals = {f"{name}_total": F.sum(value).over(whole) for name, value in values.items()}
+            return rows.withColumns(running | totals)
+        pieces = rows.groupBy(*self._piece_keys())
+        sums = pieces.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        earlier, whole = _before(self._across()), _all(self._across())
+        handover = sums.withColumns(
+            {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in values}
+            | {f"{name}_total": F.sum(name).over(whole) for name in values}
         )
         joined = rows.join(handover, self._piece_keys())
-        return joined.withColumn(name, F.col("_start") + running).drop("_start")
+        return joined.withColumns({name: F.col(name) + running[name] for name in values})
 
     def carry_forward(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``, the last non-null ``value`` among the rows before; null if there is none."""
@@ -52,10 +59,8 @@ class Ordering:
         if self.piece is None:
             return carried
         last_of_piece = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        handover = self._per_piece(rows, last_of_piece).select(
-            *self._piece_keys(),
-            F.last("_summary", True).over(_before(self._across())).alias("_start"),
-        )
+        pieces = rows.groupBy(*self._piece_keys()).agg(last_of_piece.alias("_start"))
+        handover = pieces.withColumn("_start", F.last("_start", True).over(_before(self._across())))
         joined = carried.join(handover, self._piece_keys())
         return joined.withColumn(name, F.coalesce(name, "_start")).drop("_start")
 
@@ -68,9 +73,6 @@ class Ordering:
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self.piece)
 
-    def _per_piece(self, rows: DataFrame, summary: Column) -> DataFrame:
-        return rows.groupBy(*self._piece_keys()).agg(summary.alias("_summary"))
-
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

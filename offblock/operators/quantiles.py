@@ -15,6 +15,8 @@ from offblock.scratch import materialize
 # Pieces are cut on a logarithmic scale, which bounds their number whatever the values are.
 _PIECES_PER_DOUBLING = 16
 
+_RankTest = Callable[[Column, Column], Column]
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """A stored table of the ``count`` of each non-null ``value`` in each group."""
@@ -22,15 +24,17 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     return materialize(values.groupBy(*keys, "value").count())
 
 
-def _values_at(
-    counts: DataFrame, keys: Sequence[str], reached: Mapping[str, Callable[[Column, Column], Column]]
-) -> DataFrame:
-    """Per group, its size and, for each test of (rank, size), the first value that passes."""
+def _accumulated(counts: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Add running sums, and their totals, in order of each group's ``value``."""
     value = F.col("value")
     piece = F.signum(value) * F.rint(F.log2(F.abs(value) + 1) * _PIECES_PER_DOUBLING)
-    ranked = Ordering(keys, ["value"], "piece").running_sum(
-        counts.withColumn("piece", piece), "rank", F.col("count")
-    )
+    by_value = Ordering(keys, ["value"], "piece")
+    return by_value.running_sums(counts.withColumn("piece", piece), **values)
+
+
+def _values_at(counts: DataFrame, keys: Sequence[str], reached: Mapping[str, _RankTest]) -> DataFrame:
+    """Per group, its size and, for each test of (rank, size), the first value that passes."""
+    value, ranked = F.col("value"), _accumulated(counts, keys, rank=F.col("count"))
     rank, size = F.col("rank"), F.col("rank_total")
     return ranked.groupBy(*keys).agg(
         F.max(size).alias("size"),
@@ -41,7 +45,7 @@ def _values_at(
 def percentiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group, ``size`` and the nearest-rank percentiles ``p<percent>``, all actual values."""
 
-    def covering(percent: int) -> Callable[[Column, Column], Column]:
+    def covering(percent: int) -> _RankTest:
         return lambda rank, size: rank * 100 >= size * percent
 
     return _values_at(counts, keys, {f"p{percent}": covering(percent) for percent in percents})
@@ -68,3 +72,16 @@ def medians_and_deviations(counts: DataFrame, keys: Sequence[str], min_size: int
     )
     spreads = medians(distances, [*keys, "centre"])
     return spreads.select(*keys, F.col("centre").alias("median"), F.col("median").alias("mad"))
+
+
+def distribution_gaps(counts: DataFrame, keys: Sequence[str], left: str, right: str) -> DataFrame:
+    """Per group, the totals of two counts per ``value`` and the ``gap`` between their spreads.
+
+    The gap is the Kolmogorov-Smirnov distance: the greatest difference between the shares of the
+    two at or below any value. It is null if either total is zero.
+    """
+    summed = _accumulated(counts, keys, _left=F.col(left), _right=F.col(right))
+    gap = F.abs(F.try_divide("_left", "_left_total") - F.try_divide("_right", "_right_total"))
+    return summed.groupBy(*keys).agg(
+        F.sum(left).alias(left), F.sum(right).alias(right), F.max(gap).alias("gap")
+    )

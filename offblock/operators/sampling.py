@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.parsing import evaluated_once
+
 # The supported data sizes, in percent of the full data, and the seed of every random sample.
 SAMPLE_PERCENTAGES = (10, 30, 50, 100)
 COPY_PERCENTAGES = (200, 300)
@@ -68,17 +70,23 @@ def sizes_holding(smallest: Column) -> Column:
     return F.filter(F.lit(copies), lambda size: size >= smallest)
 
 
-def sample_by_key(rows: DataFrame, key: str, percentages: Sequence[int]) -> DataFrame:
-    """Nested samples in which a row's fate depends on the MD5 digest of its key alone.
-
-    Returns the rows of the largest sample, each with the ``smallest_percentage`` that holds it.
-    """
+def with_ticket(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``ticket``, a uniform whole number that depends on the MD5 digest of the key alone."""
     digest = F.md5(F.col(key).cast("string"))
     ticket = F.conv(F.substring(digest, 1, _TICKET_DIGITS), 16, 10).cast("int")
+    return rows.select("*", evaluated_once(ticket.alias("ticket")))
+
 
-    def holds(size: int) -> Column:
-        return F.col("_ticket") < math.ceil(16**_TICKET_DIGITS * size / 100)
+def ticket_wins(percentage: int) -> Column:
+    """Whether a row's ``ticket`` puts it in the sample of this size, and so in all larger ones."""
+    return F.col("ticket") < math.ceil(16**_TICKET_DIGITS * percentage / 100)
 
-    smallest = F.coalesce(*(F.when(holds(size), size) for size in sorted(percentages)))
-    drawn = rows.withColumn("_ticket", ticket).where(holds(max(percentages)))
-    return drawn.withColumn("smallest_percentage", smallest).drop("_ticket")
+
+def sample_by_key(rows: DataFrame, key: str, percentages: Sequence[int]) -> DataFrame:
+    """Nested samples in which a row's fate depends on its key alone.
+
+    Returns the rows of the largest sample, each with the ``smallest_percentage`` that holds it.
+    """
+    smallest = F.coalesce(*(F.when(ticket_wins(size), size) for size in sorted(percentages)))
+    drawn = with_ticket(rows, key).where(ticket_wins(max(percentages)))
+    return drawn.withColumn("smallest_percentage", smallest).drop("ticket")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.flights import is_flown, lateness
+from offblock.functions.flights import flown_delay, is_flown, lateness
 from offblock.functions.numbers import is_finite
 from offblock.operators.quantiles import medians_and_deviations, percentiles, value_counts
-from offblock.schema import CARRIER_ORIGIN, ROUTE
+from offblock.schema import CARRIER, CARRIER_ORIGIN, ROUTE
 from offblock.scratch import materialize
 from offblock.sources.tables import read_table
 
@@ -21,6 +21,20 @@ def lateness_percentiles(
     return percentiles(counts, CARRIER_ORIGIN, percents).withColumnRenamed("size", "late_flights")
 
 
+def block_time_overruns(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 80, 95)
+) -> DataFrame:
+    """Tell per carrier and route how many minutes flights take beyond their scheduled duration.
+
+    Adding ``p80`` to the timetable would bring in four of five punctual departures on time. A
+    negative figure is padding that could be taken out.
+    """
+    service = [CARRIER, *ROUTE]
+    overrun = flown_delay("arr_delay") - flown_delay("dep_delay")
+    counts = value_counts(read_table(spark, data_dir, "flights"), service, overrun)
+    return percentiles(counts, service, percents).withColumnRenamed("size", "flight_count")
+
+
 def route_delay_outliers(
     spark: SparkSession, data_dir: str, min_flights: int = 20, deviations: float = 20
 ) -> DataFrame:

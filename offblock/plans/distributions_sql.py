@@ -1,12 +1,10 @@
 """The exact spread of delays, stated in DuckDB SQL."""
 
-from offblock.plans.shared_sql import LATE
+from offblock.plans.shared_sql import BANDED, LATE, percentiles_of
 
 LATENESS_PERCENTILES = f"""
 SELECT op_unique_carrier, origin, len(delays) AS late_flights,
-    delays[(50 * late_flights + 99) // 100] AS p50,
-    delays[(90 * late_flights + 99) // 100] AS p90,
-    delays[(99 * late_flights + 99) // 100] AS p99
+    {percentiles_of("delays", 50, 90, 99)}
 FROM (
     SELECT op_unique_carrier, origin, list_sort(list(arr_delay)) AS delays
     FROM flights
@@ -15,6 +13,17 @@ FROM (
 )
 """
 
+BLOCK_TIME_OVERRUNS = f"""
+SELECT op_unique_carrier, origin, dest, len(overruns) AS flight_count,
+    {percentiles_of("overruns", 50, 80, 95)}
+FROM (
+    SELECT op_unique_carrier, origin, dest, list_sort(list(arr_delay - dep_delay)) AS overruns
+    FROM flights
+    WHERE {BANDED} AND isfinite(arr_delay)
+    GROUP BY ALL
+)
+"""
+
 ROUTE_DELAY_OUTLIERS = """
 WITH centred AS (
     SELECT record_id, origin, dest, arr_delay, median(arr_delay) OVER route AS route_median

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from offblock.functions.flights import is_cancelled, is_flown, lateness
 from offblock.functions.numbers import is_finite
 from offblock.operators import sampling
+from offblock.operators.cleaning import clean
+from offblock.operators.quantiles import distribution_gaps
 from offblock.schema import CARRIER, ROUTE
-from offblock.scratch import output_folder
+from offblock.scratch import materialize, output_folder
 from offblock.sinks.datasets import write_parquet
 from offblock.sources.tables import read_table
 
@@ -20,6 +22,9 @@ _DISTINCT_SKETCH_BITS = 14
 # The half-width of a 95 percent interval, in standard errors.
 _Z_95 = 1.96
 
+# The 99th percentile of the Kolmogorov distribution.
+_KOLMOGOROV_99 = 1.63
+
 
 def _with_whole_year(monthly: DataFrame, key: str, merged_sketch: Column) -> DataFrame:
     """Add, with a null month, the merge of each key's monthly sketches."""
@@ -96,3 +101,29 @@ def sampled_carrier_estimates(
         rate.alias("late_rate"),
         (_Z_95 * F.sqrt(unsampled * rate * (1 - rate) / rows)).alias("late_margin"),
     )
+
+
+def sample_bias_audit(
+    spark: SparkSession, data_dir: str, percentages: Sequence[int] = (10, 30, 50)
+) -> DataFrame:
+    """Check per carrier that each sample by record key has the arrival delays of the full data.
+
+    ``gap`` is the most by which the share of flights within any delay differs between the two.
+    A sample ``is_suspect`` if chance would give so large a gap at most once in a hundred times.
+    """
+    records = clean(read_table(spark, data_dir, "flight_records"))
+    arrivals = sampling.with_ticket(records.where(is_flown() & is_finite("arr_delay")), "record_id")
+
+    def sample(size: int) -> Column:
+        drawn = F.count_if(sampling.ticket_wins(size))
+        return F.struct(F.lit(size).alias("percentage"), drawn.alias("sample_rows"))
+
+    samples = F.array(*map(sample, sorted(set(percentages))))
+    counts = materialize(
+        arrivals.groupBy(CARRIER, F.col("arr_delay").alias("value"))
+        .agg(F.count("*").alias("flight_count"), samples.alias("samples"))
+        .select(CARRIER, "value", "flight_count", F.inline("samples"))
+    )
+    gaps = distribution_gaps(counts, [CARRIER, "percentage"], "flight_count", "sample_rows")
+    variance = F.try_divide(F.lit(1), "sample_rows") - 1 / F.col("flight_count")
+    return gaps.withColumn("is_suspect", F.col("gap") > _KOLMOGOROV_99 * F.sqrt(variance))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators import sampling
 from offblock.operators.changes import newest
-from offblock.operators.cleaning import DELAY_COLUMNS, all_present, clean
+from offblock.operators.cleaning import DELAY_COLUMNS, all_present, clean, repair_codes
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.scratch import materialize, output_folder
 from offblock.session import side_by_side
@@ -114,6 +114,18 @@ def clean_keep_cancelled(
     return write_parquet(kept, f"{output_folder(spark, output_dir)}/flights_with_cancelled")
 
 
+def repair_flight_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Mend codes in lower case or with stray spaces, which split one carrier or airport in two.
+
+    The stored table can take the place of the flights in any report.
+    """
+    tables = (read_table(spark, data_dir, name) for name in ("flights", "airports", "carriers"))
+    path = f"{output_folder(spark, output_dir)}/repaired_flights"
+    return write_parquet(repair_codes(*tables), path)
+
+
 def parse_flight_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,6 +22,26 @@ FROM flight_records
 WHERE {IDENTIFIED} AND (cancelled <> 0 OR {DELAYS_KNOWN})
 """
 
+
+def _repaired(column: str, lookup: str, code: str) -> str:
+    listed = f"""SELECT if(count(*) = 1, min({code}), NULL) FROM {lookup}
+        WHERE upper(trim({code}, ' ')) = upper(trim({column}, ' '))"""
+    return f"coalesce(({listed}), {column}) AS {column}"
+
+
+REPAIR_FLIGHT_CODES = f"""
+SELECT {FLIGHT},
+    codes IS DISTINCT FROM [op_unique_carrier, origin, dest, cancellation_code] AS repaired
+FROM (
+    SELECT [op_unique_carrier, origin, dest, cancellation_code] AS codes, * REPLACE (
+        {_repaired("op_unique_carrier", "carriers", "carrier_code")},
+        {_repaired("origin", "airports", "airport_code")},
+        {_repaired("dest", "airports", "airport_code")},
+        {_repaired("cancellation_code", "unnest(['A', 'B', 'C', 'D']) AS causes(code)", "code")})
+    FROM flights
+)
+"""
+
 PARSE_FLIGHT_LINES = f"""
 SELECT * FROM {USABLE_LINES}
 UNION ALL BY NAME

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offblock import files
-from offblock.functions.flights import flown_delay, is_cancelled, is_flown, lateness
+from offblock.functions.flights import DELAYED_FROM, flown_delay, is_cancelled, is_flown, lateness
 from offblock.functions.numbers import finite, is_finite, percent, sum_where
 from offblock.functions.parsing import INTEGER, csv_fields, matches, unquote
 from offblock.operators.cleaning import (
@@ -15,7 +15,7 @@ from offblock.operators.cleaning import (
     with_broken_rules,
 )
 from offblock.plans.preparation import delivered_flights, write_clean_flights
-from offblock.schema import CARRIER, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from offblock.schema import CARRIER, DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_with_quarantine
 from offblock.sources.raw_csv import block_lines, file_blocks, is_record
@@ -95,6 +95,26 @@ def cleaning_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each carrier's delay minutes by cause, and count the arrivals whose causes are off.
+
+    Causes are reported for arrivals at least 15 minutes late, and should add up to the delay to
+    within a minute. ``unexplained_minutes`` is negative if they add up to more.
+    """
+    causes = [f"{cause}_delay" for cause in DELAY_CAUSES]
+    minutes = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in causes]
+    unexplained, has_causes = F.col("arr_delay") - sum(minutes), F.coalesce(*causes).isNotNull()
+    records = read_table(spark, data_dir, "flight_records")
+    delayed = records.where(flown_delay("arr_delay") >= DELAYED_FROM)
+    return delayed.groupBy(CARRIER, "month").agg(
+        F.count("*").alias("delayed_arrivals"),
+        F.count_if(~has_causes).alias("without_causes"),
+        F.count_if(has_causes & (F.abs(unexplained) >= 1)).alias("mismatched"),
+        *(F.sum(m).alias(f"{cause}_minutes") for cause, m in zip(DELAY_CAUSES, minutes, strict=True)),
+        F.sum(unexplained).alias("unexplained_minutes"),
+    )
+
+
 def validate_flight_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -136,18 +156,14 @@ def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.lit(list(FLIGHT_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
     )
     counts = counts.unionByName(zeros, allowMissingColumns=True)
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count")).otherwise(0)
-
     text = F.col("text")
     is_null = text.isNull() & F.col("number").isNull()
     is_odd = ~is_finite("number") | (text == "") | text.startswith(" ") | text.endswith(" ")
     return counts.groupBy("column_name").agg(
-        F.sum(rows_where(is_null)).alias("null_rows"),
-        F.sum(rows_where(is_odd)).alias("odd_rows"),
+        sum_where("count", is_null).alias("null_rows"),
+        sum_where("count", is_odd).alias("odd_rows"),
         F.count_if(~is_null).alias("distinct_values"),
-        F.max(rows_where(~is_null)).alias("top_rows"),
+        F.max(F.when(is_null, 0).otherwise(F.col("count"))).alias("top_rows"),
         F.min(finite("number")).alias("min_number"),
         F.max(finite("number")).alias("max_number"),
     )

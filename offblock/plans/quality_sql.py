@@ -50,6 +50,22 @@ FROM flight_records
 GROUP BY op_unique_carrier, month
 """
 
+DELAY_CAUSE_AUDIT = """
+SELECT op_unique_carrier, month, count(*) AS delayed_arrivals,
+    count(*) - count(explained) AS without_causes,
+    count(*) FILTER (abs(arr_delay - explained) >= 1) AS mismatched,
+    coalesce(sum(COLUMNS('^(carrier|weather|nas|security|late_aircraft)_delay$')), 0)::BIGINT
+        AS "\\1_minutes",
+    sum(arr_delay - coalesce(explained, 0)) AS unexplained_minutes
+FROM (
+    SELECT *, list_sum([carrier_delay, weather_delay, nas_delay, security_delay,
+        late_aircraft_delay]) AS explained
+    FROM flight_records
+)
+WHERE cancelled = 0 AND isfinite(arr_delay) AND arr_delay >= 15
+GROUP BY op_unique_carrier, month
+"""
+
 _RULES = {
     "missing_field": f"NOT {IDENTIFIED}",
     "bad_month": "month NOT BETWEEN 1 AND 12 OR month <> month(fl_date)",

@@ -12,7 +12,8 @@ from offblock.functions.flights import (
     is_heavily_delayed,
     lateness,
 )
-from offblock.functions.numbers import percent
+from offblock.functions.numbers import percent, sum_where
+from offblock.operators.categories import any_category, with_commonest
 from offblock.operators.ranking import share_within, top_k, with_rank
 from offblock.schema import (
     CANCELLATION_CAUSES,
@@ -51,23 +52,34 @@ def cancel_cause_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     code, count = F.col("code"), F.col("count")
     ranked = with_rank(counts, ORIGIN_MONTH, [code.isNull(), count.desc(), code])
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
     def named(condition: Column) -> Column:
         return F.coalesce(F.max(F.when(condition, code)), F.lit(NO_CANCEL_CODE))
 
     first, second = (code.isNotNull() & (F.col("rank_no") == place) for place in (1, 2))
     margins = ranked.groupBy(*ORIGIN_MONTH).agg(
         F.sum(count).alias("cancellations"),
-        total(code.isNull()).alias("uncoded"),
+        sum_where("count", code.isNull()).alias("uncoded"),
         named(first).alias("top_cancel_code"),
         named(second).alias("runner_up_code"),
-        (total(first) - total(second)).alias("lead"),
+        (sum_where("count", first) - sum_where("count", second)).alias("lead"),
     )
     return margins.withColumn("is_firm", F.col("lead") > F.col("uncoded"))
 
 
+def cancel_cause_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per origin and month whether naming just any cancellation code gives the commonest.
+
+    Reports that pick a code without counting are cheaper, and mislead where the two differ.
+    """
+    flights = read_table(spark, data_dir, "flights")
+    codes = flights.select(*ORIGIN_MONTH, cancel_code().alias("top_cancel_code"))
+    picked = any_category(F.col("top_cancel_code"), NO_CANCEL_CODE).alias("any_cancel_code")
+    picks = codes.distinct().groupBy(*ORIGIN_MONTH).agg(picked)
+    cancellations = flights.where(is_cancelled()).withColumn("top_cancel_code", cancel_code())
+    both = with_commonest(picks, cancellations, ORIGIN_MONTH, "top_cancel_code", NO_CANCEL_CODE)
+    return both.withColumn("agrees", F.col("any_cancel_code") == F.col("top_cancel_code"))
+
+
 def top_disruption_causes(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Name the commonest causes of cancellation or delay per origin and month.
 

@@ -1,6 +1,6 @@
 """The league tables, stated in DuckDB SQL."""
 
-from offblock.plans.shared_sql import BANDED, CANCEL_PCT, LATE
+from offblock.plans.shared_sql import BANDED, CANCEL_PCT, LATE, band_report_of
 
 CANCEL_CODE_RANKING = """
 SELECT origin, month, cancellation_code, count(*) AS cancellations,
@@ -12,6 +12,18 @@ GROUP BY origin, month, cancellation_code
 WINDOW place AS (PARTITION BY origin, month)
 """
 
+CANCEL_CAUSE_PICKS = f"""
+SELECT origin, month, any_cancel_code, top_cancel_code, any_cancel_code = top_cancel_code AS agrees
+FROM ({band_report_of("flights")})
+JOIN (
+    SELECT origin, month, coalesce(
+        max(cancellation_code) FILTER (cancelled = 1 AND cancellation_code <> ''), 'N/A'
+    ) AS any_cancel_code
+    FROM flights
+    GROUP BY ALL
+) USING (origin, month)
+"""
+
 CANCEL_CAUSE_MARGINS = """
 WITH totals AS (
     SELECT origin, month, count(*) AS cancellations,

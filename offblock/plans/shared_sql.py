@@ -36,6 +36,11 @@ SUMMARY_FIGURES = f"""count(*) AS flight_count,
     array_to_string(list_sort(list(DISTINCT month)), ',') AS months"""
 
 
+def percentiles_of(values: str, *percents: int) -> str:
+    """The nearest-rank percentiles of a sorted list, as the columns ``p<percent>``."""
+    return ", ".join(f"{values}[({p} * len({values}) + 99) // 100] AS p{p}" for p in percents)
+
+
 def _half_up_mean(column: str, band: str) -> str:
     used = f"FILTER ({band} AND isfinite({column}) AND {column} > 0)"
     return f"coalesce(floor(sum({column}) {used} * 100 / count(*) {used} + 0.5) / 100, 0)"

@@ -5,7 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.clock import MINUTES_PER_DAY, date_of_minute, departure_minute
+from offblock.functions.clock import (
+    MINUTES_PER_DAY,
+    date_of_minute,
+    departure_minute,
+    timestamp_of_minute,
+)
 from offblock.functions.flights import (
     DELAYED_FROM,
     flown_delay,
@@ -25,6 +30,7 @@ from offblock.operators.ordered import (
     with_range_sums,
 )
 from offblock.schema import CARRIER, ROUTE
+from offblock.scratch import materialize
 from offblock.sources.tables import read_table
 
 _LOOK_AHEAD_SPAN = 28 * MINUTES_PER_DAY
@@ -64,6 +70,38 @@ def departure_congestion(
     )
 
 
+def taxi_queue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each airport's longest queue of a day: the most aircraft between gate and take-off.
+
+    ``peak_at`` is the first minute in which an aircraft left its gate into a queue of that length.
+    Overlaps are never listed: a flight adds one when it leaves and takes it off when it lifts off.
+    A departure more than a week from its schedule is a typing error and joins no queue.
+    """
+    flights = _scheduled(spark, data_dir, "origin").where(
+        is_flown() & (F.abs("dep_delay") <= 7 * MINUTES_PER_DAY) & (F.col("taxi_out") > 0)
+    )
+    leaves = F.col("minute") + F.floor("dep_delay")
+    moves = F.posexplode(F.array(leaves + F.col("taxi_out"), leaves)).alias("joins", "at")
+    minutes = materialize(
+        flights.select("origin", moves)
+        .groupBy("origin", "at")
+        .agg(F.sum("joins").alias("departures"), F.sum(F.col("joins") * 2 - 1).alias("change"))
+    )
+    queues = Ordering(["origin"], ["at"], "queue_date").running_sums(
+        minutes.withColumn("queue_date", date_of_minute(F.col("at"))), queue=F.col("change")
+    )
+    peak = F.max(F.struct("queue", (-F.col("at")).alias("earliness")))
+    return (
+        queues.where(F.col("departures") > 0)
+        .groupBy("origin", "queue_date")
+        .agg(
+            F.sum("departures").alias("departures"),
+            peak["queue"].alias("peak_queue"),
+            timestamp_of_minute(-peak["earliness"]).alias("peak_at"),
+        )
+    )
+
+
 def missed_connections(
     spark: SparkSession, data_dir: str, min_gap: int = 30, max_gap: int = 120
 ) -> DataFrame:
@@ -120,7 +158,7 @@ def rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 def _inheriting_legs(legs: DataFrame, rotation: Ordering) -> DataFrame:
     late_at = F.when(flown_delay("arr_delay") >= DELAYED_FROM, F.col("dest"))
     legs = rotation.carry_forward(legs, "previous", F.struct(late_at.alias("late_at")))
-    legs = rotation.running_sum(legs, "position", F.lit(1))
+    legs = rotation.running_sums(legs, position=F.lit(1))
     inherits = is_delayed() & (F.col("previous.late_at") == F.col("origin"))
     root = F.when(inherits, None).otherwise(F.struct("record_id", "origin", "position"))
     return (

@@ -15,6 +15,24 @@ FROM {SCHEDULED}
 WHERE origin IS NOT NULL
 """
 
+TAXI_QUEUE_PEAKS = f"""
+WITH taxiing AS (
+    SELECT record_id, origin, departure + to_minutes(floor(dep_delay)::BIGINT) AS leaves,
+        leaves + to_minutes(taxi_out) AS lifts_off
+    FROM {SCHEDULED}
+    WHERE cancelled = 0 AND abs(dep_delay) <= 7 * 1440 AND taxi_out > 0
+), queues AS (
+    SELECT origin, this.leaves, count(*) AS queue
+    FROM taxiing AS this JOIN taxiing AS other USING (origin)
+    WHERE other.leaves <= this.leaves AND this.leaves < other.lifts_off
+    GROUP BY this.record_id, origin, this.leaves
+)
+SELECT origin, leaves::DATE AS queue_date, count(*) AS departures, max(queue) AS peak_queue,
+    first(leaves ORDER BY queue DESC, leaves) AS peak_at
+FROM queues
+GROUP BY ALL
+"""
+
 MISSED_CONNECTIONS = f"""
 WITH legs AS (
     SELECT *, departure + to_minutes(crs_elapsed_time) AS arrival

@@ -25,9 +25,19 @@ from offblock.sources.tables import MAX_BATCH_BYTES
 # The columns that tell a line from all others in the source. The readers add them on request.
 LINE_IDENTITY = ("file_id", "line_no")
 
+# The columns that are equal if and only if two deliveries are the same file.
+FINGERPRINT = ("file_name", "bytes", "digest")
+
 _BLOCK_LINES = 2000
 
 
+def with_fingerprint(deliveries: DataFrame) -> DataFrame:
+    """Add the ``FINGERPRINT``, by which files are compared without moving their text."""
+    return deliveries.withColumns(
+        {"bytes": F.octet_length("csv_text"), "digest": F.sha2("csv_text", 256)}
+    )
+
+
 def file_blocks(deliveries: DataFrame, spread: bool = False) -> DataFrame:
     """Replace ``csv_text`` with its ``lines``, its ``header`` line and the ``names`` in that.
 

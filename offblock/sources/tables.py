@@ -1,5 +1,7 @@
 """Stored tables, read at rest, as a stream or through the catalog."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.files import OwnFolder, exists, qualified, total_bytes
@@ -45,6 +47,17 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLIGHT_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
 
 
+def query_flights(
+    spark: SparkSession, path: str, statement: str, parameters: Mapping | None = None
+) -> DataFrame:
+    """Run SQL on Parquet flights, which it sees as the view ``flights``.
+
+    ``:name`` in the statement stands for that parameter's value.
+    """
+    read_flights(spark, path).createOrReplaceTempView("flights")
+    return spark.sql(statement, args=dict(parameters or {}))
+
+
 def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless CSV copy of a data set, with all nine columns and quotes respected."""
     return spark.read.schema(FLIGHT_SCHEMA).csv(path, escape='"', lineSep="\n")

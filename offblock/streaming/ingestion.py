@@ -9,7 +9,7 @@ from offblock.schema import FLIGHT_COLUMNS
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_flight_csv, write_parquet
 from offblock.sinks.versioned import VersionedTable
-from offblock.sources.raw_csv import parse_deliveries
+from offblock.sources.raw_csv import FINGERPRINT, parse_deliveries, with_fingerprint
 from offblock.sources.tables import stream_table
 from offblock.streaming.runtime import append_once, batch_writer, catch_up
 
@@ -23,15 +23,12 @@ def clean_flights_writer(deliveries: DataFrame, output: str) -> DataStreamWriter
     """
     spark = deliveries.sparkSession
     loaded = VersionedTable(spark, f"{output}/loaded_files")
-    fingerprint = ["file_name", "digest", "bytes"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        digested = batch.withColumns(
-            {"digest": F.sha2("csv_text", 256), "bytes": F.octet_length("csv_text")}
-        )
-        distinct = digested.groupBy(*fingerprint).agg(F.min("file_id").alias("file_id"))
+        copies = with_fingerprint(batch).groupBy(*FINGERPRINT)
+        distinct = copies.agg(F.min("file_id").alias("file_id"))
         if loaded.exists:
-            distinct = distinct.join(loaded.read(), fingerprint, "left_anti")
+            distinct = distinct.join(loaded.read(), list(FINGERPRINT), "left_anti")
         new, _ = append_once(loaded, distinct, batch_id)
         share = F.sum("bytes") / spark.sparkContext.defaultParallelism
         (is_uneven,) = new.agg(F.max("bytes") > share).first()
