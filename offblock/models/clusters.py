@@ -37,9 +37,8 @@ def cluster_airport_months(
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     points = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(profiles)
-    runs = (
-        KMeans(k=clusters, seed=SEED + run, tol=1e-3, predictionCol="cluster_no").fit(points)
-        for run in range(restarts)
-    )
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, tol=1e-3, solver="row", predictionCol="cluster_no")
+    runs = (kmeans.setSeed(SEED + run).fit(points) for run in range(restarts))
     tightest = min(runs, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

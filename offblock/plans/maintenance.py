@@ -86,7 +86,10 @@ def refresh_groups(report: VersionedTable, records: DataFrame, changes: DataFram
     ``changes`` holds all corrections to ``records`` so far. A superseded change also marks its
     group, since an earlier refresh may have put the record there.
     """
-    targets = records.select("record_id", "received_at", *ORIGIN_MONTH)
+    # The semi join spares the records a shuffle whenever the changes are few enough to broadcast.
+    targets = records.select("record_id", "received_at", *ORIGIN_MONTH).join(
+        changes.select("record_id").distinct(), "record_id", "left_semi"
+    )
     decided = deciding_changes(changes).join(targets, "record_id", "left").where(change_is_timely())
     with staged(decided) as applied:
         left_or_entered = applied.select(*ORIGIN_MONTH).union(changes.select(*ORIGIN_MONTH))

@@ -1,11 +1,13 @@
 """The command line, from raw files on disk to reports."""
 
+import datetime as dt
+
 import pytest
 
 from offblock.catalog import JOBS
 from offblock.cli import main
 from offblock.plans.summaries_sql import ROUTE_SUMMARY
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, text_lines
 
 RAW_FILE = """\
 year,origin,dest,month,op_unique_carrier,op_carrier_fl_num,dep_delay,arr_delay,cancelled
@@ -46,6 +48,34 @@ def test_a_job_stores_its_result(spark, awkward_tables, tmp_path):
     assert_matches_sql(stored, awkward_tables, ROUTE_SUMMARY)
 
 
+def test_a_job_takes_parameters(spark, awkward_tables, tmp_path):
+    def run(name, *settings):
+        main(["job", name, awkward_tables, str(tmp_path), *(f"--set={text}" for text in settings)])
+        return spark.read.parquet(f"{tmp_path}/results/{name}")
+
+    histogram = run("arrival_band_histogram", "edges=-5,15.5")
+    assert_rows(histogram.select("band_no").distinct(), [(0,), (1,), (2,)])
+    forecast = run("forecast_delayed_departures", "first_day=2024-03-10", "days=1")
+    assert_rows(forecast.select("fl_date").distinct(), [(dt.date(2024, 3, 10),)])
+
+
+def test_own_sql_with_parameters(spark, source, tmp_path):
+    statement = """WITH late AS (SELECT * FROM flights WHERE arr_delay > :minutes)
+        SELECT dest, count(*) AS flights FROM late WHERE origin = :airport GROUP BY dest"""
+    settings = ["--set", "minutes=5", "--set", "airport=JFK"]
+    main(["clean", source, f"{tmp_path}/flights"])
+    main(["sql", f"{tmp_path}/flights_parquet", statement, f"{tmp_path}/answer", *settings])
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("LAX", 1)])
+
+
+def test_watching_a_folder_loads_each_file_once(spark, tmp_path):
+    for day, name in [("monday", "a.csv"), ("tuesday", "a.csv"), ("wednesday", "b.csv")]:
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / name).write_text(RAW_FILE)
+        main(["watch", f"{tmp_path}/landing", f"{tmp_path}/loaded"])
+    assert text_lines(tmp_path / "loaded/flights_csv") == ["1,AA,812,JFK,LAX,20.0,10.0,0,"] * 2
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
@@ -61,6 +91,7 @@ def test_help_lists_every_job(capsys):
         ["sample", "raw.csv", "sets", "40"],
         ["report", "weekly", "100", "sets"],
         ["job", "no_such_job", "tables", "out"],
+        ["job", "longest_delays", "tables", "out", "--set", "k"],
     ],
 )
 def test_bad_arguments_stop_with_the_usage(arguments, capsys):

@@ -10,7 +10,16 @@ from offblock.plans import preparation, quality
 from offblock.plans.preparation_sql import CLEAN_FLIGHT_FILES
 from offblock.schema import FLIGHT_COLUMNS
 from offblock.sources.tables import read_flight_csv, read_flights
-from tests.support import assert_rows, deliver, numbered_records, run_sql, text_lines, tuples
+from tests.support import (
+    FLIGHT,
+    assert_rows,
+    deliver,
+    numbered_records,
+    run_sql,
+    shuffled_parts,
+    text_lines,
+    tuples,
+)
 
 
 def one_file(folder, *records):
@@ -73,6 +82,16 @@ def test_a_sample_is_the_same_whether_drawn_alone_or_with_others(spark, awkward_
     assert_rows(together.where("percentage = 30"), tuples(alone))
 
 
+def test_a_sample_does_not_depend_on_how_the_deliveries_are_stored(spark, awkward_tables, tmp_path):
+    for part in shuffled_parts(awkward_tables, "flight_files", 5):
+        deliver(tmp_path, "flight_files", part)
+    original, rearranged = (
+        preparation.sample_flight_files(spark, data_dir, percentages=[50])
+        for data_dir in (awkward_tables, str(tmp_path))
+    )
+    assert_rows(rearranged, tuples(original))
+
+
 @pytest.mark.parametrize("percentage", [0, 20, 400, "10"])
 def test_an_unsupported_size_stops_before_any_write(spark, awkward_tables, tmp_path, percentage):
     with pytest.raises(ValueError, match="percentage"):
@@ -109,3 +128,14 @@ def test_an_invalid_record_is_quarantined_once_with_all_its_rules(spark, tmp_pat
         quarantined.select("record_id", "month", "broken_rules"),
         [(2, 13, ["bad_month", "same_airport"])],
     )
+
+
+def test_a_code_is_repaired_only_if_one_listed_code_fits(spark, tmp_path):
+    deliver(tmp_path, "airports", [{"airport_code": code} for code in ("JFK", "LAX", "Lax")])
+    deliver(tmp_path, "carriers", [{"carrier_code": "AA"}])
+    origins = ["JFK", "jfk ", "lax", "Lax", "ord"]
+    data_dir = deliver(tmp_path, "flights", [{**FLIGHT, "origin": origin} for origin in origins])
+    assert_rows(
+        preparation.repair_flight_codes(spark, data_dir).select("origin", "repaired"),
+        [("JFK", False), ("JFK", True), ("lax", False), ("Lax", False), ("ord", False)],
+    )
