@@ -23,7 +23,7 @@ def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = F.array_join(F.array_except(F.lit(list(FLIGHT_COLUMNS)), "names"), ",")
     described = file_blocks(with_fingerprint(read_table(spark, data_dir, "flight_files")))
     files = materialize(described.select("file_id", *FINGERPRINT, missing.alias("missing_columns")))
-    firsts = files.groupBy(*FINGERPRINT).agg(F.min("file_id").alias("first_id"))
+    copies = files.groupBy(*FINGERPRINT).agg(F.min("file_id").alias("first_id"))
     counts = (
         delivered_flights(spark, data_dir)
         .groupBy("file_id")
@@ -31,7 +31,7 @@ def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repeats = F.nullif("first_id", "file_id").alias("repeats_file_id")
     return (
-        files.join(firsts, list(FINGERPRINT))
+        files.join(materialize(copies), list(FINGERPRINT))
         .join(counts, "file_id", "left")
         .fillna(0, ["records", "clean_flights"])
         .select("file_id", "file_name", "missing_columns", "records", "clean_flights", repeats)

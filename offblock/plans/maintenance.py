@@ -117,9 +117,13 @@ def refresh_band_report(
     return report.read()
 
 
-def _batch_totals(flights: DataFrame) -> DataFrame:
-    totals = lateness_totals(flights, CARRIER_ORIGIN).groupBy(*CARRIER_ORIGIN)
-    return totals.agg(*merged_lateness(), F.lit(1).alias("batches"))
+def _with_batch(totals: DataFrame | None, flights: DataFrame) -> DataFrame:
+    """The carrier and origin totals, if there are any yet, after one more batch of flights."""
+    added = lateness_totals(flights, CARRIER_ORIGIN).withColumn("batches", F.lit(0))
+    both = added if totals is None else added.unionByName(totals, allowMissingColumns=True)
+    has_new_flights = F.bool_or(F.col("batches") == 0)
+    batches = (F.max("batches") + has_new_flights.cast("int")).alias("batches")
+    return with_lateness_figures(both.groupBy(*CARRIER_ORIGIN).agg(*merged_lateness(), batches))
 
 
 class FlightStore:
@@ -146,15 +150,10 @@ class FlightStore:
         if batch in self.loaded_batches:
             return
         flights = clean(records).select("record_id", *FLIGHT_COLUMNS)
-        totals = _batch_totals(write_parquet(flights, self._folder(batch), ["month"]))
-        if self._summary.exists:
-            totals = (
-                totals.union(self._summary.read().select(*totals.columns))
-                .groupBy(*CARRIER_ORIGIN)
-                .agg(*merged_lateness(), F.sum("batches").cast("int").alias("batches"))
-            )
+        stored = write_parquet(flights, self._folder(batch), ["month"])
+        totals = self._summary.read() if self._summary.exists else None
         note = {"batches": [*self.loaded_batches, batch]}
-        self._summary.replace(with_lateness_figures(totals), note)
+        self._summary.replace(_with_batch(totals, stored), note)
 
     def flights(self) -> DataFrame:
         """The flights of the loaded batches, without those of a load that stopped midway."""
@@ -165,10 +164,7 @@ class FlightStore:
 
     def summary(self) -> DataFrame:
         """The stored summary; ``batches`` counts the batches that added flights to a group."""
-        if self._summary.exists:
-            stored = self._summary.read()
-        else:
-            stored = with_lateness_figures(_batch_totals(self.flights()))
+        stored = self._summary.read() if self._summary.exists else _with_batch(None, self.flights())
         return stored.select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
 
     def _folder(self, batch: str) -> str:
