@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offblock.functions.flights import is_flown
 from offblock.functions.numbers import finite, is_finite
 from offblock.models.training import CUTOFF, split_at
+from offblock.scratch import staged
 from offblock.sources.tables import read_table
 
 # A flight that gains or loses more than this on the way is a diversion or a typing error, and
@@ -37,9 +38,14 @@ def _inputs() -> dict[str, Column]:
     }
 
 
-def _centred(means: Mapping[str, float]) -> dict[str, Column]:
+def _weighted_mean(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.sum(value * F.col("n")) / F.sum(F.when(value.isNotNull(), F.col("n")))
+
+
+def _centred(inputs: Mapping[str, Column], means: Mapping[str, float]) -> dict[str, Column]:
     """The inputs less their training means. A missing one is taken to be average."""
-    return {name: F.coalesce(value - means[name], F.lit(0.0)) for name, value in _inputs().items()}
+    return {name: F.coalesce(inputs[name] - mean, F.lit(0.0)) for name, mean in means.items()}
 
 
 @dataclass(frozen=True)
@@ -52,24 +58,30 @@ class ArrivalDelayModel:
 
     @classmethod
     def fit(cls, flights: DataFrame) -> "ArrivalDelayModel":
-        """Learn from the flights with finite delays, by normal equations: no iteration."""
-        bound = F.lit(_MAX_MINUTES_EN_ROUTE)
+        """Learn from the flights with finite delays, in one scan.
+
+        Least squares needs only the number of flights and their mean loss for each distinct input.
+        """
+        bound, inputs = F.lit(_MAX_MINUTES_EN_ROUTE), _inputs()
         lost = F.greatest(-bound, F.least(bound, F.col("arr_delay") - F.col("dep_delay")))
-        known = flights.where(is_finite("dep_delay") & is_finite("arr_delay"))
-        size, *averages = known.agg(F.count("*"), *map(F.avg, _inputs().values())).first()
-        means = {name: mean or 0.0 for name, mean in zip(_inputs(), averages, strict=True)}
-        if not size:
-            return cls(means, dict.fromkeys(means, 0.0), 0.0)
-        examples = VectorAssembler(inputCols=list(means), outputCol="features").transform(
-            known.withColumns({**_centred(means), "label": lost})
-        )
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        known = flights.where(is_finite("dep_delay") & is_finite("arr_delay")).withColumns(inputs)
+        distinct = known.groupBy(*inputs).agg(F.count("*").alias("n"), F.avg(lost).alias("label"))
+        with staged(distinct) as cases:
+            size, *averages = cases.agg(F.sum("n"), *map(_weighted_mean, inputs)).first()
+            means = {name: mean or 0.0 for name, mean in zip(inputs, averages, strict=True)}
+            if not size:
+                return cls(means, dict.fromkeys(means, 0.0), 0.0)
+            centred = cases.withColumns(_centred({name: F.col(name) for name in inputs}, means))
+            assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+            regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="n")
+            fitted = regression.fit(assembler.transform(centred))
         weights = dict(zip(means, map(float, fitted.coefficients), strict=True))
         return cls(means, weights, fitted.intercept)
 
     def prediction(self) -> Column:
         """The estimated arrival delay, as a plain column expression."""
-        terms = (value * self.weights[name] for name, value in _centred(self.means).items())
+        centred = _centred(_inputs(), self.means)
+        terms = (centred[name] * weight for name, weight in self.weights.items())
         return sum(terms, F.col("dep_delay") + self.intercept)
 
 

@@ -32,7 +32,7 @@ def _with_features(flights: DataFrame) -> DataFrame:
 
 
 def fit_risk(flights: DataFrame, outcome: Column, path: str) -> Classifier:
-    """Learn and store the chance of a yes-or-no outcome from the flights for which it is not null."""
+    """Learn and store the chance of a yes-or-no outcome from the flights where it is known."""
     examples = _with_features(flights).withColumn("label", outcome.cast("int"))
     return _LEARNER.fit(examples, path)
 
@@ -46,7 +46,7 @@ def with_risk(flights: DataFrame, model: Classifier, name: str) -> DataFrame:
 def predict_late_arrival(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
-    """Learn the chance that a scheduled flight arrives late, and score the flights from a day on."""
+    """Learn the chance that a scheduled flight arrives late, and score flights from a day on."""
     was_late = flown_delay("arr_delay") > 0
     past, scheduled = split_at(read_table(spark, data_dir, "flight_records"), cutoff)
     model = fit_risk(past, was_late, f"{output_folder(spark, output_dir)}/late_arrival_model")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.clock import MINUTES_PER_DAY
+from offblock.operators.ordered import rows_so_far
 
 
 def count_connections(
@@ -95,7 +96,7 @@ def _with_late_feeders(timetable: DataFrame, day: Sequence[str], width: int) ->
     """One row per departure and ``reading``, with the ``late_feeders`` that the reading covers.
 
     A ``block`` is a slot, whose cells are minutes, or a stretch, whose cells are slots. An arrival
-    is in cell ``start`` of two blocks; a departure reads cells ``start`` to before ``stop`` of four.
+    is in cell ``start`` of two blocks. A departure reads four, from ``start`` to before ``stop``.
     """
     departs, flown = F.col("is_departure"), F.col("landing").isNotNull()
     cells = math.isqrt(width - 1) + 1
@@ -112,8 +113,8 @@ def _with_late_feeders(timetable: DataFrame, day: Sequence[str], width: int) ->
     slot, minute = F.col("slot"), F.col("slot_minute")
 
     def part(step: int, level: Column | int, start: Column | int, stop: Column | int) -> Column:
-        block = F.col("first_block") + step * (cells + 1) + level
-        return F.struct(block.alias("block"), F.lit(start).alias("start"), F.lit(stop).alias("stop"))
+        block = (F.col("first_block") + step * (cells + 1) + level).alias("block")
+        return F.struct(block, F.lit(start).alias("start"), F.lit(stop).alias("stop"))
 
     entered = F.array(part(0, slot, minute, minute + 1), part(0, cells, slot, slot + 1))
     read = F.array(
@@ -127,7 +128,7 @@ def _with_late_feeders(timetable: DataFrame, day: Sequence[str], width: int) ->
     visits = placed.select("*", parts).select("*", "part.*").where(start < stop)
 
     latest_first = Window.partitionBy("block", *day).orderBy(F.desc("landing"), departs.desc())
-    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = rows_so_far(latest_first)
     landed_before_cell = (
         F.sum(F.when(~departs & (start < cell), F.col("count")).otherwise(0)).over(so_far)
         for cell in range(cells + 1)

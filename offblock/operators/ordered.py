@@ -20,92 +20,59 @@ _CROWDED_FACTOR = 4
 _MAX_PIECES = 20_000
 
 
-@dataclass(frozen=True)
-class Ordering:
-    """Rows grouped by non-null ``keys`` and sorted within the group by ``order``.
+def rows_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    ``piece`` names a column that never falls along that order. Without it groups stay whole.
-    With it the input is read twice, so it should be stored or cheap.
-    """
 
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    piece: str | None = None
-
-    def running_sums(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add, for each name, the sum of its value up to and including the row.
-
-        The sum over the whole group is added as ``<name>_total``.
-        """
-        so_far = self._within().rowsBetween(Window.unboundedPreceding, 0)
-        running = {name: F.sum(value).over(so_far) for name, value in values.items()}
-        if self.piece is None:
-            whole = _all(self._within())
-            totals = {f"{name}_total": F.sum(value).over(whole) for name, value in values.items()}
-            return rows.withColumns(running | totals)
-        pieces = rows.groupBy(*self._piece_keys())
-        sums = pieces.agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        earlier, whole = _before(self._across()), _all(self._across())
-        handover = sums.withColumns(
-            {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in values}
-            | {f"{name}_total": F.sum(name).over(whole) for name in values}
-        )
-        joined = rows.join(handover, self._piece_keys())
-        return joined.withColumns({name: F.col(name) + running[name] for name in values})
-
-    def carry_forward(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``name``, the last non-null ``value`` among the rows before; null if there is none."""
-        carried = rows.withColumn(name, F.last(value, True).over(_before(self._within())))
-        if self.piece is None:
-            return carried
-        last_of_piece = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        pieces = rows.groupBy(*self._piece_keys()).agg(last_of_piece.alias("_start"))
-        handover = pieces.withColumn("_start", F.last("_start", True).over(_before(self._across())))
-        joined = carried.join(handover, self._piece_keys())
-        return joined.withColumn(name, F.coalesce(name, "_start")).drop("_start")
-
-    def _piece_keys(self) -> list[str]:
-        return [*self.keys] if self.piece is None else [*self.keys, self.piece]
-
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(*self._piece_keys()).orderBy(*self.order)
-
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.piece)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def rows_so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _all(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: str, piece: Column, **values: Column
+) -> DataFrame:
+    """Add, for each name, the sum of its value up to and including the row, and ``<name>_total``.
+
+    ``piece`` must never fall as ``order`` rises, and neither it nor a key may be null. The rows
+    are read twice, so they should be stored or cheap.
+    """
+    rows, piece_keys = rows.withColumn("_piece", piece), [*keys, "_piece"]
+    group = Window.partitionBy(*keys)
+    earlier = rows_before(group.orderBy("_piece"))
+    within = rows_so_far(Window.partitionBy(*piece_keys).orderBy(order))
+    sums = rows.groupBy(*piece_keys).agg(*(F.sum(v).alias(name) for name, v in values.items()))
+    handover = sums.withColumns(
+        {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in values}
+        | {f"{name}_total": F.sum(name).over(group) for name in values}
+    )
+    running = {name: F.col(name) + F.sum(value).over(within) for name, value in values.items()}
+    return rows.join(handover, piece_keys).withColumns(running).drop("_piece")
 
 
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int = PIECE_ROWS
-) -> list[tuple[DataFrame, Ordering]]:
-    """Separate the rows of ordinary groups from those of crowded ones, each with its ``Ordering``.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of crowded groups, if any, with a rising ``piece``.
 
     For data whose groups are nearly always small. Rows are counted per hash bucket of their key,
     which takes a tiny shuffle and gives a bounded answer. Only the rows of overfull buckets are
-    range-partitioned into even pieces, and stored so that the cuts survive a retry.
+    range-partitioned into even pieces. The cuts come from a sample, so read those rows only once.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
     census = materialize(rows.groupBy(bucket.alias("bucket")).count())
     total, largest = census.agg(F.sum("count"), F.max("count")).first()
     limit = max(piece_rows, _CROWDED_FACTOR * (total or 0) // _CENSUS_BUCKETS)
     if (largest or 0) <= limit:
-        return [(rows, Ordering(keys, order))]
+        return rows, None
     overfull = dict(census.where(F.col("count") > limit).collect())
     is_crowded = bucket.isin(list(overfull))
     pieces = min(sum(overfull.values()) // piece_rows + 1, _MAX_PIECES)
     crowded = rows.where(is_crowded).repartitionByRange(pieces, *keys, *order)
-    crowded = materialize(crowded.withColumn("_piece", F.spark_partition_id()))
-    return [
-        (rows.where(~is_crowded), Ordering(keys, order)),
-        (crowded, Ordering(keys, order, "_piece")),
-    ]
+    # Rows of one key compress so well that adaptive execution would merge the pieces again.
+    crowded = crowded.withColumn("piece", F.spark_partition_id()).repartition(pieces, "piece")
+    return rows.where(~is_crowded), crowded
 
 
 @dataclass(frozen=True)
@@ -150,13 +117,12 @@ def look_ahead(
     backwards = F.desc(position)
     piece = Window.partitionBy(F.floor(F.col(position) / span), *keys).orderBy(backwards)
     group = Window.partitionBy(*keys).orderBy(backwards)
-    within = rows.withColumns(
-        {"next": F.last(value, True).over(_before(piece)), "_earlier": F.lead(position).over(piece)}
-    )
+    next_in_piece = F.last(value, True).over(rows_before(piece))
+    within = rows.withColumns({"next": next_in_piece, "_earlier": F.lead(position).over(piece)})
     opening = F.when(F.col("_earlier").isNull(), F.coalesce(value, "next"))
     return (
         within.where(asks | opening.isNotNull())
-        .withColumn("next", F.coalesce("next", F.last(opening, True).over(_before(group))))
+        .withColumn("next", F.coalesce("next", F.last(opening, True).over(rows_before(group))))
         .where(asks)
         .drop("_earlier")
     )
@@ -171,7 +137,7 @@ def with_run_start(
     run's end so far. One task reads a group, so give it one span per calendar period.
     """
     window = Window.partitionBy(*keys).orderBy(first)
-    continues = F.col(first) - F.max(last).over(_before(window)) <= max_gap
+    continues = F.col(first) - F.max(last).over(rows_before(window)) <= max_gap
     opening = F.when(continues, None).otherwise(F.col(first))
     return spans.withColumn("run_start", opening).withColumn(
         "run_start", F.max("run_start").over(window)

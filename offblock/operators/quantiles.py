@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.ordered import Ordering
+from offblock.operators.ordered import with_running_sums
 from offblock.scratch import materialize
 
 # Pieces are cut on a logarithmic scale, which bounds their number whatever the values are.
@@ -28,17 +28,16 @@ def _accumulated(counts: DataFrame, keys: Sequence[str], **values: Column) -> Da
     """Add running sums, and their totals, in order of each group's ``value``."""
     value = F.col("value")
     piece = F.signum(value) * F.rint(F.log2(F.abs(value) + 1) * _PIECES_PER_DOUBLING)
-    by_value = Ordering(keys, ["value"], "piece")
-    return by_value.running_sums(counts.withColumn("piece", piece), **values)
+    return with_running_sums(counts, keys, "value", piece, **values)
 
 
-def _values_at(counts: DataFrame, keys: Sequence[str], reached: Mapping[str, _RankTest]) -> DataFrame:
+def _values_at(counts: DataFrame, keys: Sequence[str], tests: Mapping[str, _RankTest]) -> DataFrame:
     """Per group, its size and, for each test of (rank, size), the first value that passes."""
     value, ranked = F.col("value"), _accumulated(counts, keys, rank=F.col("count"))
     rank, size = F.col("rank"), F.col("rank_total")
     return ranked.groupBy(*keys).agg(
         F.max(size).alias("size"),
-        *(F.min(F.when(test(rank, size), value)).alias(name) for name, test in reached.items()),
+        *(F.min(F.when(test(rank, size), value)).alias(name) for name, test in tests.items()),
     )
 
 
@@ -62,7 +61,7 @@ def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def medians_and_deviations(counts: DataFrame, keys: Sequence[str], min_size: int = 1) -> DataFrame:
-    """Per group of at least ``min_size``, the ``median`` and the median absolute deviation ``mad``."""
+    """Per group of at least ``min_size``, the ``median`` and its absolute deviation ``mad``."""
     centres = materialize(medians(counts, keys).where(F.col("size") >= min_size))
     distances = counts.join(centres, list(keys)).select(
         *keys,

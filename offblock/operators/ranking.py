@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank_no``, from 1 within each group. One task sorts a group, so aggregate first."""
-    return rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("rank_no", F.row_number().over(group))
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -1 +1 @@
-"""Batch jobs. Each takes a session and the folder that holds the tables, and returns a DataFrame."""
+"""Batch jobs. Each takes a session and a folder of tables, and returns a DataFrame."""

@@ -18,10 +18,12 @@ LEFT JOIN (SELECT file_id, count(*) AS clean_flights FROM {CLEAN_FILE_FLIGHTS} G
 """
 
 DELIVERY_LAG_PERCENTILES = f"""
-SELECT op_unique_carrier, month_start, len(lags) AS records, {percentiles_of("lags", 50, 90, 99, 100)}
+SELECT op_unique_carrier, month_start, len(lags) AS records,
+    {percentiles_of("lags", 50, 90, 99, 100)}
 FROM (
     SELECT op_unique_carrier, date_trunc('month', fl_date)::DATE AS month_start,
-        list_sort(list(floor(epoch(received_at - (fl_date + 1)::TIMESTAMP) / 3600)::INTEGER)) AS lags
+        list_sort(list(floor(epoch(received_at - (fl_date + 1)::TIMESTAMP) / 3600)::INTEGER))
+            AS lags
     FROM flight_records
     WHERE op_unique_carrier IS NOT NULL AND fl_date IS NOT NULL
     GROUP BY ALL

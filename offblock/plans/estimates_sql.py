@@ -10,7 +10,8 @@ WITH draws AS (
     WHERE {CLEAN} AND cancelled = 0 AND isfinite(arr_delay)
 ), shares AS (
     SELECT *, cume_dist() OVER (carrier ORDER BY arr_delay) AS of_all,
-        sum(drawn) OVER (carrier ORDER BY arr_delay) / nullif(sum(drawn) OVER carrier, 0) AS of_drawn
+        sum(drawn) OVER (carrier ORDER BY arr_delay) / nullif(sum(drawn) OVER carrier, 0)
+            AS of_drawn
     FROM draws
     WINDOW carrier AS (PARTITION BY op_unique_carrier, percentage)
 )

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock import files
 from offblock.operators.bands import band_report
 from offblock.operators.changes import (
     apply_changes,
@@ -22,7 +24,6 @@ from offblock.operators.lateness import (
 )
 from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, FLIGHT_SCHEMA, ORIGIN_MONTH
 from offblock.scratch import output_folder, staged
-from offblock.sinks.datasets import write_parquet
 from offblock.sinks.versioned import VersionedTable
 from offblock.sources.tables import read_table
 
@@ -30,6 +31,8 @@ from offblock.sources.tables import read_table
 IDS_PER_RANGE = 1 << 24
 _ID_PARTITIONS = 4096
 
+_BATCH_NAME = re.compile(r"[\w-]+")
+
 
 class CorrectedRecords:
     """The stored flight records with corrections applied."""
@@ -139,54 +142,60 @@ class FlightStore:
         """The names of the batches that the table and the summary include, in order of loading."""
         return list(self._summary.note.get("batches", []))
 
-    def load(self, batch: str, records: DataFrame) -> None:
-        """Add a batch, unless it is loaded already. Earlier batches are not read.
+    def load(self, records: DataFrame, batch: Column) -> None:
+        """Add the batches among the records that are not loaded yet, in order of their names.
 
-        A batch overwrites its own folder, and is recorded in the same step that publishes the
-        new summary. After a stop at any point, loading it again is therefore safe.
+        ``batch`` gives the name of a record's batch. One scan puts each new batch in a folder of
+        its own. Each is then recorded in the same step that adds it to the summary, without
+        reading earlier batches. After a stop at any point, loading again is therefore safe.
         """
-        if not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"a batch name is letters, digits, '_' and '-', not {batch!r}")
-        if batch in self.loaded_batches:
+        named = records.withColumn("batch", batch)
+        arrived = {row.batch for row in named.select("batch").distinct().collect()}
+        if unusable := [name for name in arrived if not _BATCH_NAME.fullmatch(name or "")]:
+            raise ValueError(f"a batch name is letters, digits, '_' and '-', unlike {unusable}")
+        pending = sorted(arrived - set(self.loaded_batches))
+        if not pending:
             return
-        flights = clean(records).select("record_id", *FLIGHT_COLUMNS)
-        stored = write_parquet(flights, self._folder(batch), ["month"])
-        totals = self._summary.read() if self._summary.exists else None
-        note = {"batches": [*self.loaded_batches, batch]}
-        self._summary.replace(_with_batch(totals, stored), note)
+        flights = clean(named.where(F.col("batch").isin(pending)))
+        writer = flights.select("batch", "record_id", *FLIGHT_COLUMNS).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch", "month")
+        writer.parquet(self._flights_path)
+        for name in pending:
+            totals = self._summary.read() if self._summary.exists else None
+            note = {"batches": [*self.loaded_batches, name]}
+            self._summary.replace(_with_batch(totals, self._read([name])), note)
 
     def flights(self) -> DataFrame:
         """The flights of the loaded batches, without those of a load that stopped midway."""
-        reader = self._spark.read.schema(FLIGHT_SCHEMA)
-        if self.loaded_batches:
-            reader = reader.option("basePath", self._flights_path)
-        return reader.parquet(*map(self._folder, self.loaded_batches)).select(*FLIGHT_COLUMNS)
+        return self._read(self.loaded_batches)
 
     def summary(self) -> DataFrame:
         """The stored summary; ``batches`` counts the batches that added flights to a group."""
         stored = self._summary.read() if self._summary.exists else _with_batch(None, self.flights())
         return stored.select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
 
-    def _folder(self, batch: str) -> str:
-        return f"{self._flights_path}/batch={batch}"
+    def _read(self, batches: Sequence[str]) -> DataFrame:
+        # A batch without a single clean flight has no folder.
+        folders = [f"{self._flights_path}/batch={name}" for name in batches]
+        folders = [folder for folder in folders if files.exists(self._spark, folder)]
+        reader = self._spark.read.schema(FLIGHT_SCHEMA)
+        if folders:
+            reader = reader.option("basePath", self._flights_path)
+        return reader.parquet(*folders).select(*FLIGHT_COLUMNS)
 
 
 def incremental_flight_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: dt.date | None = None
 ) -> DataFrame:
     """Load the records quarter by quarter of receipt, keeping the carrier summary current.
 
-    A quarter is loaded once. While one is still filling, pass a date in it as ``before``
-    (YYYY-MM-DD) to load only the quarters that are complete.
+    A quarter is loaded once. While one is still filling, pass a date in it as ``before`` to load
+    only the quarters that are complete.
     """
     store = FlightStore(spark, f"{output_folder(spark, output_dir)}/flight_store")
     records = read_table(spark, data_dir, "flight_records")
     received = F.to_date("received_at")
-    quarters = records.select(F.trunc(received, "quarter").alias("start")).distinct()
-    quarters = quarters.withColumn("end", F.add_months("start", 3))
     if before is not None:
-        quarters = quarters.where(F.col("end") <= dt.date.fromisoformat(before))
-    for start, end in sorted(quarters.collect()):
-        name = f"{start.year}Q{start.month // 3 + 1}"
-        store.load(name, records.where((received >= start) & (received < end)))
+        records = records.where(received < F.trunc(F.lit(before), "quarter"))
+    store.load(records, F.concat_ws("Q", F.year(received), F.quarter(received)))
     return store.summary()

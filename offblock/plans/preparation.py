@@ -129,7 +129,7 @@ def repair_flight_codes(
 def parse_flight_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the headerless text copy into typed flights, and quarantine other lines with a reason."""
+    """Read headerless text into typed flights, and quarantine other lines with a reason."""
     usable = F.col("verdict") == "ok"
     lines = classify_lines(read_table(spark, data_dir, "flight_lines"))
     lines = lines.withColumn("line_text", F.when(~usable, F.col("line_text")))

@@ -101,16 +101,17 @@ def delay_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Causes are reported for arrivals at least 15 minutes late, and should add up to the delay to
     within a minute. ``unexplained_minutes`` is negative if they add up to more.
     """
-    causes = [f"{cause}_delay" for cause in DELAY_CAUSES]
-    minutes = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in causes]
-    unexplained, has_causes = F.col("arr_delay") - sum(minutes), F.coalesce(*causes).isNotNull()
+    reported = {cause: F.col(f"{cause}_delay").cast("long") for cause in DELAY_CAUSES}
+    minutes = {cause: F.coalesce(value, F.lit(0)) for cause, value in reported.items()}
+    has_causes = F.coalesce(*reported.values()).isNotNull()
+    unexplained = F.col("arr_delay") - sum(minutes.values())
     records = read_table(spark, data_dir, "flight_records")
     delayed = records.where(flown_delay("arr_delay") >= DELAYED_FROM)
     return delayed.groupBy(CARRIER, "month").agg(
         F.count("*").alias("delayed_arrivals"),
         F.count_if(~has_causes).alias("without_causes"),
         F.count_if(has_causes & (F.abs(unexplained) >= 1)).alias("mismatched"),
-        *(F.sum(m).alias(f"{cause}_minutes") for cause, m in zip(DELAY_CAUSES, minutes, strict=True)),
+        *(F.sum(value).alias(f"{cause}_minutes") for cause, value in minutes.items()),
         F.sum(unexplained).alias("unexplained_minutes"),
     )
 

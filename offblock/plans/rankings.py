@@ -138,7 +138,7 @@ def carrier_airport_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_airports_by_month(
     spark: SparkSession, data_dir: str, k: int = 10, min_flights: int = 10
 ) -> DataFrame:
-    """List each month's airports with the greatest share of cancelled or heavily delayed flights."""
+    """List each month's worst airports by their share of cancelled or heavily delayed flights."""
     airports = (
         read_table(spark, data_dir, "flights")
         .groupBy("month", "origin")

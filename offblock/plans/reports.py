@@ -30,7 +30,7 @@ _RUN_LOG_HEADER = "report,percentage,location,elapsed_seconds\n"
 def write_text_report(
     lines: DataFrame, output: str, snapshot: str, strict: bool = False
 ) -> DataFrame:
-    """Summarise text lines per carrier and origin into a folder of labelled lines and a snapshot."""
+    """Summarise text lines per carrier and origin into labelled lines and a snapshot."""
     summary = lateness_summary(usable_lines(lines, strict), CARRIER_ORIGIN)
     report = materialize(
         summary.select(*CARRIER_ORIGIN, reports.summary_line().alias("report_line"))

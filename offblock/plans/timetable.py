@@ -1,7 +1,5 @@
 """Flights in relation to their neighbours in the timetable."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +17,15 @@ from offblock.functions.flights import (
     is_flown,
 )
 from offblock.functions.numbers import is_finite
+from offblock.operators.chains import trace_chains
 from offblock.operators.cleaning import all_present
 from offblock.operators.connections import count_connections
 from offblock.operators.ordered import (
     PIECE_ROWS,
-    Ordering,
     RangeSum,
     look_ahead,
-    split_crowded,
     with_range_sums,
+    with_running_sums,
 )
 from offblock.schema import CARRIER, ROUTE
 from offblock.scratch import materialize
@@ -87,13 +85,12 @@ def taxi_queue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("origin", "at")
         .agg(F.sum("joins").alias("departures"), F.sum(F.col("joins") * 2 - 1).alias("change"))
     )
-    queues = Ordering(["origin"], ["at"], "queue_date").running_sums(
-        minutes.withColumn("queue_date", date_of_minute(F.col("at"))), queue=F.col("change")
-    )
+    date = date_of_minute(F.col("at"))
+    queues = with_running_sums(minutes, ["origin"], "at", date, queue=F.col("change"))
     peak = F.max(F.struct("queue", (-F.col("at")).alias("earliness")))
     return (
         queues.where(F.col("departures") > 0)
-        .groupBy("origin", "queue_date")
+        .groupBy("origin", date.alias("queue_date"))
         .agg(
             F.sum("departures").alias("departures"),
             peak["queue"].alias("peak_queue"),
@@ -155,25 +152,6 @@ def rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _inheriting_legs(legs: DataFrame, rotation: Ordering) -> DataFrame:
-    late_at = F.when(flown_delay("arr_delay") >= DELAYED_FROM, F.col("dest"))
-    legs = rotation.carry_forward(legs, "previous", F.struct(late_at.alias("late_at")))
-    legs = rotation.running_sums(legs, position=F.lit(1))
-    inherits = is_delayed() & (F.col("previous.late_at") == F.col("origin"))
-    root = F.when(inherits, None).otherwise(F.struct("record_id", "origin", "position"))
-    return (
-        rotation.carry_forward(legs, "root", root)
-        .where(inherits)
-        .select(
-            "record_id",
-            F.col("root.record_id").alias("root_record_id"),
-            F.col("root.origin").alias("root_origin"),
-            (F.col("position") - F.col("root.position")).cast("int").alias("chain_depth"),
-            "dep_delay",
-        )
-    )
-
-
 def knock_on_delay_chains(
     spark: SparkSession, data_dir: str, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
@@ -184,7 +162,18 @@ def knock_on_delay_chains(
     """
     keys = ["fl_date", CARRIER, "op_carrier_fl_num"]
     legs = _scheduled(spark, data_dir, *keys).select(
-        *keys, "minute", "record_id", *ROUTE, "dep_delay", "arr_delay", "cancelled"
+        *keys,
+        "minute",
+        "record_id",
+        "dep_delay",
+        F.struct("record_id", "origin").alias("label"),
+        F.when(is_delayed(), F.col("origin")).alias("takes"),
+        F.when(flown_delay("arr_delay") >= DELAYED_FROM, F.col("dest")).alias("gives"),
+    )
+    return trace_chains(legs, keys, ["minute", "record_id"], piece_rows).select(
+        "record_id",
+        F.col("root.record_id").alias("root_record_id"),
+        F.col("root.origin").alias("root_origin"),
+        F.col("depth").cast("int").alias("chain_depth"),
+        "dep_delay",
     )
-    parts = split_crowded(legs, keys, ["minute", "record_id"], piece_rows)
-    return reduce(DataFrame.unionByName, (_inheriting_legs(*part) for part in parts))

@@ -61,7 +61,7 @@ def delay_windows_writer(records: DataFrame, output: str) -> DataStreamWriter:
 def stream_airport_delay_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag the sliding three-hour windows in which many of an airport's departures are disrupted."""
+    """Flag sliding three-hour windows in which many of an airport's departures are disrupted."""
     output = f"{output_folder(spark, output_dir)}/live_delay_windows"
     catch_up(delay_windows_writer(stream_table(spark, data_dir, "flight_records"), output))
     return VersionedTable(spark, f"{output}/windows").read()

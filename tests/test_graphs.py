@@ -43,7 +43,7 @@ def test_page_rank_equals_powers_of_the_transition_matrix(spark):
     weights = np.random.default_rng(4).integers(0, 3, (6, 6))
     # Airport 0 has no departures, and airport 5 no arrivals.
     weights[0], weights[:, 5] = 0, 0
-    rows = [(1, str(a), str(b), int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
+    rows = [(1, str(a), str(b), int(count)) for (a, b), count in np.ndenumerate(weights) if count]
     edges = spark.createDataFrame(rows, "graph int, origin string, dest string, weight long")
     weights[0] = 1
     scores = np.full(6, 1 / 6)

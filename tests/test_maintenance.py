@@ -76,7 +76,8 @@ def test_a_refresh_follows_a_record_from_group_to_group(spark, tmp_path):
 
     def origins_after(*changes):
         data_dir = deliver(tmp_path, "flight_changes", changes)
-        return sorted(row.origin for row in refresh_band_report(spark, data_dir, data_dir).collect())
+        report = refresh_band_report(spark, data_dir, data_dir)
+        return sorted(row.origin for row in report.collect())
 
     assert origins_after(change(1, 1, hours=1, origin="SFO")) == ["ORD", "SFO"]
     assert origins_after(change(2, 1, hours=2, origin="SEA")) == ["ORD", "SEA"]
@@ -116,10 +117,18 @@ def test_a_stopped_load_resumes_without_losing_or_doubling(
 
 
 def test_a_load_does_not_read_earlier_batches(spark, awkward_tables, tmp_path):
-    incremental_flight_load(spark, awkward_tables, str(tmp_path), before="2024-05-01")
+    incremental_flight_load(spark, awkward_tables, str(tmp_path), before=dt.date(2024, 5, 1))
     earlier = list((tmp_path / "flight_store/flights").rglob("part-*"))
     assert {path.parent.parent.name for path in earlier} == {"batch=2024Q1"}
     for path in earlier:
         path.write_text("deliberately corrupted")
     summary = incremental_flight_load(spark, awkward_tables, str(tmp_path))
     assert_matches_sql(summary, awkward_tables, maintenance_sql.INCREMENTAL_FLIGHT_LOAD)
+
+
+def test_a_batch_without_clean_flights_is_recorded_and_adds_nothing(spark, tmp_path):
+    records = numbered_records({"origin": None}, {"received_at": dt.datetime(2024, 4, 1)})
+    data_dir = deliver(tmp_path, "flight_records", records)
+    summary = incremental_flight_load(spark, data_dir, data_dir)
+    assert_rows(summary.select("origin", "flight_count", "batches"), [("JFK", 1, 1)])
+    assert FlightStore(spark, f"{data_dir}/flight_store").loaded_batches == ["2024Q1", "2024Q2"]

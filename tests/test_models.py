@@ -104,7 +104,8 @@ def test_predictions_are_complete_and_ignore_later_outcomes(
     *predicted, outcome = before.column_names
     assert tuples(before.select([outcome])) != tuples(after.select([outcome]))
     assert_rows(after.select(predicted), tuples(before.select(predicted)))
-    assert before.select(predicted).to_pandas().replace([np.inf, -np.inf], None).notna().all(axis=None)
+    predictions = before.select(predicted).to_pandas()
+    assert predictions.replace([np.inf, -np.inf], None).notna().all(axis=None)
 
 
 def test_clusters_are_tight_and_describe_the_exact_profiles(spark, small_tables):

@@ -6,13 +6,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.operators.chains import trace_chains
 from offblock.operators.ordered import (
-    Ordering,
     RangeSum,
     look_ahead,
     split_crowded,
     with_range_sums,
     with_run_start,
+    with_running_sums,
 )
 from offblock.plans.timetable import knock_on_delay_chains
 from offblock.plans.timetable_sql import KNOCK_ON_DELAY_CHAINS
@@ -39,20 +40,15 @@ def series(spark):
     return spark.createDataFrame(rows, "key string, at long, value long")
 
 
-@pytest.mark.parametrize("piece", [None, "piece"])
-def test_running_sums_and_carried_values(series, piece):
-    ordering = Ordering(["key"], ["at"], piece)
-    rows = series.withColumn("piece", F.floor(F.col("at") / 7))
-    rows = ordering.running_sums(rows, sum=F.coalesce("value", F.lit(0)), rank=F.lit(1))
-    rows = ordering.carry_forward(rows, "before", F.col("value"))
+@pytest.mark.parametrize("span", [7, 1000])
+def test_running_sums_carry_over_from_piece_to_piece(series, span):
+    values = {"sum": F.coalesce("value", F.lit(0)), "rank": F.lit(1)}
+    rows = with_running_sums(series, ["key"], "at", F.floor(F.col("at") / span), **values)
     expected = []
     for key, points in SERIES.items():
         sums = list(accumulate(value or 0 for value in points.values()))
-        before = None
-        for index, (at, value) in enumerate(points.items()):
-            expected.append((key, at, sums[index], sums[-1], index + 1, before))
-            before = before if value is None else value
-    assert_rows(rows.select("key", "at", "sum", "sum_total", "rank", "before"), expected)
+        expected += [(key, at, sums[index], sums[-1], index + 1) for index, at in enumerate(points)]
+    assert_rows(rows.select("key", "at", "sum", "sum_total", "rank"), expected)
 
 
 @pytest.mark.parametrize("span", [1, 7, 1000])
@@ -93,9 +89,26 @@ def test_a_run_goes_on_past_a_span_that_lies_inside_another(spark):
 
 def test_only_a_crowded_group_is_cut_into_pieces(spark):
     rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(999)))
-    (ordinary, whole), (crowded, cut) = split_crowded(rows, ["key"], ["id"], piece_rows=100)
-    assert (ordinary.count(), crowded.count(), whole.piece) == (2000, 1000, None)
-    assert max(row["count"] for row in crowded.groupBy(cut.piece).count().collect()) <= 200
+    ordinary, crowded = split_crowded(rows, ["key"], ["id"], piece_rows=100)
+    assert (ordinary.count(), crowded.count()) == (2000, 1000)
+    assert max(row["count"] for row in crowded.groupBy("piece").count().collect()) <= 200
+
+
+@pytest.mark.parametrize("piece_rows", [1, 9, 1000])
+def test_chains_of_any_length_are_joined_across_the_cuts(spark, piece_rows):
+    rng, rows, expected = random.Random(6), [], []
+    for key, tokens in {"long": ["x"] * 30 + [None], "short": ["x", "x", "x", "y", None]}.items():
+        given, root = None, None
+        for at in range(80):
+            takes, gives = rng.choices(tokens, k=2)
+            rows.append((key, at, takes, gives))
+            if takes is not None and takes == given:
+                expected.append((*rows[-1], root, at - root))
+            else:
+                root = at
+            given = gives
+    table = spark.createDataFrame(rows, "key string, label int, takes string, gives string")
+    assert_rows(trace_chains(table, ["key"], ["label"], piece_rows), expected)
 
 
 def test_delay_chains_are_the_same_when_crowded_groups_are_cut(spark, awkward_tables):

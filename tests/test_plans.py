@@ -56,12 +56,12 @@ def test_no_job_needs_a_broadcast_a_cross_join_a_single_task_or_python(
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = JOBS[name](spark, awkward_tables)
-    found = {step for plan in [*written_plans, plan_of(result)] for step in UNSCALABLE.findall(plan)}
+    found = set(UNSCALABLE.findall("".join([*written_plans, plan_of(result)])))
     # The finished band report is published as one file.
     assert found == ({"SinglePartition"} if name == "origin_month_band_report" else set())
 
 
-def test_the_band_report_reads_six_columns_once_and_combines_before_it_shuffles(spark, small_tables):
+def test_the_band_report_reads_six_columns_once_and_combines_before_shuffling(spark, small_tables):
     report = band_report(read_table(spark, small_tables, "flights"), ORIGIN_MONTH)
     steps = steps_of(report)
     assert steps.count("Scan") == 1
@@ -87,7 +87,7 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbers = range(1, 20_001)
     text = "\r\n".join([",".join(FLIGHT_COLUMNS), *(f"1,AA,{n},A,B,0,0,0," for n in numbers)])
-    data_dir = deliver(tmp_path, "flight_files", [{"file_id": 7, "file_name": "", "csv_text": text}])
+    data_dir = deliver(tmp_path, "flight_files", [{"file_id": 7, "csv_text": text}])
     deliveries = read_table(spark, data_dir, "flight_files")
     flights = parse_deliveries(deliveries, LINE_IDENTITY, spread=True)
     assert flights.select(F.spark_partition_id()).distinct().count() == 8

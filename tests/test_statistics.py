@@ -68,8 +68,8 @@ def test_categories_with_ties_nulls_and_a_null_key(spark):
 
 
 def test_a_band_report_with_other_bands_and_measures(spark):
-    rows = [("a", 10.0, 1.0), ("a", 10.0, -4.0), ("a", 10.5, 2.0), ("a", 20.0, 3.0), ("b", None, 1.0)]
-    table = spark.createDataFrame(rows, "shop string, price double, tip double")
+    rows = [("a", 10.0, 1.0), ("a", 10.0, -4.0), ("a", 10.5, 2.0), ("a", 20.0, 3.0)]
+    table = spark.createDataFrame([*rows, ("b", None, 1.0)], ["shop", "price", "tip"])
     pivot = BandPivot("sales", {"tip": "tip"}, [Band("cheap", 10, True), Band("dear", 20)])
     report = pivot.totals(table, ["shop"], F.col("price")).groupBy("shop").agg(*pivot.figures())
     assert report.columns == ["shop", "sales_cheap", "tip_cheap", "sales_dear", "tip_dear"]
