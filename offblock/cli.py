@@ -45,18 +45,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> str:
-    write_text_report(read_lines(spark, args.lines), args.output, f"{args.output}.txt", args.strict)
-    return f"{args.output} and {args.output}.txt"
+    path = f"{args.output_dir}/carrier_origin"
+    write_text_report(read_lines(spark, args.lines), path, f"{path}.txt", args.strict)
+    return f"{path} and {path}.txt"
 
 
 def _bands(spark: SparkSession, args: argparse.Namespace) -> str:
-    write_band_file(spark, args.output, f"{args.output}.txt", args.flights)
-    return f"{args.output} and {args.output}.txt"
+    path = f"{args.output_dir}/origin_month_file"
+    write_band_file(spark, path, f"{path}.txt", args.flights)
+    return f"{path} and {path}.txt"
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> str:
-    write_parquet(query_flights(spark, args.flights, args.statement, dict(args.set)), args.output)
-    return args.output
+    path = f"{args.output_dir}/results/sql"
+    write_parquet(query_flights(spark, args.flights, args.statement, dict(args.set)), path)
+    return path
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -95,9 +98,17 @@ def _path(text: str) -> str:
     return path
 
 
+def _job_parameters(job: str) -> list[str]:
+    parameters = inspect.signature(JOBS[job]).parameters
+    return [name for name in parameters if name not in ("spark", "data_dir", "output_dir")]
+
+
 def _job_list() -> str:
-    purposes = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
-    return "jobs:\n" + "\n".join(purposes)
+    def describe(name: str) -> str:
+        call = " ".join([name, *(f"[{parameter}]" for parameter in _job_parameters(name))])
+        return f"  {call}\n      {JOBS[name].__doc__.splitlines()[0]}"
+
+    return "jobs, with the parameters for --set:\n" + "\n".join(map(describe, JOBS))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -126,19 +137,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     summary = commands.add_parser("summary", help="write the carrier summary of any text lines")
     summary.add_argument("lines", type=_path, help="a headerless text file or a folder of them")
-    summary.add_argument("output", type=_path, help="the folder to replace with the report")
+    summary.add_argument("output_dir", type=_path, help="the report goes to carrier_origin in here")
     summary.add_argument("--strict", action="store_true", help="stop on a bad month or flag")
     summary.set_defaults(run=_summary)
 
     bands = commands.add_parser("bands", help="write the band report of any Parquet flights")
     bands.add_argument("flights", type=_path, nargs="?", default=DEFAULT_FLIGHTS_PATH)
-    bands.add_argument("--output", type=_path, required=True, help="the folder to replace")
+    bands.add_argument("output_dir", type=_path, help="the file goes to origin_month_file in here")
     bands.set_defaults(run=_bands)
 
     sql = commands.add_parser("sql", help="run your own SQL on any Parquet flights")
     sql.add_argument("flights", type=_path, help="the statement sees them as the view flights")
     sql.add_argument("statement", help="a query, in which :NAME stands for a parameter")
-    sql.add_argument("output", type=_path, help="the Parquet folder to replace with the result")
+    sql.add_argument("output_dir", type=_path, help="the result goes to results/sql in here")
     sql.set_defaults(run=_sql)
 
     watch = commands.add_parser("watch", help="clean the raw CSV files that are new in a folder")
@@ -172,5 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command and say where its output is."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.run is _job and not set(dict(args.set)) <= set(_job_parameters(args.name)):
+        parser.error(f"the parameters of {args.name} are {_job_parameters(args.name)}")
     print("wrote", args.run(build_session(), args))

@@ -5,14 +5,18 @@ Only snapshots, logs and table manifests pass through here. Data is read and wri
 
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_WRAPPER_CLASS = "org.apache.hadoop.fs.FilterFileSystem"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # The checksummed local file system cannot append, and rejects a file after a manual edit.
-    if system.getUri().getScheme() == "file":
+    is_wrapped = is_instance_of(spark.sparkContext._gateway, system, _WRAPPER_CLASS)
+    if is_wrapped and system.getUri().getScheme() == "file":
         system = system.getRawFileSystem()
     return system, location
 

@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets the steps of an iterative job share their generated code instead of compiling it anew.
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes to its session, and looking for them slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down wide aggregations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

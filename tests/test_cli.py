@@ -29,9 +29,9 @@ def last_line(path):
 def test_clean_and_then_report(source, tmp_path):
     main(["clean", source, f"{tmp_path}/flights"])
     main(["summary", f"{tmp_path}/flights_csv", f"{tmp_path}/summary", "--strict"])
-    main(["bands", f"{tmp_path}/flights_parquet", "--output", f"{tmp_path}/bands"])
-    assert last_line(tmp_path / "summary.txt")[:3] == ["AA", "JFK", "VoliTotali:1"]
-    assert last_line(tmp_path / "bands.txt")[5:8] == ["1", "20.0", "10.0"]
+    main(["bands", f"{tmp_path}/flights_parquet", f"{tmp_path}/bands"])
+    assert last_line(tmp_path / "summary/carrier_origin.txt")[:3] == ["AA", "JFK", "VoliTotali:1"]
+    assert last_line(tmp_path / "bands/origin_month_file.txt")[5:8] == ["1", "20.0", "10.0"]
 
 
 def test_report_at_a_chosen_size(source, tmp_path):
@@ -65,7 +65,7 @@ def test_own_sql_with_parameters(spark, source, tmp_path):
     settings = ["--set", "minutes=5", "--set", "airport=JFK"]
     main(["clean", source, f"{tmp_path}/flights"])
     main(["sql", f"{tmp_path}/flights_parquet", statement, f"{tmp_path}/answer", *settings])
-    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("LAX", 1)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer/results/sql"), [("LAX", 1)])
 
 
 def test_watching_a_folder_loads_each_file_once(spark, tmp_path):
@@ -92,6 +92,7 @@ def test_help_lists_every_job(capsys):
         ["report", "weekly", "100", "sets"],
         ["job", "no_such_job", "tables", "out"],
         ["job", "longest_delays", "tables", "out", "--set", "k"],
+        ["job", "longest_delays", "tables", "out", "--set", "top=5"],
     ],
 )
 def test_bad_arguments_stop_with_the_usage(arguments, capsys):
