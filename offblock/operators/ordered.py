@@ -112,7 +112,8 @@ def look_ahead(
 
     An as-of join within one table that has one row per group and integer ``position``. Groups are
     cut every ``span`` positions. Only the asking rows and each piece's first value go on to a
-    second window, which answers the rows that found nothing in their own piece.
+    second window, which answers the rows that found nothing in their own piece. However crowded a
+    group is, that window holds at most one row per position.
     """
     backwards = F.desc(position)
     piece = Window.partitionBy(F.floor(F.col(position) / span), *keys).orderBy(backwards)

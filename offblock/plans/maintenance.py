@@ -140,7 +140,7 @@ class FlightStore:
     @property
     def loaded_batches(self) -> list[str]:
         """The names of the batches that the table and the summary include, in order of loading."""
-        return list(self._summary.note.get("batches", []))
+        return list(self._summary.note.get("batches", {}))
 
     def load(self, records: DataFrame, batch: Column) -> None:
         """Add the batches among the records that are not loaded yet, in order of their names.
@@ -150,10 +150,14 @@ class FlightStore:
         reading earlier batches. After a stop at any point, loading again is therefore safe.
         """
         named = records.withColumn("batch", batch)
-        arrived = {row.batch for row in named.select("batch").distinct().collect()}
-        if unusable := [name for name in arrived if not _BATCH_NAME.fullmatch(name or "")]:
-            raise ValueError(f"a batch name is letters, digits, '_' and '-', unlike {unusable}")
-        pending = sorted(arrived - set(self.loaded_batches))
+        sizes = dict(named.groupBy("batch").count().collect())
+        loaded = dict(self._summary.note.get("batches", {}))
+        for name, size in sizes.items():
+            if not _BATCH_NAME.fullmatch(name or ""):
+                raise ValueError(f"a batch name is letters, digits, '_' and '-', not {name!r}")
+            if size > loaded.get(name, size):
+                raise ValueError(f"batch {name} has grown since it was loaded; rebuild the store")
+        pending = sorted(sizes.keys() - loaded.keys())
         if not pending:
             return
         flights = clean(named.where(F.col("batch").isin(pending)))
@@ -162,8 +166,8 @@ class FlightStore:
         writer.parquet(self._flights_path)
         for name in pending:
             totals = self._summary.read() if self._summary.exists else None
-            note = {"batches": [*self.loaded_batches, name]}
-            self._summary.replace(_with_batch(totals, self._read([name])), note)
+            loaded = loaded | {name: sizes[name]}
+            self._summary.replace(_with_batch(totals, self._read([name])), {"batches": loaded})
 
     def flights(self) -> DataFrame:
         """The flights of the loaded batches, without those of a load that stopped midway."""
@@ -189,8 +193,8 @@ def incremental_flight_load(
 ) -> DataFrame:
     """Load the records quarter by quarter of receipt, keeping the carrier summary current.
 
-    A quarter is loaded once. While one is still filling, pass a date in it as ``before`` to load
-    only the quarters that are complete.
+    A quarter is loaded once, and the job stops if a loaded one has grown. While a quarter is still
+    filling, pass a date in it as ``before`` to load only the complete ones.
     """
     store = FlightStore(spark, f"{output_folder(spark, output_dir)}/flight_store")
     records = read_table(spark, data_dir, "flight_records")

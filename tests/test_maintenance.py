@@ -132,3 +132,11 @@ def test_a_batch_without_clean_flights_is_recorded_and_adds_nothing(spark, tmp_p
     summary = incremental_flight_load(spark, data_dir, data_dir)
     assert_rows(summary.select("origin", "flight_count", "batches"), [("JFK", 1, 1)])
     assert FlightStore(spark, f"{data_dir}/flight_store").loaded_batches == ["2024Q1", "2024Q2"]
+
+
+def test_records_added_to_a_loaded_batch_stop_the_load_instead_of_being_lost(spark, tmp_path):
+    first, second = numbered_records({}, {})
+    data_dir = deliver(tmp_path, "flight_records", [first])
+    incremental_flight_load(spark, data_dir, data_dir)
+    with pytest.raises(ValueError, match="2024Q1 has grown"):
+        incremental_flight_load(spark, deliver(tmp_path, "flight_records", [second]), data_dir)
