@@ -25,10 +25,10 @@ _SIGNS = {
 _CALM_FLIGHTS = 3
 
 _LEARNER = Learner(
-    features=(CARRIER, *(f"{name}_{sign}" for name, signs in _SIGNS.items() for sign in signs)),
     classes=len(_CODES),
     effect_size=2.0,
-    hash_buckets=1 << 11,
+    categories=(CARRIER,),
+    measures=tuple(f"{name}_{sign}" for name, signs in _SIGNS.items() for sign in signs),
 )
 
 
@@ -86,7 +86,8 @@ def infer_missing_cancel_codes(
     teaches = F.col("known_code").isNotNull() & (F.col("fl_date") < cutoff)
     label = F.array_position(F.lit(_CODES), F.col("known_code")) - 1
     examples = cancellations.where(teaches).withColumn("label", label)
-    model = _LEARNER.fit(examples, f"{output_folder(spark, output_dir)}/cancel_code_model")
+    model = _LEARNER.fit(examples)
+    model.save(spark, f"{output_folder(spark, output_dir)}/cancel_code.json")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return model.with_chances(cancellations.where(~teaches)).select(
         "record_id", F.element_at(F.lit(_CODES), likeliest).alias("predicted_code"), "known_code"

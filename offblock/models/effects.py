@@ -1,6 +1,6 @@
 """Telling a carrier's own share of delay from that of the airports it flies from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_flown
@@ -10,6 +10,21 @@ from offblock.schema import CARRIER, CARRIER_ORIGIN
 from offblock.scratch import materialize
 from offblock.sources.tables import read_table
 
+# The two factors and the columns that hold their codes.
+_FACTORS = {"carrier": CARRIER, "origin": "origin"}
+
+
+def _refit(cells: DataFrame, factor: str, other: str) -> DataFrame:
+    """Set a factor's effects to the mean of what the other factor's effects leave unexplained."""
+    code = Window.partitionBy(_FACTORS[factor])
+    unexplained = F.col("excess") - F.col("flights") * F.col(f"{other}_effect")
+    effect = F.sum(unexplained).over(code) / F.sum("flights").over(code)
+    return cells.withColumn(f"{factor}_effect", effect)
+
+
+def _backfit(cells: DataFrame) -> DataFrame:
+    return _refit(_refit(cells, "carrier", "origin"), "origin", "carrier")
+
 
 def carrier_airport_effects(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Separate how much departure delay goes with the carrier and how much with the origin.
@@ -17,45 +32,24 @@ def carrier_airport_effects(spark: SparkSession, data_dir: str, iterations: int
     Fits delay = mean + carrier effect + origin effect by backfitting. The flights are read once:
     the iterations need only their count and total delay per carrier and origin.
     """
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")
     cells = materialize(
         read_table(spark, data_dir, "flights")
         .where(is_flown() & is_finite("dep_delay"))
         .groupBy(*CARRIER_ORIGIN)
         .agg(F.count("*").alias("flights"), F.sum("dep_delay").alias("minutes"))
     )
-    flights = F.sum("flights")
-    raw_avg = F.sum("minutes") / flights
+    raw_avg = F.sum("minutes") / F.sum("flights")
     mean = cells.agg(raw_avg).first()[0] or 0.0
-
-    def refit(factor: str, others: DataFrame, other: str) -> DataFrame:
-        """The effects of one factor, given those of the other."""
-        explained = F.sum(F.col("flights") * F.col("effect")) / flights
-        return (
-            others.select(other, "effect")
-            .join(cells, other, "left")
-            .groupBy(factor)
-            .agg(
-                flights.alias("flight_count"),
-                raw_avg.alias("raw_avg"),
-                (raw_avg - mean - explained).alias("effect"),
-            )
-        )
-
-    def step(origins: DataFrame) -> DataFrame:
-        return refit("origin", refit(CARRIER, origins, "origin"), CARRIER)
-
-    def describe(effects: DataFrame, factor: str, code: str) -> DataFrame:
-        return effects.select(
-            F.lit(factor).alias("factor"),
-            F.col(code).alias("code"),
-            "flight_count",
-            "raw_avg",
-            (F.col("effect") + mean).alias("adjusted_avg"),
+    start = {f"{factor}_effect": F.lit(0.0) for factor in _FACTORS}
+    start["excess"] = F.col("minutes") - F.col("flights") * mean
+    fitted = repeat(cells.withColumns(start), _backfit, iterations)
+
+    def describe(factor: str) -> DataFrame:
+        code = F.col(_FACTORS[factor]).alias("code")
+        return fitted.groupBy(F.lit(factor).alias("factor"), code).agg(
+            F.sum("flights").alias("flight_count"),
+            raw_avg.alias("raw_avg"),
+            (F.max(f"{factor}_effect") + mean).alias("adjusted_avg"),
         )
 
-    start = cells.select("origin").distinct().withColumn("effect", F.lit(0.0))
-    carriers = materialize(refit(CARRIER, repeat(start, step, iterations - 1), "origin"))
-    origins = refit("origin", carriers, CARRIER)
-    return describe(carriers, "carrier", CARRIER).union(describe(origins, "origin", "origin"))
+    return describe("carrier").union(describe("origin"))

@@ -13,28 +13,21 @@ from offblock.scratch import output_folder
 from offblock.sources.tables import read_table
 
 _LEARNER = Learner(
-    features=(CARRIER, *ROUTE, "hour", "day_part", "weekday"),
-    classes=2,
-    effect_size=0.15,
-    hash_buckets=1 << 14,
+    classes=2, effect_size=0.15, categories=(CARRIER, *ROUTE, "hour", "day_part", "weekday")
 )
 
 
 def _with_features(flights: DataFrame) -> DataFrame:
     """The month is left out: a model is used in months that it has not seen."""
-    return flights.withColumns(
-        {
-            "hour": departure_hour().cast("string"),
-            "day_part": F.floor(departure_hour() / 4).cast("string"),
-            "weekday": iso_weekday("fl_date").cast("string"),
-        }
-    )
+    timed = flights.withColumns({"hour": departure_hour(), "weekday": iso_weekday("fl_date")})
+    return timed.withColumn("day_part", F.floor(F.col("hour") / 4))
 
 
 def fit_risk(flights: DataFrame, outcome: Column, path: str) -> Classifier:
     """Learn and store the chance of a yes-or-no outcome from the flights where it is known."""
-    examples = _with_features(flights).withColumn("label", outcome.cast("int"))
-    return _LEARNER.fit(examples, path)
+    model = _LEARNER.fit(_with_features(flights).withColumn("label", outcome.cast("int")))
+    model.save(flights.sparkSession, path)
+    return model
 
 
 def with_risk(flights: DataFrame, model: Classifier, name: str) -> DataFrame:
@@ -49,7 +42,7 @@ def predict_late_arrival(
     """Learn the chance that a scheduled flight arrives late, and score flights from a day on."""
     was_late = flown_delay("arr_delay") > 0
     past, scheduled = split_at(read_table(spark, data_dir, "flight_records"), cutoff)
-    model = fit_risk(past, was_late, f"{output_folder(spark, output_dir)}/late_arrival_model")
+    model = fit_risk(past, was_late, f"{output_folder(spark, output_dir)}/late_arrival.json")
     scored = with_risk(scheduled, model, "late_probability")
     return scored.select("record_id", "late_probability", was_late.alias("was_late"))
 
@@ -63,7 +56,7 @@ def predict_cancellation(
     """
     was_cancelled = F.when(is_cancelled() | is_flown(), is_cancelled())
     past, scheduled = split_at(read_table(spark, data_dir, "flight_records"), cutoff)
-    model = fit_risk(past, was_cancelled, f"{output_folder(spark, output_dir)}/cancellation_model")
+    model = fit_risk(past, was_cancelled, f"{output_folder(spark, output_dir)}/cancellation.json")
     scored = with_risk(scheduled, model, "cancel_probability")
     return scored.select("record_id", "cancel_probability", was_cancelled.alias("was_cancelled"))
 
@@ -83,7 +76,7 @@ def forecast_delayed_departures(
     records = read_table(spark, data_dir, "flight_records").where(F.col("origin").isNotNull())
     past, scheduled = split_at(records, first_day)
     last_day = first_day + dt.timedelta(days - 1)
-    model = fit_risk(past, delayed, f"{output_folder(spark, output_dir)}/departure_delay_model")
+    model = fit_risk(past, delayed, f"{output_folder(spark, output_dir)}/departure_delay.json")
     forecasts = (
         with_risk(scheduled.where(F.col("fl_date") <= last_day), model, "risk")
         .groupBy("origin", "fl_date")

@@ -1,21 +1,26 @@
-"""What the models share: the split in time, hashed categories and a regularised classifier."""
+"""What the models share: the split in time, and a regularised classifier over hashed categories."""
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock import files
 from offblock.scratch import staged
 
 # By default, models learn from the flights before this day and score those from this day on.
 CUTOFF = dt.date(2024, 10, 1)
 
+# A category's values are hashed to this many buckets, which bounds the size of a model.
+_BUCKETS = 1 << 14
+
 _MAX_ITERATIONS = 40
 _TOLERANCE = 1e-5
 
@@ -25,64 +30,113 @@ def split_at(records: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]
     return records.where(F.col("fl_date") < cutoff), records.where(F.col("fl_date") >= cutoff)
 
 
+def _bucket(category: str) -> Column:
+    return F.pmod(F.xxhash64(category), F.lit(_BUCKETS)).cast("int")
+
+
+def _measure(name: str) -> Column:
+    return F.coalesce(name, F.lit(0.0))
+
+
+def _constants(values: Iterable[float], kind: str) -> Column:
+    """A constant array. ``lit`` would make one call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """A trained model. If training saw fewer than two classes there is only the ``prior``."""
+    """A trained model: the log odds of each class but the first, against the first.
+
+    A class has one of the ``intercepts`` and a row of ``weights``: one for each bucket of each
+    category in the ``vocabulary``, and then one for each of the ``measures``.
+    """
 
-    model: PipelineModel | None
-    prior: Sequence[float] = ()
+    vocabulary: Mapping[str, Sequence[int]]
+    measures: Sequence[str]
+    intercepts: Sequence[float]
+    weights: Sequence[Sequence[float]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file."""
+        files.write_text(spark, path, json.dumps(asdict(self)))
 
     @classmethod
-    def load(cls, path: str) -> "Classifier":
-        """The model that ``Learner.fit`` stored at a path."""
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """The model that ``save`` stored at a path."""
+        return cls(**json.loads(files.read_text(spark, path)))
 
     def with_chances(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, the array of the probabilities of the classes."""
-        if self.model is None:
-            return rows.withColumn("chances", F.lit(list(self.prior)))
-        scored = self.model.transform(rows)
-        return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
+        """Add ``chances``, the array of the probabilities of the classes.
+
+        These are plain column expressions, far faster than building a feature vector per row.
+        """
+        log_odds = map(self._log_odds, self.intercepts, self.weights)
+        with_odds = rows.withColumn("chances", F.array(F.lit(1.0), *map(F.exp, log_odds)))
+        odds = [F.col("chances")[label] for label in range(len(self.intercepts) + 1)]
+        return with_odds.withColumn("chances", F.array(*(one / sum(odds) for one in odds)))
+
+    def _log_odds(self, intercept: float, weights: Sequence[float]) -> Column:
+        total, remaining = F.lit(intercept), iter(weights)
+        for name, buckets in self.vocabulary.items():
+            values = _constants(islice(remaining, len(buckets)), "double")
+            effects = F.map_from_arrays(_constants(buckets, "int"), values)
+            total += F.coalesce(effects[_bucket(name)], F.lit(0.0))
+        for name, weight in zip(self.measures, remaining, strict=True):
+            total += _measure(name) * weight
+        return total
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A logistic regression over categories (text columns) and measures (numeric columns).
+    """A logistic regression over columns of categories and columns of numeric measures.
 
-    Categories are hashed, so the model's size is fixed, and a null or unseen value does no harm.
-    ``effect_size`` is the typical size of a coefficient, in log odds: rarely seen categories are
-    shrunk towards zero accordingly.
+    Null is a category like any other, an unseen category has no effect, and a null measure is 0.
+    ``effect_size`` is the typical size of a weight, in log odds: rarely seen categories are shrunk
+    towards zero accordingly.
     """
 
-    features: Sequence[str]
     classes: int
     effect_size: float
-    hash_buckets: int
+    categories: Sequence[str]
+    measures: Sequence[str] = ()
 
-    def fit(self, examples: DataFrame, path: str) -> Classifier:
-        """Learn from the rows with a ``label``, counted from 0, and store the model at a path.
+    def fit(self, examples: DataFrame) -> Classifier:
+        """Learn from the rows with a ``label``, counted from 0.
 
         Equal examples are merged into one weighted row, so the optimiser's passes read distinct
         examples only.
         """
-        labelled = examples.where(F.col("label").isNotNull())
-        with staged(labelled.groupBy(*self.features, "label").count()) as weighted:
+        inputs = {name: _bucket(name) for name in self.categories}
+        inputs |= {name: _measure(name) for name in self.measures}
+        labelled = examples.where(F.col("label").isNotNull()).withColumns(inputs)
+        with staged(labelled.groupBy(*inputs, "label").count()) as weighted:
             counts = dict(weighted.groupBy("label").sum("count").collect())
-            total = sum(counts.values())
             if len(counts) < 2:
-                seen = [counts.get(label, 0) + 1 for label in range(self.classes)]
-                return Classifier(None, [count / sum(seen) for count in seen])
-            hasher = FeatureHasher(
-                inputCols=list(self.features), outputCol="features", numFeatures=self.hash_buckets
-            )
-            regression = LogisticRegression(
-                weightCol="count",
-                regParam=1 / (self.effect_size**2 * total),
-                standardization=False,
-                maxIter=_MAX_ITERATIONS,
-                tol=_TOLERANCE,
-            )
-            Pipeline(stages=[hasher, regression]).fit(weighted).write().overwrite().save(path)
-        # The stored model is free of the training summary, which refers to the staged examples
-        # and to the session, and can make the scoring tasks impossible to serialise.
-        return Classifier.load(path)
+                return self._prior(counts)
+            return self._regression(weighted, sum(counts.values()))
+
+    def _prior(self, counts: Mapping[int, int]) -> Classifier:
+        """With fewer than two classes to tell apart, all that is known is how common each was."""
+        first, *others = (counts.get(label, 0) + 1 for label in range(self.classes))
+        return Classifier({}, [], [math.log(count / first) for count in others], [[]] * len(others))
+
+    def _regression(self, weighted: DataFrame, total: int) -> Classifier:
+        seen = (F.sort_array(F.collect_set(name)).alias(name) for name in self.categories)
+        vocabulary, slots = weighted.agg(*seen).first().asDict(), weighted
+        for name, buckets in vocabulary.items():
+            slot = F.array_position(_constants(buckets, "int"), F.col(name)) - 1
+            slots = slots.withColumn(name, slot)
+        encoded = [f"{name}_encoded" for name in vocabulary]
+        encoder = OneHotEncoder(inputCols=list(vocabulary), outputCols=encoded, dropLast=False)
+        assembler = VectorAssembler(inputCols=[*encoded, *self.measures], outputCol="features")
+        fitted = LogisticRegression(
+            weightCol="count",
+            regParam=1 / (self.effect_size**2 * total),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        ).fit(assembler.transform(encoder.fit(slots).transform(slots)))
+        intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+        if fitted.numClasses > 2:
+            intercepts, weights = intercepts[1:] - intercepts[0], weights[1:] - weights[0]
+        return Classifier(vocabulary, list(self.measures), intercepts.tolist(), weights.tolist())

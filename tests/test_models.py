@@ -10,6 +10,7 @@ import pytest
 from offblock.catalog import JOBS
 from offblock.models.anomalies import detect_unusual_airport_days
 from offblock.models.clusters import cluster_airport_months
+from offblock.models.training import Classifier, Learner
 from offblock.plans.shared_sql import BAND_TESTS, BANDED
 from tests.support import (
     FLIGHT,
@@ -108,6 +109,26 @@ def test_predictions_are_complete_and_ignore_later_outcomes(
     assert predictions.replace([np.inf, -np.inf], None).notna().all(axis=None)
 
 
+@pytest.mark.parametrize("classes", [2, 3])
+def test_a_stored_classifier_gives_the_shares_that_it_saw(spark, tmp_path, classes):
+    seen = {"a": [10, 30, 60][:classes], "b": [50, 25, 25][:classes], None: [20, 20, 20][:classes]}
+    rows = [
+        (kind, None, label)
+        for kind, counts in seen.items()
+        for label, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    rows.append(("new", 1.0, None))
+    examples = spark.createDataFrame(rows, "kind string, x double, label int")
+    learner = Learner(classes, effect_size=100, categories=["kind"], measures=["x"])
+    learner.fit(examples).save(spark, f"{tmp_path}/model.json")
+    scores = Classifier.load(spark, f"{tmp_path}/model.json").with_chances(examples)
+    chances = {row.kind: row.chances for row in scores.collect()}
+    assert sum(chances["new"]) == pytest.approx(1)
+    for kind, counts in seen.items():
+        assert chances[kind] == pytest.approx(np.divide(counts, sum(counts)), abs=0.01)
+
+
 def test_clusters_are_tight_and_describe_the_exact_profiles(spark, small_tables):
     result = cluster_airport_months(spark, small_tables)
     bands = ", ".join(
