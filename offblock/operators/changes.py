@@ -39,6 +39,15 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return usable.groupBy("record_id").agg(F.max(content).alias("change"))
 
 
+def changed_records(records: DataFrame, decided: DataFrame) -> DataFrame:
+    """The records that have one of the ``deciding_changes``.
+
+    An outer join from the changes would always shuffle the records. This one does not if the
+    changes are few enough to broadcast.
+    """
+    return records.join(decided, "record_id", "left_semi")
+
+
 def change_is_timely() -> Column:
     """On a record joined to its ``change``: the record is new or not younger than the change."""
     received = F.col("received_at")
@@ -59,8 +68,8 @@ def untouched_ledger(records: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ledger after a batch of changes.
+def apply_changes(ledger: DataFrame, decided: DataFrame) -> DataFrame:
+    """The ledger after the ``deciding_changes`` of a batch, which should be stored.
 
     Every record remembers the change that decided it, and deleted ones stay as tombstones. Hence
     the order and batching of changes do not matter, and a late, older upsert revives nothing.
@@ -71,5 +80,6 @@ def apply_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
         > F.struct("changed_at", "last_change_id")
     )
     standing = F.when(change_is_timely() & is_newer, F.col("change")).otherwise(F.struct(*state))
-    merged = ledger.join(deciding_changes(changes), "record_id", "full")
+    added = decided.join(changed_records(ledger, decided), "record_id", "left_anti")
+    merged = ledger.join(decided, "record_id", "left").unionByName(added, allowMissingColumns=True)
     return merged.withColumn("standing", standing).select("record_id", "received_at", "standing.*")

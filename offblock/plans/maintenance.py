@@ -3,6 +3,7 @@
 import datetime as dt
 import re
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from offblock.operators.bands import band_report
 from offblock.operators.changes import (
     apply_changes,
     change_is_timely,
+    changed_records,
     deciding_changes,
     untouched_ledger,
 )
@@ -28,7 +30,7 @@ from offblock.sinks.versioned import VersionedTable
 from offblock.sources.tables import read_table
 
 # Corrections mostly concern recent records, so neighbouring ids share a partition.
-IDS_PER_RANGE = 1 << 24
+IDS_PER_RANGE = 1 << 18
 _ID_PARTITIONS = 4096
 
 _BATCH_NAME = re.compile(r"[\w-]+")
@@ -50,12 +52,15 @@ class CorrectedRecords:
 
     def create(self, records: DataFrame, changes: DataFrame) -> None:
         """Store the source records with the changes known so far."""
-        self._table.replace(apply_changes(untouched_ledger(records), changes), self._note)
+        with staged(deciding_changes(changes)) as decided:
+            self._table.replace(apply_changes(untouched_ledger(records), decided), self._note)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, in any order and any number of times, rewriting only their partitions."""
-        touched = self._table.partitions_of(changes)
-        self._table.replace_partitions(touched, apply_changes(self._table.read(touched), changes))
+        with staged(deciding_changes(changes)) as decided:
+            touched = self._table.partitions_of(decided)
+            merged = apply_changes(self._table.read(touched), decided)
+            self._table.replace_partitions(touched, merged)
 
     def read(self) -> DataFrame:
         """The records that stand, each with the change that decided it, if any."""
@@ -89,20 +94,23 @@ def refresh_groups(report: VersionedTable, records: DataFrame, changes: DataFram
     ``changes`` holds all corrections to ``records`` so far. A superseded change also marks its
     group, since an earlier refresh may have put the record there.
     """
-    # The semi join spares the records a shuffle whenever the changes are few enough to broadcast.
-    targets = records.select("record_id", "received_at", *ORIGIN_MONTH).join(
-        changes.select("record_id").distinct(), "record_id", "left_semi"
-    )
-    decided = deciding_changes(changes).join(targets, "record_id", "left").where(change_is_timely())
-    with staged(decided) as applied:
+    targets = records.select("record_id", "received_at", *ORIGIN_MONTH)
+    with ExitStack() as steps:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(staged(rows))
+
+        decided = store(deciding_changes(changes))
+        matched = decided.join(changed_records(targets, decided), "record_id", "left")
+        applied = store(matched.where(change_is_timely()))
         left_or_entered = applied.select(*ORIGIN_MONTH).union(changes.select(*ORIGIN_MONTH))
-        with staged(left_or_entered.dropna().distinct()) as touched:
-            unchanged = records.join(touched, list(ORIGIN_MONTH), "left_semi").join(
-                applied, "record_id", "left_anti"
-            )
-            upserted = applied.where(~F.col("change.deleted")).select("change.*")
-            corrected = unchanged.select(*FLIGHT_COLUMNS).union(upserted.select(*FLIGHT_COLUMNS))
-            report.replace_groups(touched, _origin_month_report(corrected))
+        touched = store(left_or_entered.dropna().distinct())
+
+        neighbours = records.join(touched, list(ORIGIN_MONTH), "left_semi")
+        unchanged = neighbours.join(applied, "record_id", "left_anti")
+        upserted = applied.where(~F.col("change.deleted")).select("change.*")
+        corrected = unchanged.select(*FLIGHT_COLUMNS).union(upserted.select(*FLIGHT_COLUMNS))
+        report.replace_groups(touched, _origin_month_report(corrected))
 
 
 def refresh_band_report(

@@ -17,7 +17,8 @@ WHERE origin IS NOT NULL
 
 TAXI_QUEUE_PEAKS = f"""
 WITH taxiing AS (
-    SELECT record_id, origin, departure + to_minutes(floor(dep_delay)::BIGINT) AS leaves,
+    SELECT record_id, origin,
+        departure + to_minutes(try_cast(floor(dep_delay) AS INTEGER)) AS leaves,
         leaves + to_minutes(taxi_out) AS lifts_off
     FROM {SCHEDULED}
     WHERE cancelled = 0 AND abs(dep_delay) <= 7 * 1440 AND taxi_out > 0
