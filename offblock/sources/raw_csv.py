@@ -20,7 +20,7 @@ from offblock.functions.parsing import (
 )
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import materialize
-from offblock.sources.tables import MAX_BATCH_BYTES
+from offblock.sources.tables import file_stream
 
 # The columns that tell a line from all others in the source. The readers add them on request.
 LINE_IDENTITY = ("file_id", "line_no")
@@ -109,8 +109,7 @@ def stream_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     Each file becomes one value, so this suits frequent deliveries. Load files of more than a few
     hundred megabytes with ``read_raw_csv``.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return file_stream(spark).text(folder, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("csv_text"),

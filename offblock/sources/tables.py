@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from offblock.files import OwnFolder, exists, qualified, total_bytes
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, TABLE_SCHEMAS
@@ -32,14 +33,21 @@ def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
     return total_bytes(spark, table_path(data_dir, name)) < cores * _SPLIT_BYTES
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files that overlooks none.
+
+    By default Spark ignores a new file that is dated over a week before the latest it has seen.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Read a table as a stream that takes each of its files once, as it appears."""
     # A file stream accepts a single file only if it is named by a pattern.
     pattern = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    return file_stream(spark, max_batch_bytes).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:

@@ -1,16 +1,24 @@
 """Streams end with the right result whatever the order, the batches and the stops on the way."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from offblock.catalog import JOBS
+from offblock.sinks.versioned import RETAINED_VERSIONS, VersionedTable
+from offblock.sources.tables import stream_table
 from offblock.streaming import results_sql
 from offblock.streaming.corrections import stream_change_impact
-from offblock.streaming.disruptions import stream_cancellation_waves
+from offblock.streaming.disruptions import (
+    cancellation_waves_writer,
+    describe_waves,
+    stream_cancellation_waves,
+)
 from offblock.streaming.ingestion import stream_clean_flights
 from offblock.streaming.live_reports import stream_daily_carrier_status
+from offblock.streaming.runtime import catch_up
 from tests.support import (
     FLIGHT,
     RECORD,
@@ -32,6 +40,14 @@ SOURCES = {
     "stream_change_impact": ["flight_records", "flight_changes"],
 }
 
+# Every stream is stopped in its first table update, and those with two also in the second.
+STOPS = [
+    *((name, 1) for name in SOURCES),
+    ("stream_carrier_origin_summary", 2),
+    ("stream_origin_month_bands", 2),
+    ("stream_daily_carrier_status", 2),
+]
+
 
 def forget_last_commit(output):
     """Leave the checkpoint as after a stop between storing a batch and recording that."""
@@ -41,9 +57,9 @@ def forget_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", SOURCES)
+@pytest.mark.parametrize(("name", "update"), STOPS)
 def test_stream_survives_disorder_stops_and_replays(
-    spark, awkward_tables, tmp_path, stop_before_publishing, name
+    spark, awkward_tables, tmp_path, stop_before_publishing, name, update
 ):
     landing, output = tmp_path / "landing", tmp_path / "output"
     parts = {table: shuffled_parts(awkward_tables, table, 3) for table in SOURCES[name]}
@@ -58,7 +74,7 @@ def test_stream_survives_disorder_stops_and_replays(
     arrive()
     run()
     arrive()
-    stop_before_publishing(1)
+    stop_before_publishing(update)
     with pytest.raises(StreamingQueryException, match="SuddenStop"):
         run()
     run()
@@ -67,6 +83,27 @@ def test_stream_survives_disorder_stops_and_replays(
     assert_matches_sql(run(), awkward_tables, getattr(results_sql, name.upper()))
 
 
+def test_a_backlog_is_worked_off_in_many_batches_some_empty(spark, awkward_tables, tmp_path):
+    *early, last = shuffled_parts(awkward_tables, "flight_records", RETAINED_VERSIONS)
+    for rows in ([], *early, [], last):
+        data_dir = deliver(tmp_path, "flight_records", rows)
+    records = stream_table(spark, data_dir, "flight_records", max_batch_bytes=1)
+    catch_up(cancellation_waves_writer(records, f"{data_dir}/out"))
+    waves = describe_waves(VersionedTable(spark, f"{data_dir}/out/wave_parts").read())
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == RETAINED_VERSIONS + 2
+    assert_matches_sql(waves, awkward_tables, results_sql.STREAM_CANCELLATION_WAVES)
+
+
+def test_a_file_that_keeps_an_old_modification_time_is_not_overlooked(spark, tmp_path):
+    recent, restored = numbered_records({}, {})
+    data_dir = deliver(tmp_path, "flight_records", [recent])
+    stream_daily_carrier_status(spark, data_dir, data_dir)
+    deliver(tmp_path, "flight_records", [restored])
+    last_year = (dt.datetime.now() - dt.timedelta(days=365)).timestamp()
+    os.utime(max(tmp_path.glob("flight_records.parquet/*")), (last_year, last_year))
+    assert_rows(stream_daily_carrier_status(spark, data_dir, data_dir).select("deliveries"), [(2,)])
+
+
 def test_a_file_is_loaded_once_into_both_copies(spark, tmp_path):
     def land(file_id, name, month):
         text = f"{','.join(FLIGHT)}\n{month},AA,1,JFK,LAX,0,0,0,\n"
