@@ -30,7 +30,10 @@ def trace_chains(
 
 
 def _trace(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, and the label and position of its ``root``."""
+    """Add each row's ``position`` in its group, and the label and position of its ``root``.
+
+    ``at_cut`` marks a group's first and last row.
+    """
     window = Window.partitionBy(*keys).orderBy(*order)
     position = F.row_number().over(window).cast("long")
     linked = rows.withColumns(
@@ -45,7 +48,10 @@ def _trace(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def _join_across_cuts(traced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the first chain of a piece the root of the chain that ends the piece before it."""
+    """Give a piece's first chain the root of the chain that it continues from the piece before.
+
+    Positions count from the start of a piece, so such a root gets a position below 1.
+    """
     piece, across = ["piece", *keys], Window.partitionBy(*keys).orderBy("piece")
     ends = (
         traced.where("at_cut")

@@ -129,6 +129,16 @@ def test_a_stored_classifier_gives_the_shares_that_it_saw(spark, tmp_path, class
         assert chances[kind] == pytest.approx(np.divide(counts, sum(counts)), abs=0.01)
 
 
+def test_codes_are_inferred_although_training_lacks_the_first_one(spark, tmp_path):
+    def cancellation(carrier, code):
+        return {"cancelled": 1, "op_unique_carrier": carrier, "cancellation_code": code}
+
+    unknown = [cancellation("AA", None), cancellation("BB", "")]
+    records = numbered_records(*unknown, *[cancellation("AA", "B"), cancellation("BB", "D")] * 5)
+    codes = JOBS["infer_missing_cancel_codes"](spark, deliver(tmp_path, "flight_records", records))
+    assert_rows(codes, [(1, "B", None), (2, "D", None)])
+
+
 def test_clusters_are_tight_and_describe_the_exact_profiles(spark, small_tables):
     result = cluster_airport_months(spark, small_tables)
     bands = ", ".join(
