@@ -1,14 +1,20 @@
 """Small files and folder listings on any file system that Spark can reach (local, HDFS, S3).
 
-Only snapshots, logs and table manifests pass through here. Data is read and written by Spark.
+Only snapshots, logs, manifests and header lines pass through here. Spark reads and writes the data.
 """
 
+import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _WRAPPER_CLASS = "org.apache.hadoop.fs.FilterFileSystem"
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_OPEN_FILES = 16
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,12 +40,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, with its file system and from the root."""
     system, location = _locate(spark, path)
@@ -65,6 +65,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_lines(spark: SparkSession, uris: Iterable[str]) -> dict[str, str]:
+    """The first line of each text file, compressed or not, by a path for Spark's readers."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location, split, lines = hadoop.fs.Path, hadoop.mapred.FileSplit, hadoop.mapred.LineRecordReader
+    no_hosts = spark.sparkContext._gateway.new_array(spark._jvm.String, 0)
+
+    def first_line(path: str) -> tuple[str, str]:
+        reader = lines(settings, split(location(path), 0, 1 << 62, no_hosts))
+        try:
+            reader.next(reader.createKey(), line := reader.createValue())
+        finally:
+            reader.close()
+        return _PATTERN_CHARACTER.sub(r"\\\g<0>", path), line.toString()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return dict(pool.map(first_line, map(unquote, uris)))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 file."""
     system, location = _locate(spark, path)

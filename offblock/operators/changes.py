@@ -9,7 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.schema import FLIGHT_COLUMNS
+from offblock.operators.cleaning import all_present
+from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
+
+# Corrections mostly concern recent records, so neighbouring ids share a partition.
+IDS_PER_RANGE = 1 << 18
+_ID_PARTITIONS = 4096
+
+# Of two versions of a record, the one that is greater in these columns stands. The original has no
+# change id, and so loses to a change made in the moment of its receipt.
+VERSION_ORDER = ("valid_from", "change_id")
 
 
 def newest(
@@ -27,59 +36,56 @@ def newest(
     return groups.agg(last, *extra).select(*keys, "_last.*", *aggregates)
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Per ``record_id``, its latest upsert or delete, as the struct ``change``."""
-    content = F.struct(
-        "changed_at",
-        F.col("change_id").alias("last_change_id"),
-        (F.col("change_kind") == "delete").alias("deleted"),
-        *FLIGHT_COLUMNS,
-    )
-    usable = changes.where(F.col("change_kind").isin("upsert", "delete"))
-    return usable.groupBy("record_id").agg(F.max(content).alias("change"))
+def newest_per_flight(records: DataFrame, values: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Each flight's ``newest`` record. One with an incomplete key is a flight of its own."""
+    unmatched = F.when(~all_present(FLIGHT_KEY), F.col("record_id"))
+    keys, order = [*FLIGHT_KEY, "unmatched"], ["received_at", "record_id"]
+    marked = records.withColumn("unmatched", unmatched)
+    return newest(marked, keys, order, values, **aggregates).drop("unmatched")
 
 
-def changed_records(records: DataFrame, decided: DataFrame) -> DataFrame:
-    """The records that have one of the ``deciding_changes``.
+def id_range(ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """The partition of a ``record_id`` in tables that are looked up by it."""
+    return F.pmod(F.floor(F.col("record_id") / ids_per_range), F.lit(_ID_PARTITIONS))
 
-    An outer join from the changes would always shuffle the records. This one does not if the
-    changes are few enough to broadcast.
-    """
-    return records.join(decided, "record_id", "left_semi")
 
-
-def change_is_timely() -> Column:
-    """On a record joined to its ``change``: the record is new or not younger than the change."""
-    received = F.col("received_at")
-    return F.col("change").isNotNull() & (
-        received.isNull() | (F.col("change.changed_at") >= received)
+def record_versions(records: DataFrame) -> DataFrame:
+    """Source records as versions: id, ``VERSION_ORDER``, ``deleted`` and the flight columns."""
+    return records.select(
+        "record_id",
+        F.col("received_at").alias("valid_from"),
+        F.lit(None).cast("long").alias("change_id"),
+        F.lit(False).alias("deleted"),
+        *FLIGHT_COLUMNS,
     )
 
 
-def untouched_ledger(records: DataFrame) -> DataFrame:
-    """Source records in the shape that ``apply_changes`` maintains."""
-    return records.select(
+def change_versions(changes: DataFrame) -> DataFrame:
+    """Upserts and deletes as versions. A delete stays one, so an older upsert revives nothing."""
+    return changes.where(F.col("change_kind").isin("upsert", "delete")).select(
         "record_id",
-        "received_at",
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("long").alias("last_change_id"),
-        F.lit(False).alias("deleted"),
+        F.col("changed_at").alias("valid_from"),
+        "change_id",
+        (F.col("change_kind") == "delete").alias("deleted"),
         *FLIGHT_COLUMNS,
     )
 
 
-def apply_changes(ledger: DataFrame, decided: DataFrame) -> DataFrame:
-    """The ledger after the ``deciding_changes`` of a batch, which should be stored.
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The version that stands for each ``record_id``."""
+    return newest(versions, ["record_id"], VERSION_ORDER, ["deleted", *FLIGHT_COLUMNS])
 
-    Every record remembers the change that decided it, and deleted ones stay as tombstones. Hence
-    the order and batching of changes do not matter, and a late, older upsert revives nothing.
-    """
-    state = ("changed_at", "last_change_id", "deleted", *FLIGHT_COLUMNS)
-    is_newer = F.col("changed_at").isNull() | (
-        F.struct("change.changed_at", "change.last_change_id")
-        > F.struct("changed_at", "last_change_id")
-    )
-    standing = F.when(change_is_timely() & is_newer, F.col("change")).otherwise(F.struct(*state))
-    added = decided.join(changed_records(ledger, decided), "record_id", "left_anti")
-    merged = ledger.join(decided, "record_id", "left").unionByName(added, allowMissingColumns=True)
-    return merged.withColumn("standing", standing).select("record_id", "received_at", "standing.*")
+
+def superseding(offered: DataFrame, standing: DataFrame) -> DataFrame:
+    """The offered versions that beat the standing one of their record, or find none."""
+    rivals = standing.select(F.col("record_id").alias("id"), F.struct(*VERSION_ORDER).alias("rival"))
+    # This spares the standing versions a shuffle if the offered ones are few enough to broadcast.
+    same_record = F.col("id") == F.col("record_id")
+    rivals = rivals.join(offered, same_record, "left_semi")
+    is_beaten = same_record & (F.col("rival") >= F.struct(*VERSION_ORDER))
+    return offered.join(rivals, is_beaten, "left_anti")
+
+
+def with_winners(standing: DataFrame, winners: DataFrame) -> DataFrame:
+    """The standing versions after the ``superseding`` ones have taken their places."""
+    return standing.join(winners, "record_id", "left_anti").unionByName(winners)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from offblock.functions.flights import cancel_code, is_cancelled, is_flown
 from offblock.functions.numbers import is_finite
-from offblock.schema import CANCELLATION_CAUSES, CARRIER
+from offblock.schema import CANCELLATION_CAUSES, CARRIER, FLIGHT_COLUMNS
 
 # No flight is usable without these. A cancellation code is normally absent.
 IDENTITY_COLUMNS = ("month", CARRIER, "op_carrier_fl_num", "origin", "dest", "cancelled")
 DELAY_COLUMNS = ("dep_delay", "arr_delay")
+REQUIRED_COLUMNS = tuple(name for name in FLIGHT_COLUMNS if name != "cancellation_code")
 
 
 def all_present(columns: Iterable[str]) -> Column:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.operators.cleaning import all_present, is_complete
+from offblock.operators.cleaning import REQUIRED_COLUMNS, all_present, is_complete
 from offblock.operators.quantiles import percentiles, value_counts
 from offblock.plans.preparation import delivered_flights
-from offblock.schema import CARRIER, FLIGHT_COLUMNS
+from offblock.schema import CARRIER
 from offblock.scratch import materialize
-from offblock.sources.raw_csv import FINGERPRINT, file_blocks, with_fingerprint
+from offblock.sources.raw_csv import FINGERPRINT, header_names, with_fingerprint
 from offblock.sources.tables import read_table
 
 
@@ -20,8 +20,8 @@ def audit_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleaning silently drops a whole file whose header lacks a required column, and counts a
     repeated delivery twice. ``missing_columns`` and ``repeats_file_id`` bring both to light.
     """
-    missing = F.array_join(F.array_except(F.lit(list(FLIGHT_COLUMNS)), "names"), ",")
-    described = file_blocks(with_fingerprint(read_table(spark, data_dir, "flight_files")))
+    missing = F.array_join(F.array_except(F.lit(list(REQUIRED_COLUMNS)), header_names()), ",")
+    described = with_fingerprint(read_table(spark, data_dir, "flight_files"))
     files = materialize(described.select("file_id", *FINGERPRINT, missing.alias("missing_columns")))
     copies = files.groupBy(*FINGERPRINT).agg(F.min("file_id").alias("first_id"))
     counts = (

@@ -6,7 +6,7 @@ from offblock.schema import FLIGHT_COLUMNS
 AUDIT_FLIGHT_FILES = f"""
 SELECT file_id, file_name,
     coalesce(array_to_string(
-        list_filter({list(FLIGHT_COLUMNS)}, lambda name: NOT list_contains(names, name)), ','
+        list_filter({list(FLIGHT_COLUMNS[:8])}, lambda name: NOT list_contains(names, name)), ','
     ), '') AS missing_columns,
     coalesce(records, 0) AS records, coalesce(clean_flights, 0) AS clean_flights,
     nullif(min(file_id) OVER (PARTITION BY file_name, csv_text), file_id) AS repeats_file_id

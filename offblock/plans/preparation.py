@@ -1,21 +1,22 @@
 """From raw deliveries to the stored data sets that the reports read."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import sampling
-from offblock.operators.changes import newest
+from offblock.operators.changes import newest_per_flight
 from offblock.operators.cleaning import DELAY_COLUMNS, all_present, clean, repair_codes
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
-from offblock.scratch import materialize, output_folder
+from offblock.scratch import output_folder, staged
 from offblock.session import side_by_side
 from offblock.sinks.datasets import write_flight_copies, write_parquet, write_with_quarantine
 from offblock.sources.lines import LINE_COLUMNS, classify_lines
 from offblock.sources.raw_csv import LINE_IDENTITY, parse_deliveries, read_raw_csv
-from offblock.sources.tables import is_small, read_table
+from offblock.sources.tables import read_table
 
 
 def sample_base(location: str, percentage: int) -> str:
@@ -41,14 +42,13 @@ def write_resized_flights(raw: DataFrame, location: str, percentages: Sequence[i
         raise ValueError("a location and at least one percentage are required")
     bases = {size: sample_base(location, size) for size in percentages}
     drawn = sampling.with_keyed_draw(clean(raw), LINE_IDENTITY)
-    if len(bases) > 1:
-        drawn = materialize(drawn)
+    with staged(drawn) if len(bases) > 1 else nullcontext(drawn) as flights:
 
-    def write(size: int) -> DataFrame:
-        stored = write_flight_copies(sampling.resize(drawn, size), bases[size])
-        return stored.select(F.lit(size).alias("percentage"), "*")
+        def write(size: int) -> DataFrame:
+            stored = write_flight_copies(sampling.resize(flights, size), bases[size])
+            return stored.select(F.lit(size).alias("percentage"), "*")
 
-    return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, write, bases))
+        return reduce(DataFrame.unionByName, side_by_side(raw.sparkSession, write, bases))
 
 
 def clean_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -67,8 +67,7 @@ def delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed but uncleaned flights of the table ``flight_files``, with ``LINE_IDENTITY``."""
     if not data_dir:
         raise ValueError("an input path is required")
-    deliveries = read_table(spark, data_dir, "flight_files")
-    return parse_deliveries(deliveries, LINE_IDENTITY, is_small(spark, data_dir, "flight_files"))
+    return parse_deliveries(read_table(spark, data_dir, "flight_files"), LINE_IDENTITY)
 
 
 def clean_flight_files(
@@ -152,11 +151,6 @@ def latest_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A record with an incomplete key cannot be matched, and counts as a flight of its own.
     """
     records = read_table(spark, data_dir, "flight_records")
-    latest = newest(
-        records.withColumn("unmatched", F.when(~all_present(FLIGHT_KEY), F.col("record_id"))),
-        keys=[*FLIGHT_KEY, "unmatched"],
-        order=["received_at", "record_id"],
-        values=[name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY],
-        deliveries=F.count("*"),
-    )
+    values = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
+    latest = newest_per_flight(records, values, deliveries=F.count("*"))
     return latest.select("record_id", "fl_date", *FLIGHT_COLUMNS, "deliveries")

@@ -1,5 +1,7 @@
 """What is wrong with the source, and what that does to the reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -19,7 +21,7 @@ from offblock.schema import CARRIER, DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_with_quarantine
 from offblock.sources.raw_csv import block_lines, file_blocks, is_record
-from offblock.sources.tables import is_small, read_flight_csv, read_flights, read_table
+from offblock.sources.tables import read_flight_csv, read_flights, read_table
 
 # The shapes by which a raw field is told to be an integer, a decimal or a date.
 _VALUE_SHAPES = {
@@ -58,7 +60,7 @@ def infer_source_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = ["files", *_VALUE_SHAPES, "other_values"]
     deliveries = read_table(spark, data_dir, "flight_files")
     counts = (
-        _field_counts(file_blocks(deliveries, is_small(spark, data_dir, "flight_files")))
+        _field_counts(file_blocks(deliveries))
         .withColumn("value", F.trim(unquote(F.col("field"))))
         .withColumn("kind", kind.otherwise("other_values"))
         .groupBy("column_name")
@@ -190,10 +192,16 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_copies(spark: SparkSession, base: str) -> DataFrame:
     """Count per month the flights of ``<base>_parquet`` and ``<base>_csv``, and those in just one.
 
-    Flights have no key, so the copies are compared by how often each holds each distinct row.
+    Flights have no key, so the copies are compared by how often each holds each distinct row. A
+    copy that is missing holds none.
     """
-    parquet = read_flights(spark, f"{base}_parquet").withColumn("in_csv", F.lit(False))
-    csv = read_flight_csv(spark, f"{base}_csv").withColumn("in_csv", F.lit(True))
+
+    def copy(read: Callable[[SparkSession, str], DataFrame], path: str) -> DataFrame:
+        nothing = spark.read.schema(FLIGHT_SCHEMA).parquet()
+        return read(spark, path) if files.exists(spark, path) else nothing
+
+    parquet = copy(read_flights, f"{base}_parquet").withColumn("in_csv", F.lit(False))
+    csv = copy(read_flight_csv, f"{base}_csv").withColumn("in_csv", F.lit(True))
     in_csv, surplus = F.col("in_csv"), F.col("parquet") - F.col("csv")
     return (
         parquet.union(csv)
@@ -214,10 +222,10 @@ def audit_prepared_copies(
 ) -> DataFrame:
     """Check that the Parquet and CSV copies of the clean flights hold the same rows.
 
-    The two reports read different copies, and a stop between the two writes leaves one stale.
-    If ``clean_flight_files`` has not run in the output folder yet, it runs first.
+    The two reports read different copies, and a stop between the two writes leaves one stale or
+    missing. Only if the output folder has neither copy does ``clean_flight_files`` run first.
     """
     base = f"{output_folder(spark, output_dir)}/flights"
-    if not files.exists(spark, f"{base}_parquet"):
+    if not any(files.exists(spark, f"{base}_{copy}") for copy in ("parquet", "csv")):
         write_clean_flights(delivered_flights(spark, data_dir), base)
     return compare_copies(spark, base)

@@ -169,12 +169,17 @@ def run_flight_reports(
     output_dir: str | None = None,
     kinds: Sequence[str] = ("carrier_origin", "origin_month"),
     percentage: int = 100,
+    prepare: bool = True,
 ) -> DataFrame:
-    """Go from raw files to the chosen reports at a chosen size, and return the snapshots' lines."""
+    """Go from raw files to the chosen reports at a chosen size, and return the snapshots' lines.
+
+    Without ``prepare``, the data set that an earlier run left in the output folder is used again.
+    """
     if not kinds or set(kinds) - set(REPORT_KINDS):
         raise ValueError(f"report kinds must be among {tuple(REPORT_KINDS)}, not {kinds!r}")
     location = output_folder(spark, output_dir)
-    write_resized_flights(delivered_flights(spark, data_dir), location, [percentage])
+    if prepare:
+        write_resized_flights(delivered_flights(spark, data_dir), location, [percentage])
     snapshots = (
         reports.read_snapshot(spark, run_report(spark, kind, percentage, location)).select(
             F.lit(kind).alias("report"), "*"

@@ -5,12 +5,16 @@ silently mix up the columns of such a delivery. Here each file's own header says
 flight columns are. Files come either as paths or as rows of a table (``csv_text``).
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from offblock import files
 from offblock.functions.parsing import (
     csv_fields,
     evaluated_once,
@@ -19,7 +23,6 @@ from offblock.functions.parsing import (
     whole_number,
 )
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from offblock.scratch import materialize
 from offblock.sources.tables import file_stream
 
 # The columns that tell a line from all others in the source. The readers add them on request.
@@ -28,6 +31,8 @@ LINE_IDENTITY = ("file_id", "line_no")
 # The columns that are equal if and only if two deliveries are the same file.
 FINGERPRINT = ("file_name", "bytes", "digest")
 
+# A delivery of more bytes than this is cut into blocks of so many lines, which is about as much.
+_BLOCK_BYTES = 256 << 10
 _BLOCK_LINES = 2000
 
 
@@ -38,21 +43,30 @@ def with_fingerprint(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def file_blocks(deliveries: DataFrame, spread: bool = False) -> DataFrame:
-    """Replace ``csv_text`` with its ``lines``, its ``header`` line and the ``names`` in that.
+def header_names() -> Column:
+    """The column names in the first line of ``csv_text``, found without splitting the rest."""
+    first_line = F.regexp_extract("csv_text", r"(?s)\A(.*?)(?:\r?\n|\z)", 1)
+    return _names(first_line)
 
-    Normally a row stays a whole file. With ``spread``, files are cut into blocks of lines, which
-    begin at ``first_line``, and the blocks are shuffled evenly over the tasks.
+
+def file_blocks(deliveries: DataFrame) -> DataFrame:
+    """Replace ``csv_text`` with blocks of ``lines``, the ``header`` line and the ``names`` in that.
+
+    An ordinary file is one block and stays in the task that read it. Only a long file is cut into
+    several, which begin at ``first_line`` and are shuffled evenly over the tasks.
     """
     described = [name for name in deliveries.columns if name != "csv_text"]
-    lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    files = deliveries.select(*described, lines.alias("lines"))
-    blocks = files.withColumns({"header": F.col("lines")[0], "first_line": F.lit(0)})
-    if spread:
-        starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_BLOCK_LINES))
-        cut = F.inline(F.transform(starts, _block_from))
-        blocks = blocks.select(*described, "header", cut).hint("rebalance")
-    return _with_names(blocks)
+
+    def whole_files(condition: Column) -> DataFrame:
+        lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
+        split = deliveries.where(condition).select(*described, lines.alias("lines"))
+        return split.withColumns({"header": F.col("lines")[0], "first_line": F.lit(0)})
+
+    is_long = F.octet_length("csv_text") > _BLOCK_BYTES
+    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(_BLOCK_LINES))
+    cut = F.inline(F.transform(starts, _block_from))
+    spread = whole_files(is_long).select(*described, "header", cut).hint("rebalance")
+    return whole_files(~is_long).unionByName(spread).withColumn("names", _names(F.col("header")))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -68,39 +82,43 @@ def is_record() -> Column:
     return (line != "") & ~line.eqNullSafe(F.col("header"))
 
 
-def parse_deliveries(
-    deliveries: DataFrame, keep: Sequence[str] = (), spread: bool = False
-) -> DataFrame:
+def parse_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn files held in the column ``csv_text`` into typed flights.
 
     Empty, absent and unparsable fields are null; blank lines and headers give no row. ``keep``
-    names columns of the file, or ``line_no``, to copy to each flight. Nothing is shuffled unless
-    ``spread`` is set, which is for inputs so small that one file can be a large part of them.
+    names columns of the file, or ``line_no``, to copy to each flight.
     """
-    return _typed_flights(block_lines(_with_positions(file_blocks(deliveries, spread))), keep)
+    return _typed_flights(block_lines(_with_positions(file_blocks(deliveries))), keep)
 
 
 def read_raw_csv(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder or pattern of them, by the rules of ``parse_deliveries``.
 
-    A large file is split over many tasks. A first pass, which parses nothing, finds the headers.
-    ``keep`` may name ``file_id``, here the path, and ``line_no``, here unique but with gaps.
+    Files are sorted into layouts by their first line alone. Each layout is then scanned once with
+    fixed positions, with large files split over many tasks and without a join or a shuffle.
+
+    ``keep`` may name ``file_id``, here the path, and ``line_no``. A split does not know how many
+    lines precede it, so that is a hash of the line: it is the same however a file is split, and
+    equal lines of one file share it.
     """
     if not path:
         raise ValueError("an input path is required")
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
-    headers = (
-        lines.where(F.col("offset") == 0)
-        .groupBy("file_id")
-        .agg(F.min_by("line", "line_no").alias("header"))
+    paths_by_header = defaultdict(list)
+    for file, header in files.first_lines(spark, spark.read.text(path).inputFiles()).items():
+        paths_by_header[header].append(file)
+    headers = spark.createDataFrame(pa.table({"header": list(paths_by_header) or [""]}))
+    layouts = _with_positions(headers.withColumn("names", _names(F.col("header")))).collect()
+    scans = (
+        spark.read.text(paths_by_header[header]).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_id"),
+            F.xxhash64("value").alias("line_no"),
+            F.lit(header).alias("header"),
+            F.lit(positions).alias("positions"),
+        )
+        for header, positions in layouts
     )
-    layouts = materialize(_with_positions(_with_names(headers)))
-    return _typed_flights(lines.join(layouts, "file_id"), keep)
+    return _typed_flights(reduce(DataFrame.union, scans), keep)
 
 
 def stream_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +139,14 @@ def _block_from(start: Column) -> Column:
     return F.struct(start.alias("first_line"), lines.alias("lines"))
 
 
-def _with_names(files: DataFrame) -> DataFrame:
-    return files.withColumn("names", F.transform(csv_fields(F.col("header")), unquote))
+def _names(header: Column) -> Column:
+    return F.transform(csv_fields(header), unquote)
 
 
-def _with_positions(files: DataFrame) -> DataFrame:
+def _with_positions(headed: DataFrame) -> DataFrame:
     """Add where each flight column is in the file, from zero; -1 if the header lacks it."""
     positions = [(F.array_position("names", name) - 1).cast("int") for name in FLIGHT_COLUMNS]
-    return files.withColumn("positions", F.array(*positions)).drop("names")
+    return headed.withColumn("positions", F.array(*positions)).drop("names")
 
 
 def _typed_flights(lines: DataFrame, keep: Sequence[str]) -> DataFrame:

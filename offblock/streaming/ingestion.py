@@ -18,8 +18,7 @@ def clean_flights_writer(deliveries: DataFrame, output: str) -> DataStreamWriter
     """Add each new file's clean flights to ``flights_parquet`` and ``flights_csv``, by batch.
 
     A file is known by its name and the digest of its text. Only these fingerprints are compared,
-    so copies of a file are dropped without moving their text to one task. The lines of a batch
-    are shared out anew only if one of its files is more than a core's share of it.
+    so copies of a file are dropped without moving their text to one task.
     """
     spark = deliveries.sparkSession
     loaded = VersionedTable(spark, f"{output}/loaded_files")
@@ -30,10 +29,8 @@ def clean_flights_writer(deliveries: DataFrame, output: str) -> DataStreamWriter
         if loaded.exists:
             distinct = distinct.join(loaded.read(), list(FINGERPRINT), "left_anti")
         new, _ = append_once(loaded, distinct, batch_id)
-        share = F.sum("bytes") / spark.sparkContext.defaultParallelism
-        (is_uneven,) = new.agg(F.max("bytes") > share).first()
         files = batch.join(new, "file_id", "left_semi")
-        flights = clean(parse_deliveries(files, ["file_name"], spread=bool(is_uneven)))
+        flights = clean(parse_deliveries(files, ["file_name"]))
         stored = write_parquet(flights, f"{output}/flights_parquet/batch={batch_id}")
         write_flight_csv(stored, f"{output}/flights_csv/batch={batch_id}")
 

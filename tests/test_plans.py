@@ -13,9 +13,10 @@ from offblock.catalog import JOBS
 from offblock.operators.bands import band_report
 from offblock.operators.cleaning import clean
 from offblock.operators.lateness import lateness_summary
+from offblock.plans.preparation import delivered_flights
 from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, ORIGIN_MONTH
 from offblock.sources.lines import usable_lines
-from offblock.sources.raw_csv import LINE_IDENTITY, parse_deliveries
+from offblock.sources.raw_csv import LINE_IDENTITY, parse_deliveries, read_raw_csv
 from offblock.sources.tables import read_table
 from tests.support import assert_rows, deliver
 
@@ -77,23 +78,52 @@ def test_the_carrier_summary_splits_each_line_once(spark, small_tables):
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
-def test_cleaning_many_files_splits_each_record_once_and_shuffles_nothing(spark, small_tables):
-    flights = clean(parse_deliveries(read_table(spark, small_tables, "flight_files")))
-    assert "Exchange" not in steps_of(flights)
+def test_cleaning_splits_each_record_once_and_leaves_ordinary_files_in_place(spark, awkward_tables):
+    deliveries = read_table(spark, awkward_tables, "flight_files")
+    flights = clean(parse_deliveries(deliveries))
     assert plan_of(flights).count("regexp_extract_all(concat(line#") == 1
+    # The name of the file being read is lost in a shuffle.
+    assert "" not in {row[0] for row in flights.select(F.input_file_name()).collect()}
 
 
-def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, configure):
+def test_cleaning_has_one_plan_for_tables_of_any_size(spark, empty_tables, large_tables):
+    empty, large = (delivered_flights(spark, tables) for tables in (empty_tables, large_tables))
+    assert steps_of(empty) == steps_of(large)
+
+
+@pytest.mark.parametrize("name", ["clean_flight_files", "stream_clean_flights"])
+def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, configure, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbers = range(1, 20_001)
     text = "\r\n".join([",".join(FLIGHT_COLUMNS), *(f"1,AA,{n},A,B,0,0,0," for n in numbers)])
     data_dir = deliver(tmp_path, "flight_files", [{"file_id": 7, "csv_text": text}])
-    deliveries = read_table(spark, data_dir, "flight_files")
-    flights = parse_deliveries(deliveries, LINE_IDENTITY, spread=True)
-    assert flights.select(F.spark_partition_id()).distinct().count() == 8
+    stored = JOBS[name](spark, data_dir)
+    assert stored.select(F.input_file_name()).distinct().count() == 8
+    flights = delivered_flights(spark, data_dir)
     assert_rows(flights.select(*LINE_IDENTITY, "op_carrier_fl_num"), [(7, n, n) for n in numbers])
 
 
+def test_files_on_disk_are_scanned_once_without_a_join(spark, tmp_path, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for name, text in {"a": "month\n1", "b": "month\n2", "c": "origin,month\nJFK,3"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    flights = read_raw_csv(spark, str(tmp_path))
+    assert not written_plans
+    assert steps_of(flights).count("Scan") == 2
+    assert not re.search("Exchange|Join", plan_of(flights))
+    assert_rows(flights.select("month"), [(1,), (2,), (3,)])
+
+
+def test_a_later_load_skips_closed_quarters_in_the_scan(
+    spark, awkward_tables, tmp_path, written_plans
+):
+    JOBS["incremental_flight_load"](spark, awkward_tables, str(tmp_path))
+    written_plans.clear()
+    JOBS["incremental_flight_load"](spark, awkward_tables, str(tmp_path))
+    (plan,) = (plan for plan in written_plans if "flight_records" in plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at,2025-01-01", plan)
+
+
 def test_the_filter_for_cancellations_reaches_the_scan(spark, small_tables):
     assert "EqualTo(cancelled,1)" in plan_of(JOBS["cancel_code_ranking"](spark, small_tables))
 

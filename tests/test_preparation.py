@@ -8,7 +8,7 @@ import pytest
 from offblock.operators.sampling import sample_by_key
 from offblock.plans import preparation, quality
 from offblock.plans.preparation_sql import CLEAN_FLIGHT_FILES
-from offblock.schema import FLIGHT_COLUMNS
+from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.sources.tables import read_flight_csv, read_flights
 from tests.support import (
     FLIGHT,
@@ -56,6 +56,33 @@ def test_the_audit_finds_a_stale_copy(spark, tmp_path):
     assert_rows(audit, [(1, 2, 3, 0, 1)])
 
 
+@pytest.mark.parametrize(
+    ("present", "expected"), [("parquet", (1, 1, 0, 1, 0)), ("csv", (1, 0, 1, 0, 1))]
+)
+def test_the_audit_finds_a_missing_copy(spark, tmp_path, present, expected):
+    data_dir = one_file(tmp_path, "2,AA,7,JFK,LAX,1,2,0,")
+    flights = spark.createDataFrame([FLIGHT], FLIGHT_SCHEMA)
+    flights.write.save(f"{tmp_path}/out/flights_{present}", present)
+    assert_rows(quality.audit_prepared_copies(spark, data_dir, f"{tmp_path}/out"), [expected])
+
+
+def test_a_sample_of_files_on_disk_does_not_depend_on_their_splits(spark, tmp_path, configure):
+    records = (f"1,AA,{number},JFK,LAX,1,2,0," for number in range(3000))
+    (tmp_path / "raw.csv").write_text("\n".join([",".join(FLIGHT_COLUMNS), *records]))
+    whole = tuples(preparation.resize_csv(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/a", [10]))
+    configure({"spark.sql.files.maxPartitionBytes": "9000"})
+    assert_rows(preparation.resize_csv(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/b", [10]), whole)
+    assert 200 < len(whole) < 400
+
+
+def test_files_on_disk_are_cleaned_into_both_copies(spark, tmp_path):
+    records = ["1,AA,7,JFK,LAX,1.0,2.0,0,", "1,AA,8,JFK,LAX,,2,0,"]
+    (tmp_path / "raw.csv").write_text("\n".join([",".join(FLIGHT_COLUMNS), *records * 2]))
+    stored = preparation.clean_csv(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/flights")
+    assert_rows(stored, [(1, "AA", 7, "JFK", "LAX", 1.0, 2.0, 0, None)] * 2)
+    assert text_lines(tmp_path / "flights_csv") == records[:1] * 2
+
+
 @pytest.mark.parametrize("missing", ["source", "output"])
 def test_cleaning_needs_both_paths(spark, tmp_path, missing):
     paths = {"source": str(tmp_path), "output": str(tmp_path / "out"), missing: ""}

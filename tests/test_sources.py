@@ -92,6 +92,13 @@ def test_files_on_disk_are_read_like_deliveries(spark, awkward_tables, tmp_path,
     assert_rows(read_raw_csv(spark, str(tmp_path)), expected)
 
 
+def test_odd_file_names_a_byte_order_mark_and_an_empty_folder(spark, tmp_path):
+    assert_rows(read_raw_csv(spark, str(tmp_path)), [])
+    for month, name in enumerate(["a b+c.csv", "100%25 {x}[1]*.csv"]):
+        (tmp_path / name).write_text(f"month\r\n{month}\r\n", "utf-8-sig")
+    assert_rows(read_raw_csv(spark, str(tmp_path)).select("month"), [(0,), (1,)])
+
+
 def test_every_line_gets_the_first_verdict_that_applies(spark):
     verdicts = {
         "": "blank",
