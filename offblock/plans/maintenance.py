@@ -1,21 +1,21 @@
 """Keeping stored tables and reports current as deliveries and corrections come in."""
 
 import datetime as dt
-import re
 from collections.abc import Sequence
-from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import files
-from offblock.operators.bands import band_report
+from offblock.operators.bands import band_report, band_totals, merge_band_totals, summarize_bands
 from offblock.operators.changes import (
-    apply_changes,
-    change_is_timely,
-    changed_records,
-    deciding_changes,
-    untouched_ledger,
+    IDS_PER_RANGE,
+    change_versions,
+    id_range,
+    latest_versions,
+    record_versions,
+    superseding,
+    with_winners,
 )
 from offblock.operators.cleaning import all_present, clean
 from offblock.operators.lateness import (
@@ -27,90 +27,90 @@ from offblock.operators.lateness import (
 from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, FLIGHT_SCHEMA, ORIGIN_MONTH
 from offblock.scratch import output_folder, staged
 from offblock.sinks.versioned import VersionedTable
-from offblock.sources.tables import read_table
-
-# Corrections mostly concern recent records, so neighbouring ids share a partition.
-IDS_PER_RANGE = 1 << 18
-_ID_PARTITIONS = 4096
-
-_BATCH_NAME = re.compile(r"[\w-]+")
+from offblock.sources.tables import read_table, table_path
 
 
 class CorrectedRecords:
-    """The stored flight records with corrections applied."""
+    """The stored ``table`` of each record's standing version, partitioned by ranges of ids."""
 
     def __init__(self, spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE):
-        ids_per_range = VersionedTable(spark, path).note.get("ids_per_range", ids_per_range)
-        self._note = {"ids_per_range": ids_per_range}
-        partition = F.pmod(F.floor(F.col("record_id") / ids_per_range), F.lit(_ID_PARTITIONS))
-        self._table = VersionedTable(spark, path, partition)
-
-    @property
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._table.exists
+        self._ids_per_range = VersionedTable(spark, path).note.get("ids_per_range", ids_per_range)
+        self.partition = id_range(self._ids_per_range)
+        self.table = VersionedTable(spark, path, self.partition)
 
     def create(self, records: DataFrame, changes: DataFrame) -> None:
         """Store the source records with the changes known so far."""
-        with staged(deciding_changes(changes)) as decided:
-            self._table.replace(apply_changes(untouched_ledger(records), decided), self._note)
+        originals = record_versions(records)
+        note = {"ids_per_range": self._ids_per_range, "source": self._checksums(records)}
+        with staged(latest_versions(change_versions(changes))) as offered:
+            self.table.replace(with_winners(originals, superseding(offered, originals)), note)
+
+    def add(self, records: DataFrame) -> None:
+        """Take in the records that are new. Of ranges without any, only the ids are read."""
+        known, present = self.table.note["source"], self._checksums(records)
+        grown = [int(part) for part, checksum in present.items() if known.get(part) != checksum]
+        if grown:
+            arrived = record_versions(records.where(self.partition.isin(grown)))
+            self._offer(arrived, grown, {"source": known | present})
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply changes, in any order and any number of times, rewriting only their partitions."""
-        with staged(deciding_changes(changes)) as decided:
-            touched = self._table.partitions_of(decided)
-            merged = apply_changes(self._table.read(touched), decided)
-            self._table.replace_partitions(touched, merged)
+        """Apply changes, in any order and any number of times.
 
-    def read(self) -> DataFrame:
+        Only the partitions in which one takes effect are rewritten, so a repeat writes nothing.
+        """
+        with staged(latest_versions(change_versions(changes))) as offered:
+            self._offer(offered, self.table.partitions_of(offered))
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The records that stand, each with the change that decided it, if any."""
-        standing = self._table.read().where(~F.col("deleted"))
-        return standing.select("record_id", *FLIGHT_COLUMNS, "last_change_id")
+        standing = self.table.read(partitions).where(~F.col("deleted"))
+        decided_by = F.col("change_id").alias("last_change_id")
+        return standing.select("record_id", *FLIGHT_COLUMNS, decided_by)
 
+    def _checksums(self, records: DataFrame) -> dict[str, int]:
+        by_range = records.groupBy(self.partition).agg(F.bit_xor(F.xxhash64("record_id")))
+        return {str(part): checksum for part, checksum in by_range.collect()}
 
-def merge_flight_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Apply late corrections, additions and withdrawals to the stored flight table.
+    def _offer(self, versions: DataFrame, partitions: list[int], note: dict | None = None) -> None:
+        with staged(superseding(versions, self.table.read(partitions))) as winners:
+            if (touched := self.table.partitions_of(winners)) or note:
+                merged = with_winners(self.table.read(touched), winners)
+                self.table.replace_partitions(touched, merged, note)
 
-    The first run creates the table from the source records; later runs merge into it.
-    """
-    target = CorrectedRecords(spark, f"{output_folder(spark, output_dir)}/corrected_records")
+
+def _corrected_records(spark: SparkSession, data_dir: str, output: str) -> CorrectedRecords:
+    target = CorrectedRecords(spark, f"{output}/corrected_records")
     changes = read_table(spark, data_dir, "flight_changes")
-    if target.exists:
-        target.merge(changes)
-    else:
+    if not target.table.exists:
         target.create(read_table(spark, data_dir, "flight_records"), changes)
-    return target.read()
-
-
-def _origin_month_report(flights: DataFrame) -> DataFrame:
-    return band_report(flights.where(all_present(ORIGIN_MONTH)), ORIGIN_MONTH)
+        return target
+    if files.exists(spark, table_path(data_dir, "flight_records")):
+        target.add(read_table(spark, data_dir, "flight_records"))
+    target.merge(changes)
+    return target
 
 
-def refresh_groups(report: VersionedTable, records: DataFrame, changes: DataFrame) -> None:
-    """Recompute the groups of a stored band report that changed records leave or enter.
+def merge_flight_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply late corrections, additions and withdrawals to the stored flight table.
 
-    ``changes`` holds all corrections to ``records`` so far. A superseded change also marks its
-    group, since an earlier refresh may have put the record there.
+    The first run creates the table. Later runs take in the records and changes that are new; their
+    data folder may hold everything so far, or just the latest changes.
     """
-    targets = records.select("record_id", "received_at", *ORIGIN_MONTH)
-    with ExitStack() as steps:
+    return _corrected_records(spark, data_dir, output_folder(spark, output_dir)).read()
 
-        def store(rows: DataFrame) -> DataFrame:
-            return steps.enter_context(staged(rows))
 
-        decided = store(deciding_changes(changes))
-        matched = decided.join(changed_records(targets, decided), "record_id", "left")
-        applied = store(matched.where(change_is_timely()))
-        left_or_entered = applied.select(*ORIGIN_MONTH).union(changes.select(*ORIGIN_MONTH))
-        touched = store(left_or_entered.dropna().distinct())
+def _current_totals(records: CorrectedRecords, totals: VersionedTable) -> DataFrame:
+    """Band totals per range of ids, of which only those of rewritten ranges are made anew.
 
-        neighbours = records.join(touched, list(ORIGIN_MONTH), "left_semi")
-        unchanged = neighbours.join(applied, "record_id", "left_anti")
-        upserted = applied.where(~F.col("change.deleted")).select("change.*")
-        corrected = unchanged.select(*FLIGHT_COLUMNS).union(upserted.select(*FLIGHT_COLUMNS))
-        report.replace_groups(touched, _origin_month_report(corrected))
+    Nothing is ever subtracted, so a withdrawn extreme value leaves no rounding error behind.
+    """
+    if stale := records.table.written_since(totals.note.get("records_version", 0)):
+        flights = records.read(stale).where(all_present(ORIGIN_MONTH))
+        fresh = band_totals(flights.withColumn("ids", records.partition), ["ids", *ORIGIN_MONTH])
+        totals.replace_partitions(stale, fresh, {"records_version": records.table.version})
+    return merge_band_totals(totals.read(), ORIGIN_MONTH)
 
 
 def refresh_band_report(
@@ -118,73 +118,94 @@ def refresh_band_report(
 ) -> DataFrame:
     """Bring a stored band report up to date after corrections, replacing only touched groups.
 
-    The first run stores the report of the uncorrected records before it refreshes it.
+    The first run stores the report of the uncorrected records before it refreshes it. The job
+    shares its corrected records with ``merge_flight_changes`` in the same output folder.
     """
-    records = read_table(spark, data_dir, "flight_records")
-    report = VersionedTable(spark, f"{output_folder(spark, output_dir)}/refreshed_band_report")
+    output = output_folder(spark, output_dir)
+    report = VersionedTable(spark, f"{output}/refreshed_band_report")
     if not report.exists:
-        report.replace(_origin_month_report(records))
-    refresh_groups(report, records, read_table(spark, data_dir, "flight_changes"))
+        originals = read_table(spark, data_dir, "flight_records").where(all_present(ORIGIN_MONTH))
+        report.replace(band_report(originals, ORIGIN_MONTH), {"records_version": 0})
+    records = _corrected_records(spark, data_dir, output)
+    if records.table.written_since(report.note["records_version"]):
+        totals = VersionedTable(spark, f"{output}/band_totals", F.col("ids"))
+        with staged(summarize_bands(_current_totals(records, totals), ORIGIN_MONTH)) as current:
+            outdated = report.read().subtract(current).select(*ORIGIN_MONTH)
+            note = {"records_version": records.table.version}
+            report.replace_groups(outdated, current.subtract(report.read()), note)
     return report.read()
 
 
-def _with_batch(totals: DataFrame | None, flights: DataFrame) -> DataFrame:
-    """The carrier and origin totals, if there are any yet, after one more batch of flights."""
-    added = lateness_totals(flights, CARRIER_ORIGIN).withColumn("batches", F.lit(0))
-    both = added if totals is None else added.unionByName(totals, allowMissingColumns=True)
-    has_new_flights = F.bool_or(F.col("batches") == 0)
-    batches = (F.max("batches") + has_new_flights.cast("int")).alias("batches")
-    return with_lateness_figures(both.groupBy(*CARRIER_ORIGIN).agg(*merged_lateness(), batches))
+def _quarter_name(quarter: int) -> str:
+    return f"{quarter // 4}Q{quarter % 4 + 1}"
+
+
+def _quarter_start(day: dt.date) -> dt.date:
+    return day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1)
 
 
 class FlightStore:
-    """A clean flight table, partitioned by batch and month, and its carrier and origin summary."""
+    """A clean flight table, partitioned by batch and month, and its carrier and origin summary.
+
+    A batch is a calendar quarter of receipt. Its totals are kept apart from those of the others,
+    so that it can be loaded again while it is still filling.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._flights_path = f"{path}/flights"
+        self._totals = VersionedTable(spark, f"{path}/totals", F.col("quarter"))
         self._summary = VersionedTable(spark, f"{path}/summary")
 
     @property
     def loaded_batches(self) -> list[str]:
-        """The names of the batches that the table and the summary include, in order of loading."""
-        return list(self._summary.note.get("batches", {}))
+        """The names of the batches that the table includes, such as 2024Q1, oldest first."""
+        return [_quarter_name(quarter) for quarter in self._quarters]
 
-    def load(self, records: DataFrame, batch: Column) -> None:
-        """Add the batches among the records that are not loaded yet, in order of their names.
-
-        ``batch`` gives the name of a record's batch. One scan puts each new batch in a folder of
-        its own. Each is then recorded in the same step that adds it to the summary, without
-        reading earlier batches. After a stop at any point, loading again is therefore safe.
+    @property
+    def open_since(self) -> dt.date | None:
+        """The first day of the latest loaded batch, the only one that can still receive records."""
+        if not self._quarters:
+            return None
+        year, quarter = divmod(self._quarters[-1], 4)
+        return dt.date(year, 3 * quarter + 1, 1)
+
+    def load(self, records: DataFrame) -> None:
+        """Add or replace the batches of these records, which must hold all of each so far.
+
+        One scan puts each batch in a folder of its own. Each is then recorded in the same step
+        that stores its totals. After a stop at any point, loading again is therefore safe.
         """
-        named = records.withColumn("batch", batch)
-        sizes = dict(named.groupBy("batch").count().collect())
-        loaded = dict(self._summary.note.get("batches", {}))
-        for name, size in sizes.items():
-            if not _BATCH_NAME.fullmatch(name or ""):
-                raise ValueError(f"a batch name is letters, digits, '_' and '-', not {name!r}")
-            if size > loaded.get(name, size):
-                raise ValueError(f"batch {name} has grown since it was loaded; rebuild the store")
-        pending = sorted(sizes.keys() - loaded.keys())
-        if not pending:
-            return
-        flights = clean(named.where(F.col("batch").isin(pending)))
-        writer = flights.select("batch", "record_id", *FLIGHT_COLUMNS).write.mode("overwrite")
+        received = F.to_date("received_at")
+        numbers = records.select(F.year(received) * 4 + F.quarter(received) - 1).distinct()
+        name = F.concat_ws("Q", F.year(received), F.quarter(received)).alias("batch")
+        writer = clean(records).select(name, "record_id", *FLIGHT_COLUMNS).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch", "month")
         writer.parquet(self._flights_path)
-        for name in pending:
-            totals = self._summary.read() if self._summary.exists else None
-            loaded = loaded | {name: sizes[name]}
-            self._summary.replace(_with_batch(totals, self._read([name])), {"batches": loaded})
+        for (quarter,) in sorted(numbers.collect()):
+            note = {"quarters": sorted({*self._quarters, quarter})}
+            self._totals.replace_partitions([quarter], self._totals_of(quarter), note)
+        totals = self._totals.read() if self._totals.exists else self._totals_of(0)
+        batches = F.size(F.collect_set("quarter")).alias("batches")
+        merged = totals.groupBy(*CARRIER_ORIGIN).agg(*merged_lateness(), batches)
+        figures = with_lateness_figures(merged).select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
+        self._summary.replace(figures)
 
     def flights(self) -> DataFrame:
-        """The flights of the loaded batches, without those of a load that stopped midway."""
+        """The flights of the loaded batches, without a new one whose load stopped midway."""
         return self._read(self.loaded_batches)
 
     def summary(self) -> DataFrame:
         """The stored summary; ``batches`` counts the batches that added flights to a group."""
-        stored = self._summary.read() if self._summary.exists else _with_batch(None, self.flights())
-        return stored.select(*CARRIER_ORIGIN, *SUMMARY_COLUMNS, "batches")
+        return self._summary.read()
+
+    @property
+    def _quarters(self) -> list[int]:
+        return self._totals.note.get("quarters", [])
+
+    def _totals_of(self, quarter: int) -> DataFrame:
+        totals = lateness_totals(self._read([_quarter_name(quarter)]), CARRIER_ORIGIN)
+        return totals.withColumn("quarter", F.lit(quarter))
 
     def _read(self, batches: Sequence[str]) -> DataFrame:
         # A batch without a single clean flight has no folder.
@@ -197,17 +218,24 @@ class FlightStore:
 
 
 def incremental_flight_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: dt.date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: dt.date | None = None,
+    reload_from: dt.date | None = None,
 ) -> DataFrame:
     """Load the records quarter by quarter of receipt, keeping the carrier summary current.
 
-    A quarter is loaded once, and the job stops if a loaded one has grown. While a quarter is still
-    filling, pass a date in it as ``before`` to load only the complete ones.
+    A run reads the latest loaded quarter, which may have grown, and the newer ones. Older ones are
+    closed: if records are added with an earlier time of receipt, pass that date as
+    ``reload_from``. With ``before``, the quarter of that date and later ones are left out.
     """
     store = FlightStore(spark, f"{output_folder(spark, output_dir)}/flight_store")
-    records = read_table(spark, data_dir, "flight_records")
-    received = F.to_date("received_at")
+    records, received = read_table(spark, data_dir, "flight_records"), F.col("received_at")
+    if store.open_since is not None:
+        first_day = _quarter_start(min(store.open_since, reload_from or dt.date.max))
+        records = records.where(received >= F.lit(first_day).cast("timestamp_ntz"))
     if before is not None:
-        records = records.where(received < F.trunc(F.lit(before), "quarter"))
-    store.load(records, F.concat_ws("Q", F.year(received), F.quarter(received)))
+        records = records.where(received < F.lit(_quarter_start(before)).cast("timestamp_ntz"))
+    store.load(records)
     return store.summary()

@@ -54,6 +54,11 @@ class VersionedTable:
         """Whether any version was published."""
         return self._manifest.version > 0
 
+    @property
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._manifest.version
+
     @property
     def note(self) -> Mapping:
         """What the writer recorded together with the rows, such as the batches they include."""
@@ -61,13 +66,11 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
-        wanted = None if partitions is None else set(partitions)
-        return self._scan(
-            {
-                folder: [part for part in parts if wanted is None or part in wanted]
-                for folder, parts in self._manifest.folders.items()
-            }
-        )
+        return self._scan(self._manifest.folders, partitions)
+
+    def read_before_last(self, partitions: Iterable[int]) -> DataFrame:
+        """The rows of some partitions, without those that the latest update wrote."""
+        return self._scan(dict(sorted(self._manifest.folders.items())[:-1]), partitions)
 
     def last_written(self) -> tuple[DataFrame, list[int]]:
         """The rows that the latest update wrote, and the partitions they are in."""
@@ -75,6 +78,11 @@ class VersionedTable:
         parts = self._manifest.folders[folder]
         return self._scan({folder: parts}), parts
 
+    def written_since(self, version: int) -> list[int]:
+        """The partitions that hold rows of later updates than the given one."""
+        later = (name for name in self._manifest.folders if name > f"{version + 1:010d}")
+        return sorted({part for name in later for part in self._manifest.folders[name]})
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
         if self._partition is None:
@@ -150,13 +158,17 @@ class VersionedTable:
             placed.write.mode("append").partitionBy(_PARTITION).parquet(path)
         return [int(name.partition("=")[2]) for name in files.list_names(self._spark, path)]
 
-    def _scan(self, folders: Mapping[str, list[int]]) -> DataFrame:
+    def _scan(
+        self, folders: Mapping[str, list[int]], partitions: Iterable[int] | None = None
+    ) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
+        wanted = None if partitions is None else set(partitions)
         paths = [
             f"{self._path}/data/{folder}/{_PARTITION}={part}"
             for folder, parts in folders.items()
             for part in parts
+            if wanted is None or part in wanted
         ]
         return self._spark.read.schema(StructType.fromJson(self._manifest.schema)).parquet(*paths)
 

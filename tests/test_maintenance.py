@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from offblock.operators.changes import IDS_PER_RANGE
 from offblock.plans import maintenance_sql
 from offblock.plans.maintenance import (
     CorrectedRecords,
@@ -84,14 +85,48 @@ def test_a_refresh_follows_a_record_from_group_to_group(spark, tmp_path):
     assert origins_after(change(3, 1, hours=3, kind="delete")) == ["ORD"]
 
 
-def test_a_refresh_does_not_recompute_untouched_groups(spark, tmp_path):
+def test_a_refresh_takes_in_new_records_and_survives_stops(spark, tmp_path, stop_before_publishing):
     deliver(tmp_path, "flight_records", numbered_records({}, {"origin": "ORD"}))
     data_dir = deliver(tmp_path, "flight_changes", [])
     refresh_band_report(spark, data_dir, data_dir)
     deliver(tmp_path, "flight_records", [{**RECORD, "record_id": 3, "origin": "ORD"}])
     deliver(tmp_path, "flight_changes", [change(1, 1, hours=1, dep_delay=90.0)])
+    for update in (3, 2):
+        stop_before_publishing(update)
+        with pytest.raises(SuddenStop):
+            refresh_band_report(spark, data_dir, data_dir)
     report = refresh_band_report(spark, data_dir, data_dir)
-    assert_rows(report.select("origin", "flights_low"), [("JFK", 0), ("ORD", 1)])
+    assert_rows(report.select("origin", "flights_low"), [("JFK", 0), ("ORD", 2)])
+
+
+def test_a_repeat_writes_nothing_and_one_change_rewrites_one_partition(spark, tmp_path):
+    ids = [1, IDS_PER_RANGE, 2 * IDS_PER_RANGE]
+    deliver(tmp_path, "flight_records", [{**RECORD, "record_id": number} for number in ids])
+
+    def written_by(*changes):
+        before = set(tmp_path.rglob("part=*"))
+        data_dir = deliver(tmp_path, "flight_changes", changes)
+        refresh_band_report(spark, data_dir, data_dir)
+        return {(path.parts[-4], path.name) for path in set(tmp_path.rglob("part=*")) - before}
+
+    first = [change(number, number, hours=2, dest="SFO") for number in ids]
+    written_by(*first)
+    assert written_by(*first, change(7, 1, hours=1), change(8, 1, hours=-1)) == set()
+    assert written_by(change(9, IDS_PER_RANGE, hours=3, dep_delay=20.0)) == {
+        ("corrected_records", "part=1"),
+        ("band_totals", "part=1"),
+        ("refreshed_band_report", "part=0"),
+    }
+
+
+def test_a_record_that_comes_after_its_change_is_judged_like_any_other(spark, tmp_path):
+    deliver(tmp_path, "flight_records", [])
+    changes = [change(1, 1, hours=-1, dest="OLD"), change(2, 2, hours=0, dest="NEW")]
+    data_dir = deliver(tmp_path, "flight_changes", changes)
+    merge_flight_changes(spark, data_dir, data_dir)
+    deliver(tmp_path, "flight_records", numbered_records({}, {}, {}))
+    merged = merge_flight_changes(spark, data_dir, data_dir).select("record_id", "dest")
+    assert_rows(merged, [(1, "LAX"), (2, "NEW"), (3, "LAX")])
 
 
 def test_a_stopped_load_resumes_without_losing_or_doubling(
@@ -134,9 +169,16 @@ def test_a_batch_without_clean_flights_is_recorded_and_adds_nothing(spark, tmp_p
     assert FlightStore(spark, f"{data_dir}/flight_store").loaded_batches == ["2024Q1", "2024Q2"]
 
 
-def test_records_added_to_a_loaded_batch_stop_the_load_instead_of_being_lost(spark, tmp_path):
-    first, second = numbered_records({}, {})
-    data_dir = deliver(tmp_path, "flight_records", [first])
-    incremental_flight_load(spark, data_dir, data_dir)
-    with pytest.raises(ValueError, match="2024Q1 has grown"):
-        incremental_flight_load(spark, deliver(tmp_path, "flight_records", [second]), data_dir)
+def test_an_open_quarter_is_completed_and_a_closed_one_can_be_reloaded(spark, tmp_path):
+    april = {"received_at": dt.datetime(2024, 4, 1)}
+    first, rest, newer, backdated = numbered_records({}, {"arr_delay": 8.0}, april, {})
+
+    def summary_after(*records, **options):
+        data_dir = deliver(tmp_path, "flight_records", records)
+        summary = incremental_flight_load(spark, data_dir, data_dir, **options)
+        return summary.select("flight_count", "delay_max", "batches")
+
+    assert_rows(summary_after(first), [(1, 0.0, 1)])
+    assert_rows(summary_after(rest, newer), [(3, 8.0, 2)])
+    assert_rows(summary_after(backdated, reload_from=dt.date(2024, 2, 1)), [(4, 8.0, 2)])
+    assert FlightStore(spark, f"{tmp_path}/flight_store").flights().count() == 4
