@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.functions.numbers import finite
+from offblock.operators.changes import id_range
 from offblock.scratch import output_folder
 from offblock.sinks.datasets import write_parquet
 from offblock.sinks.versioned import VersionedTable
@@ -17,15 +18,6 @@ from offblock.streaming.runtime import append_once, batch_writer, catch_up
 HORIZON = dt.timedelta(days=14)
 
 
-def _records(events: DataFrame) -> DataFrame:
-    return events.where(F.col("change_id").isNull())
-
-
-def _changes(events: DataFrame) -> DataFrame:
-    """The corrections among the events; copies of one count once."""
-    return events.where(F.col("change_id").isNotNull()).drop("batch").distinct()
-
-
 def _impact(changes: DataFrame, records: DataFrame) -> DataFrame:
     lag = F.col("change.at") - F.col("record.at")
     return (
@@ -46,20 +38,25 @@ def change_impact_writer(records: DataFrame, changes: DataFrame, output: str) ->
     """Add each match to the folder ``matches``, in the batch that brings its second half.
 
     Either half may come arbitrarily late, so a stream-stream join could never evict a record
-    from the state store. Instead both streams are logged in periods of one ``HORIZON``, and a
-    batch is joined with the periods next to its own.
+    from the state store. Instead each stream is logged in a table of its own, by ranges of record
+    ids, and a batch reads only the ranges of its own rows.
     """
-    period = F.floor(F.unix_date(F.to_date("at")) / HORIZON.days)
-    log = VersionedTable(records.sparkSession, f"{output}/events", period)
+    record_log = VersionedTable(records.sparkSession, f"{output}/records", id_range())
+    change_log = VersionedTable(records.sparkSession, f"{output}/changes", id_range())
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new, periods = append_once(log, batch.withColumn("batch", F.lit(batch_id)), batch_id)
-        nearby = log.read(period + step for period in periods for step in (-1, 0, 1))
-        earlier_changes = _changes(nearby.where(F.col("batch") < batch_id))
-        new_changes = _changes(new).join(earlier_changes, "change_id", "left_anti")
-        matches = _impact(new_changes, _records(nearby))
-        matches = matches.union(_impact(earlier_changes, _records(new)))
-        write_parquet(matches, f"{output}/matches/batch={batch_id}")
+        events = batch.withColumn("batch", F.lit(batch_id))
+        is_change = F.col("change_id").isNotNull()
+        new_records, record_ranges = append_once(record_log, events.where(~is_change), batch_id)
+        arrived, change_ranges = append_once(change_log, events.where(is_change), batch_id)
+
+        def earlier_changes(ranges: list[int]) -> DataFrame:
+            return change_log.read(ranges).where(F.col("batch") < batch_id)
+
+        new_changes = arrived.join(earlier_changes(change_ranges), "change_id", "left_anti")
+        matches = _impact(new_changes, record_log.read(change_ranges))
+        matches = matches.union(_impact(earlier_changes(record_ranges), new_records))
+        write_parquet(matches.distinct(), f"{output}/matches/batch={batch_id}")
 
     compared = ("record_id", "arr_delay", "cancelled")
     receipts = records.select(*compared, F.col("received_at").alias("at"))

@@ -1,11 +1,11 @@
 """Watching airports for bursts of cancellations and heavy delays."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.functions.clock import (
-    date_of_minute,
+    MINUTES_PER_DAY,
     departure_minute,
     timestamp_of_minute,
     year_month,
@@ -15,10 +15,16 @@ from offblock.operators.cleaning import all_present
 from offblock.operators.ordered import with_run_start
 from offblock.operators.ranking import commonest
 from offblock.schema import CARRIER
-from offblock.scratch import cached, output_folder
+from offblock.scratch import cached, output_folder, staged
 from offblock.sinks.versioned import VersionedTable
 from offblock.sources.tables import stream_table
-from offblock.streaming.runtime import batch_note, batch_writer, catch_up, includes_batch
+from offblock.streaming.runtime import (
+    batch_note,
+    batch_writer,
+    catch_up,
+    includes_batch,
+    state_on_disk,
+)
 
 # A window raises an alert once this many departures, and this share of them, are disrupted.
 ALERT_FLIGHTS = 2
@@ -63,7 +69,8 @@ def stream_airport_delay_windows(
 ) -> DataFrame:
     """Flag sliding three-hour windows in which many of an airport's departures are disrupted."""
     output = f"{output_folder(spark, output_dir)}/live_delay_windows"
-    catch_up(delay_windows_writer(stream_table(spark, data_dir, "flight_records"), output))
+    with state_on_disk(spark):
+        catch_up(delay_windows_writer(stream_table(spark, data_dir, "flight_records"), output))
     return VersionedTable(spark, f"{output}/windows").read()
 
 
@@ -85,14 +92,42 @@ def _joined_by_new(parts: DataFrame) -> DataFrame:
     return placed.join(changed.select("origin", "stretch", "run_start"), ["origin", "stretch"])
 
 
+def _week(minute: Column) -> Column:
+    return F.floor(minute / (7 * MINUTES_PER_DAY))
+
+
+def _weeks_in_reach(arrived: DataFrame, longest_wave: int) -> list[int]:
+    """The weeks in which a stored wave can begin if one of the new cancellations touches it."""
+    minute = F.col("first_minute")
+    earliest, latest = minute - longest_wave - WAVE_GAP_MINUTES, minute + WAVE_GAP_MINUTES
+    weeks = arrived.select(F.explode(F.sequence(_week(earliest), _week(latest)))).distinct()
+    return [week for (week,) in weeks.collect()]
+
+
+def _add_to_waves(table: VersionedTable, arrived: DataFrame, note: dict[str, int]) -> None:
+    parts, longest = arrived.withColumn("is_new", F.lit(True)), table.note.get("longest_wave", 0)
+    if table.exists:
+        nearby = table.read(_weeks_in_reach(arrived, longest))
+        parts = parts.unionByName(nearby.withColumn("is_new", F.lit(False)))
+    with staged(_joined_by_new(parts)) as members:
+        start = F.col("run_start")
+        merged = members.groupBy("origin", start.alias("first_minute"), CARRIER, "code").agg(
+            F.max("last_minute").alias("last_minute"), F.sum("cancellations").alias("cancellations")
+        )
+        (span,) = members.agg(F.max(F.col("last_minute") - start)).first()
+        note = note | {"longest_wave": max(longest, span or 0)}
+        table.replace_groups(members.select(*_WAVE), merged, note)
+
+
 def cancellation_waves_writer(records: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``wave_parts`` current: each wave's cancellations per carrier and code.
 
     Spark's session windows either drop late rows or rewrite all sessions in every batch. Here a
-    batch replaces just the waves that it extends or joins, however old they are.
+    batch replaces just the waves that it extends or joins, however old they are. Waves are stored
+    by the week in which they begin, and the longest so far tells how far back a batch must look.
     """
-    year = F.year(date_of_minute(F.col("first_minute")))
-    table = VersionedTable(records.sparkSession, f"{output}/wave_parts", year)
+    week = _week(F.col("first_minute"))
+    table = VersionedTable(records.sparkSession, f"{output}/wave_parts", week)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if includes_batch(table, batch_id):
@@ -100,17 +135,8 @@ def cancellation_waves_writer(records: DataFrame, output: str) -> DataStreamWrit
         arrived = batch.groupBy(*_WAVE, CARRIER, "code").agg(
             F.max("first_minute").alias("last_minute"), F.count("*").alias("cancellations")
         )
-        parts = arrived.withColumn("is_new", F.lit(True))
-        if table.exists:
-            parts = parts.unionByName(table.read().withColumn("is_new", F.lit(False)))
-        with cached(arrived), cached(_joined_by_new(parts)) as members:
-            merged = members.groupBy(
-                "origin", F.col("run_start").alias("first_minute"), CARRIER, "code"
-            ).agg(
-                F.max("last_minute").alias("last_minute"),
-                F.sum("cancellations").alias("cancellations"),
-            )
-            table.replace_groups(members.select(*_WAVE), merged, batch_note(batch_id))
+        with cached(arrived):
+            _add_to_waves(table, arrived, batch_note(batch_id))
 
     cancellations = _departures(records.where(is_cancelled())).select(
         "origin", F.col("minute").alias("first_minute"), CARRIER, cancel_code().alias("code")

@@ -13,11 +13,17 @@ from offblock.operators.changes import newest
 from offblock.operators.cleaning import all_present
 from offblock.operators.lateness import lateness_totals, summarize_lateness
 from offblock.schema import CARRIER, CARRIER_ORIGIN, FLIGHT_KEY, ORIGIN_MONTH
-from offblock.scratch import cached, output_folder
+from offblock.scratch import cached, output_folder, staged
 from offblock.sinks.versioned import VersionedTable
 from offblock.sources.lines import usable_lines
 from offblock.sources.tables import stream_table
-from offblock.streaming.runtime import append_once, batch_writer, catch_up
+from offblock.streaming.runtime import (
+    append_once,
+    batch_note,
+    batch_writer,
+    catch_up,
+    includes_batch,
+)
 
 
 def _report_writer(
@@ -92,20 +98,37 @@ def daily_status(records: DataFrame) -> DataFrame:
     )
 
 
+def _shift_status(report: VersionedTable, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+    """Take what some flights used to count for out of the report, and put in their new share."""
+    keys, figures = new.columns[:2], new.columns[2:]
+    with staged(new) as added:
+        terms = added.union(old.select(*keys, *(-F.col(name) for name in figures)))
+        if report.exists:
+            stored = report.read(report.partitions_of(added))
+            terms = terms.union(stored.join(added, keys, "left_semi"))
+        sums = terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+        # A subtraction can leave a rounding error where nothing is left to count.
+        late_minutes = F.when(F.col("late_flights") > 0, F.col("late_minutes")).otherwise(0.0)
+        shifted = sums.withColumn("late_minutes", late_minutes)
+        report.replace_groups(added.select(*keys), shifted, batch_note(batch_id))
+
+
 def daily_status_writer(records: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``report`` equal to the ``daily_status`` of all records so far.
 
     Any flight may be delivered again, so all must be remembered. They are too many for the state
-    store and go to an append-only table, of which a batch reads only the days that it touches.
+    store and go to an append-only table by day. A batch looks up only its own flights there, and
+    adds to the report the difference that its records make to them.
     """
-    log = VersionedTable(records.sparkSession, f"{output}/records", year_month("fl_date"))
-    report = VersionedTable(records.sparkSession, f"{output}/report", F.year("fl_date"))
+    log = VersionedTable(records.sparkSession, f"{output}/records", F.unix_date("fl_date"))
+    report = VersionedTable(records.sparkSession, f"{output}/report", year_month("fl_date"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        arrived, months = append_once(log, batch, batch_id)
-        dates = [row.fl_date for row in arrived.select("fl_date").distinct().collect()]
-        touched = log.read(months).where(F.col("fl_date").isin(dates))
-        report.upsert(daily_status(touched), ["fl_date", CARRIER])
+        if includes_batch(report, batch_id):
+            return
+        arrived, days = append_once(log, batch, batch_id)
+        known = log.read_before_last(days).join(arrived, list(FLIGHT_KEY), "left_semi")
+        _shift_status(report, daily_status(known), daily_status(known.union(arrived)), batch_id)
 
     deliveries = records.where(all_present(FLIGHT_KEY)).select(
         *FLIGHT_KEY, "received_at", "record_id", "cancelled", "arr_delay"

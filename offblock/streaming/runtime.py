@@ -6,13 +6,17 @@ After a stop Spark replays the unfinished batch, and every job handles a batch s
 changes nothing. No job sets a watermark, because no record is too late to count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.sinks.versioned import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_writer(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str
@@ -31,6 +35,17 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams first started in the ``with`` block keep their state in RocksDB, not on the heap."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def includes_batch(table: VersionedTable, batch_id: int) -> bool:
     """Whether an update noted with ``batch_note`` has already put this batch in the table."""
     return table.note.get("batch", -1) >= batch_id

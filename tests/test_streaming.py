@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from offblock.catalog import JOBS
+from offblock.operators.changes import IDS_PER_RANGE
 from offblock.sinks.versioned import RETAINED_VERSIONS, VersionedTable
 from offblock.sources.tables import stream_table
 from offblock.streaming import results_sql
@@ -46,6 +49,7 @@ STOPS = [
     ("stream_carrier_origin_summary", 2),
     ("stream_origin_month_bands", 2),
     ("stream_daily_carrier_status", 2),
+    ("stream_change_impact", 2),
 ]
 
 
@@ -94,6 +98,46 @@ def test_a_backlog_is_worked_off_in_many_batches_some_empty(spark, awkward_table
     assert_matches_sql(waves, awkward_tables, results_sql.STREAM_CANCELLATION_WAVES)
 
 
+@pytest.mark.parametrize(
+    ("name", "read", "written"),
+    [
+        ("stream_cancellation_waves", {"wave_parts": 2843}, {"wave_parts": 2843}),
+        ("stream_daily_carrier_status", *[{"records": 19905, "report": 202407}] * 2),
+        ("stream_change_impact", {"changes": 26}, {"records": 26}),
+    ],
+)
+def test_one_more_record_after_a_year_touches_only_its_partitions(
+    spark, tmp_path, monkeypatch, name, read, written
+):
+    def record(week, number):
+        monday = dt.date(2024, 1, 1) + dt.timedelta(weeks=week)
+        record_id = week * IDS_PER_RANGE + number
+        return {**RECORD, "record_id": record_id, "fl_date": monday, "cancelled": 1}
+
+    def partitions(paths):
+        return {(path.parts[-5], int(path.parent.name.removeprefix("part="))) for path in paths}
+
+    year = [record(week, 0) for week in range(52)]
+    upsert = {"change_kind": "upsert", "changed_at": RECORD["received_at"]}
+    changes = [{**row, **upsert, "change_id": row["record_id"]} for row in year]
+    deliver(tmp_path, "flight_changes", changes)
+    data_dir = deliver(tmp_path, "flight_records", year)
+    JOBS[name](spark, data_dir, data_dir)
+
+    before, scanned, scan = set(tmp_path.rglob("part=*/part-*")), [], VersionedTable._scan
+
+    def recording(table, *args):
+        rows = scan(table, *args)
+        if spark.streams.active:
+            scanned.extend(Path(urlparse(uri).path) for uri in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_scan", recording)
+    JOBS[name](spark, deliver(tmp_path, "flight_records", [record(26, 1)]), data_dir)
+    assert partitions(before.intersection(scanned)) == read.items()
+    assert partitions(set(tmp_path.rglob("part=*/part-*")) - before) == written.items()
+
+
 def test_a_file_that_keeps_an_old_modification_time_is_not_overlooked(spark, tmp_path):
     recent, restored = numbered_records({}, {})
     data_dir = deliver(tmp_path, "flight_records", [recent])
