@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.flights import is_cancelled, is_delayed, is_heavily_delayed
+from offblock.scratch import materialize
 from offblock.sources.tables import read_table
 
-# A day is compared with this many days on either side. A gap in an airport's records longer
-# than that is a closed season rather than missing data.
+# A day is compared with this many days on either side. Missing days in a longer row than that are
+# reported as a long gap: a closed season, or a feed that has stopped.
 SEASON_DAYS = 21
 
 # The counts that are watched besides the traffic, and the reason given when one is too high.
@@ -26,13 +27,19 @@ _COUNTS = ("flight_count", *_TROUBLES)
 _SEASON_PRIOR = 200
 _WEEKDAY_PRIOR = 20
 
+# Days without records are missing, rather than quiet by chance, if this many flights were due.
+_MISSING_FLIGHTS = 10
+
 # Turns the median of absolute normal deviates into their standard deviation.
 _MEDIAN_TO_SIGMA = 1.4826
 
 
 def _airport_days(records: DataFrame) -> DataFrame:
-    """The daily counts per airport, with zeros for the days missing within its season."""
-    recorded = (
+    """The counts of each airport on every day from its first up to the last of any airport.
+
+    ``missing_days`` is the length of the gap that a day lies in, and 0 if it is not missing.
+    """
+    recorded = materialize(
         records.dropna(subset=["origin", "fl_date"])
         .groupBy("origin", F.unix_date("fl_date").alias("recorded_day"))
         .agg(
@@ -43,24 +50,38 @@ def _airport_days(records: DataFrame) -> DataFrame:
         )
     )
     this = F.col("recorded_day")
-    gap_end = F.lead(this).over(Window.partitionBy("origin").orderBy(this)) - 1
+    last_day = F.lit(recorded.agg(F.max(this)).first()[0]).cast("int")
+    calendar = Window.partitionBy("origin").orderBy(this)
+    gap = F.coalesce(F.lead(this).over(calendar) - 1, last_day) - this
+    # Every recorded day has one flight, so only the further ones show how busy an airport is.
+    daily = F.avg("flight_count").over(calendar.rowsBetween(-SEASON_DAYS, SEASON_DAYS)) - 1
+    is_recorded = F.col("day") == this
+    is_missing = ~is_recorded & (F.col("gap") * F.col("daily") >= _MISSING_FLIGHTS)
     return (
-        recorded.withColumn("until", F.when(gap_end - this <= SEASON_DAYS, gap_end).otherwise(this))
-        .withColumn("day", F.explode(F.sequence(this, "until")))
+        recorded.withColumns({"gap": gap, "daily": daily})
+        .withColumn("day", F.explode(F.sequence(this, this + F.col("gap"))))
         .select(
             "origin",
             "day",
-            *(F.when(F.col("day") == this, F.col(n)).otherwise(0).alias(n) for n in _COUNTS),
+            F.when(is_missing, F.col("gap")).otherwise(0).alias("missing_days"),
+            *(F.when(is_recorded, F.col(name)).otherwise(0).alias(name) for name in _COUNTS),
         )
     )
 
 
+def _unless_missing(value: Column) -> Column:
+    return F.when(F.col("missing_days") == 0, value)
+
+
 def _with_expectations(days: DataFrame) -> DataFrame:
-    """Add ``expected_<count>``: the level of the days around, times the weekday's factor."""
+    """Add ``expected_<count>``: the level of the days around, times the weekday's factor.
+
+    Missing days get an expectation, but nothing is learned from them.
+    """
     airport = Window.partitionBy("origin")
     season = airport.orderBy("day").rangeBetween(-SEASON_DAYS, SEASON_DAYS)
     weekday = Window.partitionBy("origin", F.pmod("day", F.lit(7)))
-    flights = F.col("flight_count")
+    flights, observed = F.col("flight_count"), _unless_missing(F.lit(1)).otherwise(0)
 
     def around(value: Column) -> Column:
         return F.sum(value).over(season) - value
@@ -70,13 +91,14 @@ def _with_expectations(days: DataFrame) -> DataFrame:
 
     def seasonal(name: str) -> Column:
         if name == "flight_count":
-            return (around(flights) + F.avg(flights).over(airport)) / (around(F.lit(1)) + 1)
+            usual = F.avg(_unless_missing(flights)).over(airport)
+            return (around(flights) + usual) / (around(observed) + 1)
         events = around(F.col(name)) + yearly_rate(name) * _SEASON_PRIOR
         return flights * events / (around(flights) + _SEASON_PRIOR)
 
     def on_weekday(name: str) -> Column:
         level = F.col(f"expected_{name}")
-        seen, foreseen = F.sum(name).over(weekday), F.sum(level).over(weekday)
+        seen, foreseen = F.sum(name).over(weekday), F.sum(level * observed).over(weekday)
         return level * (seen + _WEEKDAY_PRIOR) / (foreseen + _WEEKDAY_PRIOR)
 
     levels = days.withColumns({f"expected_{name}": seasonal(name) for name in _COUNTS})
@@ -84,8 +106,11 @@ def _with_expectations(days: DataFrame) -> DataFrame:
 
 
 def _surprise(name: str) -> Column:
-    """The signed Poisson deviance of a count: close to standard normal, even for small counts."""
-    seen, expected = F.col(name), F.col(f"expected_{name}")
+    """The signed Poisson deviance of a count: close to standard normal, even for small counts.
+
+    A missing day is judged together with the rest of its gap.
+    """
+    seen, expected = F.col(name), F.col(f"expected_{name}") * F.greatest("missing_days", F.lit(1))
     divergence = F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) - seen + expected
     return F.signum(seen - expected) * F.sqrt(F.greatest(divergence * 2, F.lit(0.0)))
 
@@ -100,7 +125,7 @@ def unusual_days(records: DataFrame, threshold: float) -> DataFrame:
     days = days.withColumns({f"z_{name}": _surprise(name) for name in _COUNTS})
 
     def standardised(name: str) -> Column:
-        typical = F.median(F.abs(f"z_{name}")).over(Window.partitionBy("origin"))
+        typical = F.median(_unless_missing(F.abs(f"z_{name}"))).over(Window.partitionBy("origin"))
         return F.col(f"z_{name}") / F.greatest(typical * _MEDIAN_TO_SIGMA, F.lit(1.0))
 
     days = days.withColumns({f"z_{name}": standardised(name) for name in _COUNTS})
@@ -110,13 +135,15 @@ def unusual_days(records: DataFrame, threshold: float) -> DataFrame:
         *(F.struct(z.alias("score"), F.lit(reason).alias("reason")) for reason, z in scores.items())
     )
     is_unusual = worst["score"] >= threshold
+    reason = F.when(F.col("missing_days") > SEASON_DAYS, "long_gap").otherwise(worst["reason"])
     return days.select(
         "origin",
         F.date_from_unix_date("day").alias("fl_date"),
         *(column for name in _COUNTS for column in (name, f"expected_{name}")),
         worst["score"].alias("score"),
         is_unusual.alias("is_unusual"),
-        F.when(is_unusual, worst["reason"]).alias("reason"),
+        F.when(is_unusual, reason).alias("reason"),
+        "missing_days",
     )
 
 
@@ -125,7 +152,7 @@ def detect_unusual_airport_days(
 ) -> DataFrame:
     """Learn each airport's normal day by season and weekday, and flag the days that depart from it.
 
-    Returns every airport day with its actual and expected counts, a score and, if the score
-    reaches the threshold, the reason.
+    Returns every day from an airport's first to the table's last, with its actual and expected
+    counts, a score and, if the score reaches the threshold, the reason.
     """
     return unusual_days(read_table(spark, data_dir, "flight_records"), threshold)

@@ -15,10 +15,6 @@ from offblock.models.training import CUTOFF, split_at
 from offblock.scratch import staged
 from offblock.sources.tables import read_table
 
-# A flight that gains or loses more than this on the way is a diversion or a typing error, and
-# counts in training as if it were at this bound.
-_MAX_MINUTES_EN_ROUTE = 120.0
-
 # A trace of ridge penalty keeps the equations solvable when an input is constant or redundant.
 _RIDGE = 1e-6
 
@@ -62,8 +58,7 @@ class ArrivalDelayModel:
 
         Least squares needs only the number of flights and their mean loss for each distinct input.
         """
-        bound, inputs = F.lit(_MAX_MINUTES_EN_ROUTE), _inputs()
-        lost = F.greatest(-bound, F.least(bound, F.col("arr_delay") - F.col("dep_delay")))
+        inputs, lost = _inputs(), F.col("arr_delay") - F.col("dep_delay")
         known = flights.where(is_finite("dep_delay") & is_finite("arr_delay")).withColumns(inputs)
         distinct = known.groupBy(*inputs).agg(F.count("*").alias("n"), F.avg(lost).alias("label"))
         with staged(distinct) as cases:

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 
@@ -18,8 +18,8 @@ from offblock.scratch import staged
 # By default, models learn from the flights before this day and score those from this day on.
 CUTOFF = dt.date(2024, 10, 1)
 
-# A category's values are hashed to this many buckets, which bounds the size of a model.
-_BUCKETS = 1 << 14
+# By default, a category's values are hashed to this many buckets.
+BUCKETS = 1 << 14
 
 _MAX_ITERATIONS = 40
 _TOLERANCE = 1e-5
@@ -30,17 +30,18 @@ def split_at(records: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]
     return records.where(F.col("fl_date") < cutoff), records.where(F.col("fl_date") >= cutoff)
 
 
-def _bucket(category: str) -> Column:
-    return F.pmod(F.xxhash64(category), F.lit(_BUCKETS)).cast("int")
+def _bucket(category: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(category), F.lit(buckets)).cast("int")
 
 
 def _measure(name: str) -> Column:
     return F.coalesce(name, F.lit(0.0))
 
 
-def _constants(values: Iterable[float], kind: str) -> Column:
-    """A constant array. ``lit`` would make one call to the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+def _by_bucket(values: Mapping[int, float], buckets: int) -> Column:
+    """A constant array with 0 for absent buckets. ``lit`` would call the JVM for every element."""
+    dense = [values.get(bucket, 0) for bucket in range(buckets)]
+    return F.from_json(F.lit(json.dumps(dense)), "array<double>")
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class Classifier:
     measures: Sequence[str]
     intercepts: Sequence[float]
     weights: Sequence[Sequence[float]]
+    buckets: int = BUCKETS
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file."""
@@ -77,10 +79,9 @@ class Classifier:
 
     def _log_odds(self, intercept: float, weights: Sequence[float]) -> Column:
         total, remaining = F.lit(intercept), iter(weights)
-        for name, buckets in self.vocabulary.items():
-            values = _constants(islice(remaining, len(buckets)), "double")
-            effects = F.map_from_arrays(_constants(buckets, "int"), values)
-            total += F.coalesce(effects[_bucket(name)], F.lit(0.0))
+        for name, seen in self.vocabulary.items():
+            effects = dict(zip(seen, islice(remaining, len(seen)), strict=True))
+            total += _by_bucket(effects, self.buckets)[_bucket(name, self.buckets)]
         for name, weight in zip(self.measures, remaining, strict=True):
             total += _measure(name) * weight
         return total
@@ -92,13 +93,15 @@ class Learner:
 
     Null is a category like any other, an unseen category has no effect, and a null measure is 0.
     ``effect_size`` is the typical size of a weight, in log odds: rarely seen categories are shrunk
-    towards zero accordingly.
+    towards zero accordingly. The values of a category are hashed to ``buckets`` weights, which
+    bounds the model's size; values that share a bucket share their weight.
     """
 
     classes: int
     effect_size: float
     categories: Sequence[str]
     measures: Sequence[str] = ()
+    buckets: int = BUCKETS
 
     def fit(self, examples: DataFrame) -> Classifier:
         """Learn from the rows with a ``label``, counted from 0.
@@ -106,7 +109,7 @@ class Learner:
         Equal examples are merged into one weighted row, so the optimiser's passes read distinct
         examples only.
         """
-        inputs = {name: _bucket(name) for name in self.categories}
+        inputs = {name: _bucket(name, self.buckets) for name in self.categories}
         inputs |= {name: _measure(name) for name in self.measures}
         labelled = examples.where(F.col("label").isNotNull()).withColumns(inputs)
         with staged(labelled.groupBy(*inputs, "label").count()) as weighted:
@@ -123,9 +126,9 @@ class Learner:
     def _regression(self, weighted: DataFrame, total: int) -> Classifier:
         seen = (F.sort_array(F.collect_set(name)).alias(name) for name in self.categories)
         vocabulary, slots = weighted.agg(*seen).first().asDict(), weighted
-        for name, buckets in vocabulary.items():
-            slot = F.array_position(_constants(buckets, "int"), F.col(name)) - 1
-            slots = slots.withColumn(name, slot)
+        for name, used in vocabulary.items():
+            slot_of = _by_bucket({bucket: slot for slot, bucket in enumerate(used)}, self.buckets)
+            slots = slots.withColumn(name, slot_of[F.col(name)])
         encoded = [f"{name}_encoded" for name in vocabulary]
         encoder = OneHotEncoder(inputCols=list(vocabulary), outputCols=encoded, dropLast=False)
         assembler = VectorAssembler(inputCols=[*encoded, *self.measures], outputCol="features")
@@ -139,4 +142,6 @@ class Learner:
         intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
         if fitted.numClasses > 2:
             intercepts, weights = intercepts[1:] - intercepts[0], weights[1:] - weights[0]
-        return Classifier(vocabulary, list(self.measures), intercepts.tolist(), weights.tolist())
+        return Classifier(
+            vocabulary, list(self.measures), intercepts.tolist(), weights.tolist(), self.buckets
+        )

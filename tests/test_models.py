@@ -180,6 +180,33 @@ def test_planted_incidents_are_flagged_but_seasons_and_weekends_are_not(spark, t
     )
 
 
+def test_every_missing_day_is_flagged_and_no_day_beside_a_gap(spark, tmp_path):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(step) for step in range(120)]
+    gaps = {"END": days[-5:], "G21": days[40:61], "G22": days[40:62], "G60": days[30:90], "ALL": []}
+    records = [
+        {"origin": origin, "fl_date": day}
+        for origin, gap in gaps.items()
+        for day in set(days) - set(gap)
+        for _ in range(50)
+    ]
+    records += [{"origin": "WEEKLY", "fl_date": day} for day in days[::7]]
+    data_dir = deliver(tmp_path, "flight_records", numbered_records(*records))
+    flagged = detect_unusual_airport_days(spark, data_dir).where("is_unusual")
+    expected = [
+        (origin, day, "long_gap" if len(gap) > 21 else "low_traffic", len(gap))
+        for origin, gap in gaps.items()
+        for day in gap
+    ]
+    assert_rows(flagged.select("origin", "fl_date", "reason", "missing_days"), expected)
+
+
+def test_long_losses_on_the_way_are_learned_in_full(spark, tmp_path):
+    past = [{"taxi_out": minutes, "arr_delay": 1.0 * minutes} for minutes in (10, 200, 400)]
+    records = numbered_records(*past, {"taxi_out": 300, "fl_date": dt.date(2024, 11, 1)})
+    predicted = JOBS["predict_arrival_delay"](spark, deliver(tmp_path, "flight_records", records))
+    assert predicted.first().predicted_delay == pytest.approx(300, abs=0.1)
+
+
 def test_every_odd_airport_day_gets_a_finite_score(spark, awkward_tables):
     days = detect_unusual_airport_days(spark, awkward_tables).toPandas()
     dated = "SELECT 1 FROM flight_records WHERE origin IS NOT NULL AND fl_date IS NOT NULL"
