@@ -15,7 +15,7 @@ def trace_chains(
     """The rows that continue a chain, with the ``label`` of its ``root`` and their ``depth`` in it.
 
     Within a group, a row continues the chain of the row before it if what it ``takes`` equals what
-    that row ``gives``. A group of more than ``piece_rows`` rows is traced in pieces, and the chains
+    that row ``gives``. A group that ``split_crowded`` picks is traced in pieces, and the chains
     that cross a cut are then joined through the first and last row of each piece.
     """
     ordinary, crowded = split_crowded(rows, keys, order, piece_rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.flights import flown_delay, is_flown, lateness
 from offblock.functions.numbers import is_finite
+from offblock.operators.changes import newest_per_flight
 from offblock.operators.quantiles import medians_and_deviations, percentiles, value_counts
 from offblock.schema import CARRIER, CARRIER_ORIGIN, ROUTE
 from offblock.scratch import materialize
@@ -27,11 +28,14 @@ def block_time_overruns(
     """Tell per carrier and route how many minutes flights take beyond their scheduled duration.
 
     Adding ``p80`` to the timetable would bring in four of five punctual departures on time. A
-    negative figure is padding that could be taken out.
+    negative figure is padding that could be taken out. Each flight counts once, by its newest
+    record, and a diverted one not at all, since it did not fly the route.
     """
     service = [CARRIER, *ROUTE]
-    overrun = flown_delay("arr_delay") - flown_delay("dep_delay")
-    counts = value_counts(read_table(spark, data_dir, "flights"), service, overrun)
+    records = read_table(spark, data_dir, "flight_records")
+    latest = newest_per_flight(records, ["dest", "cancelled", "diverted", "dep_delay", "arr_delay"])
+    flights = latest.dropna(subset=service).where(~F.col("diverted").eqNullSafe(1))
+    counts = value_counts(flights, service, flown_delay("arr_delay") - flown_delay("dep_delay"))
     return percentiles(counts, service, percents).withColumnRenamed("size", "flight_count")
 
 

@@ -18,8 +18,15 @@ SELECT op_unique_carrier, origin, dest, len(overruns) AS flight_count,
     {percentiles_of("overruns", 50, 80, 95)}
 FROM (
     SELECT op_unique_carrier, origin, dest, list_sort(list(arr_delay - dep_delay)) AS overruns
-    FROM flights
-    WHERE {BANDED} AND isfinite(arr_delay)
+    FROM (
+        FROM flight_records
+        QUALIFY fl_date IS NULL OR op_carrier_fl_num IS NULL OR row_number() OVER (
+            PARTITION BY fl_date, op_unique_carrier, op_carrier_fl_num, origin
+            ORDER BY received_at DESC, record_id DESC
+        ) = 1
+    )
+    WHERE {BANDED} AND isfinite(arr_delay) AND diverted IS DISTINCT FROM 1
+        AND op_unique_carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
     GROUP BY ALL
 )
 """

@@ -18,6 +18,7 @@ from offblock.functions.flights import (
 )
 from offblock.functions.numbers import is_finite
 from offblock.operators.chains import trace_chains
+from offblock.operators.changes import newest_per_flight
 from offblock.operators.cleaning import all_present
 from offblock.operators.connections import count_connections
 from offblock.operators.ordered import (
@@ -73,12 +74,13 @@ def taxi_queue_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``peak_at`` is the first minute in which an aircraft left its gate into a queue of that length.
     Overlaps are never listed: a flight adds one when it leaves and takes it off when it lifts off.
-    A departure more than a week from its schedule is a typing error and joins no queue.
+    Each flight counts once, by its newest record, and with any delay that a timestamp can express.
     """
-    flights = _scheduled(spark, data_dir, "origin").where(
-        is_flown() & (F.abs("dep_delay") <= 7 * MINUTES_PER_DAY) & (F.col("taxi_out") > 0)
-    )
-    leaves = F.col("minute") + F.floor("dep_delay")
+    records = read_table(spark, data_dir, "flight_records").dropna(subset=["origin", "fl_date"])
+    leaves = F.try_add(departure_minute(), F.floor(flown_delay("dep_delay")))
+    has_timestamp = F.try_multiply(F.expr("INTERVAL 1 MINUTE"), leaves).isNotNull()
+    flights = newest_per_flight(records, ["crs_dep_time", "cancelled", "dep_delay", "taxi_out"])
+    flights = flights.where(has_timestamp & (F.col("taxi_out") > 0))
     moves = F.posexplode(F.array(leaves + F.col("taxi_out"), leaves)).alias("joins", "at")
     minutes = materialize(
         flights.select("origin", moves)
@@ -158,7 +160,8 @@ def knock_on_delay_chains(
     """Trace delay handed from leg to leg of a flight number back to the leg where it began.
 
     A leg inherits delay if it leaves late from where the leg before it arrived late. A flight
-    number with more than ``piece_rows`` records in a day is spread over several tasks.
+    number's day is spread over several tasks if it has more than ``piece_rows`` records and more
+    than a 16,384th of the table.
     """
     keys = ["fl_date", CARRIER, "op_carrier_fl_num"]
     legs = _scheduled(spark, data_dir, *keys).select(

@@ -16,12 +16,20 @@ WHERE origin IS NOT NULL
 """
 
 TAXI_QUEUE_PEAKS = f"""
-WITH taxiing AS (
+WITH superseded AS (
+    SELECT record_id
+    FROM flight_records
+    WHERE op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY fl_date, op_unique_carrier, op_carrier_fl_num, origin
+        ORDER BY received_at DESC, record_id DESC
+    ) > 1
+), taxiing AS (
     SELECT record_id, origin,
         departure + to_minutes(try_cast(floor(dep_delay) AS INTEGER)) AS leaves,
         leaves + to_minutes(taxi_out) AS lifts_off
-    FROM {SCHEDULED}
-    WHERE cancelled = 0 AND abs(dep_delay) <= 7 * 1440 AND taxi_out > 0
+    FROM {SCHEDULED} ANTI JOIN superseded USING (record_id)
+    WHERE cancelled = 0 AND isfinite(dep_delay) AND taxi_out > 0
 ), queues AS (
     SELECT origin, this.leaves, count(*) AS queue
     FROM taxiing AS this JOIN taxiing AS other USING (origin)
