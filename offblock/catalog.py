@@ -14,15 +14,18 @@ from offblock.models import (
 )
 from offblock.plans import (
     band_views,
+    comparisons,
     deliveries,
     distributions,
     estimates,
+    history,
     maintenance,
     network,
     preparation,
     quality,
     rankings,
     reports,
+    rotations,
     summaries,
     timetable,
     trends,
@@ -69,6 +72,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         rankings.carrier_airport_benchmark,
         rankings.worst_airports_by_month,
         rankings.longest_delays,
+        comparisons.sql_carrier_head_to_head,
+        comparisons.explain_late_rate_change,
+        comparisons.airports_disrupted_together,
         trends.carrier_origin_month_trend,
         trends.route_service_seasons,
         trends.chronic_late_services,
@@ -85,6 +91,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         timetable.missed_connections,
         timetable.rebooking_wait,
         timetable.knock_on_delay_chains,
+        rotations.aircraft_rotation_delays,
         network.airport_importance,
         network.daily_network_components,
         network.fewest_legs,
@@ -92,6 +99,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         maintenance.merge_flight_changes,
         maintenance.refresh_band_report,
         maintenance.incremental_flight_load,
+        history.flight_record_history,
         ingestion.stream_clean_flights,
         live_reports.stream_carrier_origin_summary,
         live_reports.stream_origin_month_bands,

@@ -17,6 +17,7 @@ from offblock.plans.reports import (
     REPORT_KINDS,
     run_report,
     write_band_file,
+    write_table_report,
     write_text_report,
 )
 from offblock.session import build_session
@@ -56,6 +57,12 @@ def _bands(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{path} and {path}.txt"
 
 
+def _table(spark: SparkSession, args: argparse.Namespace) -> str:
+    path = f"{args.output_dir}/origin_month"
+    write_table_report(spark, path, f"{path}.txt", args.flights)
+    return f"{path} and {path}.txt"
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> str:
     path = f"{args.output_dir}/results/sql"
     write_parquet(query_flights(spark, args.flights, args.statement, dict(args.set)), path)
@@ -146,6 +153,11 @@ def build_parser() -> argparse.ArgumentParser:
     bands.add_argument("output_dir", type=_path, help="the file goes to origin_month_file in here")
     bands.set_defaults(run=_bands)
 
+    table = commands.add_parser("table", help="declare any Parquet flights a table and report it")
+    table.add_argument("flights", type=_path, help="the location of the table")
+    table.add_argument("output_dir", type=_path, help="the report goes to origin_month in here")
+    table.set_defaults(run=_table)
+
     sql = commands.add_parser("sql", help="run your own SQL on any Parquet flights")
     sql.add_argument("flights", type=_path, help="the statement sees them as the view flights")
     sql.add_argument("statement", help="a query, in which :NAME stands for a parameter")

@@ -51,6 +51,36 @@ def with_running_sums(
     return rows.join(handover, piece_keys).withColumns(running).drop("_piece")
 
 
+def with_nearest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    piece: Column,
+    ahead: bool = False,
+    **values: Column,
+) -> DataFrame:
+    """Add, for each name, its nearest non-null value in the group's earlier rows, or those ahead.
+
+    ``piece`` must never fall as ``order`` rises, and neither it nor a key may be null. The rows
+    are read twice, so they should be stored or cheap.
+    """
+    rows, piece_keys = rows.withColumn("_piece", piece), [*keys, "_piece"]
+    direction, outermost = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
+    across = rows_before(Window.partitionBy(*keys).orderBy(direction("_piece")))
+    within = rows_before(Window.partitionBy(*piece_keys).orderBy(*map(direction, order)))
+    edges = (
+        outermost(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
+        for name, value in values.items()
+    )
+    handover = (
+        rows.groupBy(*piece_keys)
+        .agg(*edges)
+        .withColumns({name: F.last(name, True).over(across) for name in values})
+    )
+    nearest = {name: F.coalesce(F.last(v, True).over(within), name) for name, v in values.items()}
+    return rows.join(handover, piece_keys).withColumns(nearest).drop("_piece")
+
+
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int = PIECE_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -59,6 +89,10 @@ def split_crowded(
     For data whose groups are nearly always small. Rows are counted per hash bucket of their key,
     which takes a tiny shuffle and gives a bounded answer. Only the rows of overfull buckets are
     range-partitioned into even pieces. The cuts come from a sample, so read those rows only once.
+
+    A bucket is overfull with more than ``piece_rows`` rows and over four times its fair share, that
+    is a 16,384th of all rows. Pieces have about ``piece_rows`` rows, or a 20,000th of the crowded
+    rows if that is more.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
     census = materialize(rows.groupBy(bucket.alias("bucket")).count())

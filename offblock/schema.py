@@ -71,6 +71,16 @@ TABLE_SCHEMAS = {
         change_kind=StringType(),
         **_FLIGHT_TYPES,
     ),
+    "aircraft_legs": _struct(
+        leg_id=LongType(),
+        received_at=TimestampNTZType(),
+        aircraft_id=LongType(),
+        fl_date=DateType(),
+        **_FLIGHT_TYPES,
+        crs_dep_time=IntegerType(),
+        crs_elapsed_time=IntegerType(),
+        diverted=IntegerType(),
+    ),
     "airports": _struct(airport_code=StringType(), city_name=StringType(), state_name=StringType()),
     "carriers": _struct(
         carrier_code=StringType(), carrier_name=StringType(), carrier_group=StringType()

@@ -152,6 +152,12 @@ def write_awkward_tables(folder: Path, size: int, seed: int = 7) -> str:
     deliver(folder, "flight_lines", [{"line_id": n, "line_text": _line(rng)} for n in range(size)])
     deliver(folder, "flight_files", _files(rng, size // 30))
     deliver(folder, "events", _events(rng, size))
+    legs = [
+        {**_record(rng, leg), "leg_id": leg, "aircraft_id": rng.choice([1, 1, 1, 2, 3, None])}
+        for leg in range(size)
+    ]
+    legs = [leg | {"op_carrier_fl_num": rng.randrange(90)} for leg in legs]
+    deliver(folder, "aircraft_legs", legs)
     states = {"AAA": "North", "BBB": "North", "CCC": None, "ZZZ": "South"}
     deliver(folder, "airports", [{"airport_code": k, "state_name": v} for k, v in states.items()])
     return deliver(folder, "carriers", [{"carrier_code": "K0", "carrier_group": "regional"}])

@@ -7,6 +7,7 @@ import pytest
 from offblock.catalog import JOBS
 from offblock.cli import main
 from offblock.plans.summaries_sql import ROUTE_SUMMARY
+from offblock.sinks.reports import BAND_TABLE_HEADER
 from tests.support import assert_matches_sql, assert_rows, text_lines
 
 RAW_FILE = """\
@@ -68,6 +69,21 @@ def test_own_sql_with_parameters(spark, source, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/answer/results/sql"), [("LAX", 1)])
 
 
+def test_a_parameter_value_is_data_and_never_part_of_the_statement(spark, source, tmp_path):
+    statement, value = "SELECT * FROM flights WHERE origin = :airport", "x' OR origin != 'x"
+    main(["clean", source, f"{tmp_path}/flights"])
+    main(["sql", f"{tmp_path}/flights_parquet", statement, str(tmp_path), f"--set=airport={value}"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/results/sql"), [])
+
+
+def test_the_table_report_runs_on_a_location_of_any_name(spark, source, tmp_path):
+    main(["clean", source, f"{tmp_path}/any name"])
+    main(["table", f"{tmp_path}/any name_parquet", f"{tmp_path}/out"])
+    header, line = (tmp_path / "out/origin_month.txt").read_text().splitlines()
+    assert header.split("\t") == list(BAND_TABLE_HEADER)
+    assert line.split("\t") == "JFK 1 0 0.0 0.0 1 20.0 10.0 0 0.0 0.0 N/A".split()
+
+
 def test_watching_a_folder_loads_each_file_once(spark, tmp_path):
     for day, name in [("monday", "a.csv"), ("tuesday", "a.csv"), ("wednesday", "b.csv")]:
         (tmp_path / "landing" / day).mkdir(parents=True)
