@@ -49,6 +49,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -102,7 +104,8 @@ class _Reader:
         self._last_depth = self._lowest_depth = 0
 
     def text(self, text: str) -> None:
-        self._pieces.append((unescape(text), self._current))
+        decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+        self._pieces.append((decoded, self._current))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS:

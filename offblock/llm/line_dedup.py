@@ -176,8 +176,8 @@ def with_unique_lines(
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "lines")
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = docs.select(id_order().alias("id")).approxQuantile("id", shares, 0.01)
+    shares = [batch / batches for batch in range(batches)]
+    cuts = docs.select(id_order().alias("id")).approxQuantile("id", shares, 0.01)[1:]
     batch_of = sum(((F.col("document.id") > cut).cast("int") for cut in cuts), F.lit(0))
     lines = _hashed_lines(docs, min_key_chars).withColumn("batch", batch_of)
     lines.write.partitionBy("batch").parquet(f"{folder}/lines")
