@@ -45,7 +45,7 @@ def default_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def token_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def token_round_trip(docs: DataFrame, codec: BytePairCodec, with_ids: bool = False) -> DataFrame:
     """The number of tokens of each text, and digests of its ids and of what they decode to."""
     encoded = codec.encode(docs).withColumns(
         {
@@ -53,8 +53,9 @@ def token_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
             "ids_sha256": _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")),
         }
     )
-    decoded = codec.decode(encoded, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", _sha256("text")).drop("text")
+    summary, ids = ["doc_id", "n_tokens", "ids_sha256"], ["ids"] if with_ids else []
+    decoded = codec.decode(encoded, keep=[*summary, *ids])
+    return decoded.select(*summary, _sha256("text").alias("decoded_sha256"), *ids)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
