@@ -72,8 +72,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text and decode it again; a null text has no tokens."""
-    return token_round_trip(docs, default_codec())
+    """The token ``ids`` of each text, with a digest of what they decode to; none for a null."""
+    return token_round_trip(docs, default_codec(), with_ids=True)
 
 
 STAGES = [
