@@ -78,7 +78,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def superseding(offered: DataFrame, standing: DataFrame) -> DataFrame:
     """The offered versions that beat the standing one of their record, or find none."""
-    rivals = standing.select(F.col("record_id").alias("id"), F.struct(*VERSION_ORDER).alias("rival"))
+    rivals = standing.select("record_id", F.struct(*VERSION_ORDER)).toDF("id", "rival")
     # This spares the standing versions a shuffle if the offered ones are few enough to broadcast.
     same_record = F.col("id") == F.col("record_id")
     rivals = rivals.join(offered, same_record, "left_semi")

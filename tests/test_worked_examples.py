@@ -86,12 +86,14 @@ def test_causes_must_add_up_to_within_a_minute(on_records):
         {"arr_delay": 30.0, "weather_delay": 31},
         cancelled(arr_delay=90.0),
     ]
-    assert_rows(on_records("delay_cause_audit", *rows), [("AA", 1, 3, 1, 1, 10, 31, 10, 0, 0, 14.5)])
+    audit = on_records("delay_cause_audit", *rows)
+    assert_rows(audit, [("AA", 1, 3, 1, 1, 10, 31, 10, 0, 0, 14.5)])
 
 
 def test_the_profile_counts_nan_once_and_both_zeros_as_one(on_records):
-    values = zip([0.0, -0.0, math.nan, math.nan, 7.5, None], ["", "A ", "A", "A", "a", None])
-    profile = on_records("profile_flight_columns", *({"dep_delay": d, "dest": t} for d, t in values))
+    values = [(0.0, ""), (-0.0, "A "), (math.nan, "A"), (math.nan, "A"), (7.5, "a"), (None, None)]
+    rows = [{"dep_delay": delay, "dest": dest} for delay, dest in values]
+    profile = on_records("profile_flight_columns", *rows)
     assert_rows(
         profile.where("column_name IN ('dep_delay', 'dest', 'cancellation_code')"),
         [
@@ -300,7 +302,8 @@ def test_delay_follows_an_aircraft_through_the_night(spark, tmp_path):
 
 
 def test_the_history_skips_changes_that_alter_nothing(on_records, tmp_path):
-    events = [(-1, "OLD"), (1, "LAX"), (30, "TIE"), (30, "SFO"), (60, None), (61, None), (90, "SFO")]
+    events = [(-1, "OLD"), (1, "LAX"), (30, "TIE"), (30, "SFO")]
+    events += [(60, None), (61, None), (90, "SFO")]
     changes = [
         FLIGHT
         | {"change_id": number, "record_id": 1, "changed_at": RECEIVED + hours * HOUR}
