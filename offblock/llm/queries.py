@@ -136,9 +136,9 @@ def document_tokens(
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document, and the group of near-duplicates it is in."""
-    return simhash_groups(read_table(spark, data_dir, "documents")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

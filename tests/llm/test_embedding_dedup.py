@@ -64,6 +64,6 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
-    linked = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (None, [1e38, 1.0], 1), (31, [1.0, -0.0], 1)]
+    linked = [(30, [1.0, 0.0], 1)] * 2 + [(None, [1e38, 1.0], 1), (31, [1.0, -0.0], 1)]
     expected = [(row[0], 0, row[0]) for row in rows] + [(row[0], 3, 30) for row in linked]
     assert_rows(embedding_groups(embeddings(spark, rows + linked)), expected)

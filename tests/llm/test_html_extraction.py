@@ -129,7 +129,8 @@ def test_blocks_of_unseen_random_layouts(labeller):
 
 def test_odd_pages(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>{f'<p>{STORY[1]}' * 15_000}</article><footer>end"
-    rows = [(1, None), (2, ""), (None, f"<nav>{LINKS}</nav>"), (4, long_page), (5, "<div>" * 50_000)]
+    rows = [(1, None), (2, ""), (None, f"<nav>{LINKS}</nav>"), (4, long_page)]
+    rows.append((5, "<div>" * 50_000))
     pages = spark.createDataFrame(rows + [(3, LAYOUTS[0])] * 2, "page_id long, html string")
     result = with_article(with_clashing_columns(pages), labeller).select("page_id", "article.text")
     expected = [(1, ""), (2, ""), (None, ""), (4, "\n".join([STORY[1]] * 15_000)), (5, "")]

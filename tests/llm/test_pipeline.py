@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def table(spark, rows):
-    full = [(doc_id, text, text and "en", None, len(text) if text else None) for doc_id, text in rows]
+    full = [(key, text, text and "en", None, len(text) if text else None) for key, text in rows]
     return with_clashing_columns(spark.createDataFrame(full, SCHEMA).coalesce(2))
 
 
