@@ -46,6 +46,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def elements(values: Column, start: Column, stop: Column) -> Column:
+    """``values[start:stop]``. Within a lambda, Spark's ``slice`` copies the whole array first."""
+    return F.transform(F.array_repeat(start, stop - start), lambda first, at: values[first + at])
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of integers, with a 0 before the first value.
 
@@ -60,8 +65,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     def strides(whole: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_SCAN_STRIDE))
-        return F.transform(firsts, lambda first: F.slice(whole, first, _SCAN_STRIDE))
+        return F.transform(
+            F.sequence(F.lit(0), F.size(whole), F.lit(_SCAN_STRIDE)),
+            lambda first: elements(whole, first, F.least(first + _SCAN_STRIDE, F.size(whole))),
+        )
 
     def stitch(parts: Column) -> Column:
         totals = F.transform(

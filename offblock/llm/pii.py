@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.columns import let, or_empty, running
+from offblock.llm.columns import elements, let, or_empty, running
 
 MIN_SCORE = 0.5
 
@@ -138,7 +138,7 @@ RECOGNIZERS = (
 
 def _score(recognizer: Recognizer, gaps: Column, at: Column) -> Column:
     """The score of the match between two gaps. Context reaches across two earlier matches."""
-    earlier = F.slice(gaps, F.greatest(at - 1, F.lit(1)), F.least(at + 1, F.lit(3)))
+    earlier = elements(gaps, F.greatest(at - 2, F.lit(0)), at + 1)
     before = F.right(F.array_join(earlier, " "), F.lit(_CONTEXT_BEFORE))
     around = F.concat_ws(" ", before, F.left(gaps[at + 1], F.lit(_CONTEXT_AFTER)))
     bonus = around.rlike(rf"(?i)\b(?:{recognizer.context})\b").cast("int") * _BONUS
@@ -194,7 +194,7 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rewrite(symbols: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(symbols, start + 1, end - start), "")
+            return F.array_join(elements(symbols, start, end), "")
 
         def up_to_tag(span: Column, at: Column) -> Column:
             tag = F.format_string("[%s]", F.upper(span.kind))
