@@ -19,11 +19,11 @@ PART_NAMES = {
     "menu": "nav menu navbar navigation breadcrumb breadcrumbs pagination links tags".split(),
     "header": "header masthead topbar banner logo".split(),
     "footer": "footer foot bottom copyright legal contentinfo".split(),
-    "sidebar": "aside sidebar side related widget popular teaser complementary".split(),
-    "notice": "dialog notice cookie cookies consent alert popup modal disclaimer".split(),
-    "advert": "ad ads advert advertisement sponsor sponsored promo share social".split(),
+    "sidebar": "aside sidebar side related widget popular trending teaser complementary".split(),
+    "notice": "dialog notice cookie cookies consent gdpr alert popup modal disclaimer".split(),
+    "advert": "ad ads advert adverts advertisement sponsor sponsored promo share social".split(),
     "form": "form search newsletter subscribe signup login".split(),
-    "comments": "comments comment reply replies responses discussion".split(),
+    "comments": "comments comment commentlist reply replies responses discussion".split(),
 }
 PATH_NAMES = sorted({*_BLOCK_TAGS, *(name for names in PART_NAMES.values() for name in names)})
 

@@ -57,6 +57,8 @@ class PageComposer:
         """The next page."""
         self._named_share = self._random.choice([1.0, 1.0, 0.6, 0.0])
         self._semantic_share = self._random.choice([1.0, 0.5, 0.0])
+        if self._chance(0.08):
+            return _element(self._random.choice(["body", "html"]), self._article())
         above = self._some(header=0.7, notice=0.35, menu=0.7, advert=0.4, form=0.15)
         beside = self._some(sidebar=0.25, menu=0.15, advert=0.15)
         below = self._some(comments=0.5, sidebar=0.5, advert=0.3, form=0.3, menu=0.15)
@@ -64,8 +66,9 @@ class PageComposer:
         if self._chance(0.12):
             middle = [_element("table", _element("tr", *(_element("td", part) for part in middle)))]
         elif self._chance(0.4):
-            is_named = self._named_share == 1
-            middle = [self._part("article", *middle) if is_named else _element("div", *middle)]
+            # A wrapper may be named after the sidebar that it makes room for.
+            kind, is_named = "sidebar" if self._chance(0.2) else "article", self._named_share == 1
+            middle = [self._part(kind, *middle) if is_named else _element("div", *middle)]
         return _element("body", *above, *middle, *self._some(footer=0.9, notice=0.15))
 
     def _chance(self, probability: float) -> bool:
@@ -122,7 +125,7 @@ class PageComposer:
         return _element("ul", *items)
 
     def _heading(self, kind: str) -> Piece:
-        return _element(self._random.choice(["h2", "h2", "h3", "h4"]), self._text(8, kind))
+        return _element(self._random.choice(["h2", "h2", "h3", "h4", "h5"]), self._text(8, kind))
 
     def _menu(self) -> Piece:
         return self._part("menu", self._links(2))
@@ -150,7 +153,7 @@ class PageComposer:
         return self._part("form", *fields, _element("button", self._text(2, "form")))
 
     def _sidebar(self) -> Piece:
-        teasers = [_element("p", self._text(60, linked=0.3 * self._chance(0.5)))]
+        teasers = [self._loose_text(60, "sidebar")]
         if self._named_share == 1 and self._chance(0.3):
             teasers = [self._part("article", self._heading("sidebar"), *teasers)]
         body = self._random.choice([teasers, [self._links(8)], [*teasers, self._links(8)]])
@@ -163,7 +166,7 @@ class PageComposer:
         entries = []
         for _ in self._times(1, 5):
             entry = [_element("div", self._text(3, "comments"))] * is_signed
-            entry.append(_element("p", self._text(90)))
+            entry.append(_element("p", self._text(90)) if self._chance(0.7) else self._text(90))
             entries.append(self._part("comments", *entry) if is_named else _element(box, *entry))
         return self._part("comments", *[self._heading("comments")] * self._chance(0.7), *entries)
 
@@ -179,7 +182,7 @@ class PageComposer:
             items = (_element(item, self._text(30, "article")) for _ in self._times(1, 4))
             listing = _element(outer, *items)
             return _element("table", listing) if outer == "tr" else listing
-        text = self._text(150, "article", self._random.choice([0, 0, 0, 0.1, 0.3]))
+        text = self._text(150, "article", self._random.random() ** 8)
         if draw < 0.25:
             tag = self._random.choice(["blockquote", "pre", "section", "figcaption"])
             return _element(tag, _element("p", text) if self._chance(0.4) else text)
@@ -202,8 +205,12 @@ class PageComposer:
             body += self._inserts(advert=0.06, sidebar=0.02, notice=0.02, form=0.01)
         if self._chance(0.25):
             body = [self._part("article", *body)]
-        title = _element(self._random.choice(["h1", "h1", "h2"]), self._text(14, "article"))
+        title = self._text(14, "article", linked=self._chance(0.08))
+        title = _element(self._random.choice(["h1", "h1", "h2"]), title)
         if self._named_share == 1 and self._chance(0.2):
             title = _element("header", title)
         extras = self._inserts(menu=0.12, footer=0.12, comments=0.15, form=0.05)
-        return self._part("article", *[title] * self._chance(0.9), *body, *extras)
+        content = [*[title] * self._chance(0.85), *body, *extras]
+        if not self._named_share and self._chance(0.3):
+            return _element("span", *content)
+        return self._part("article", *content)

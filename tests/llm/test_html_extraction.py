@@ -37,6 +37,9 @@ LAYOUTS = [
     f"<article><header><h1>{STORY[0]}</h1></header><p>{STORY[1]}<aside>{CHATTER}</aside>"
     f"<p>{STORY[2]}<div class=comments><p>{CHATTER}</p></div></article>",
     f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>&copy; Harbour Post</div>",
+    f"<div class=with-sidebar><article>{BODY}</article><aside><p>{CHATTER}</aside></div>",
+    f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
+    BODY,
 ]
 
 
@@ -110,7 +113,9 @@ def test_articles_of_unseen_pages_are_exact(spark, large_tables, labeller):
         assert text == "\n".join(filter(None, lines))
 
 
-@pytest.mark.parametrize("html", LAYOUTS, ids=["semantic", "classes", "nested", "anonymous"])
+@pytest.mark.parametrize(
+    "html", LAYOUTS, ids=["semantic", "classes", "nested", "anonymous", "wrapped", "table", "bare"]
+)
 def test_hand_written_layouts(labeller, html):
     assert extract_articles(pa.array([html]), labeller)[0]["text"].as_py() == "\n".join(STORY)
 
