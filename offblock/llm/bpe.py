@@ -2,13 +2,13 @@
 
 Spark splits the texts into words, each distinct word is encoded once, and its ids are joined back
 to the positions it came from. Word frequencies are so skewed that the join has two halves. The
-most frequent words are broadcast, so most positions never leave their task. The other words are
-shuffled without their documents, and their ids return to the gaps that they left.
+most frequent words are broadcast and joined column-wise, so most positions never leave their task.
+The other words are shuffled without their documents, and their ids return to the gaps they left.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,24 @@ from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from offblock.llm.blocks import BlockTable
+from offblock.llm.columns import or_empty
 from offblock.llm.counting import most_frequent
-from offblock.llm.tasks import list_array, map_batches, offsets, per_text, whole_groups
-from offblock.scratch import materialize, staged
+from offblock.llm.tasks import (
+    Batches,
+    list_array,
+    map_batches,
+    offsets,
+    per_text,
+    slices,
+    whole_groups,
+)
+from offblock.scratch import staged
 
 FREQUENT_WORDS = 750_000
 SAMPLE_DOCUMENTS = 40_000
 
 _MAX_FREQUENT_BYTES = 32
-_ROWS_AT_ONCE = 400_000
+_WORDS_AT_ONCE = 1_000_000
 # No letters or digits lie beyond the first four planes of Unicode.
 _LETTER_PLANES = (range(0x80, 0xD800), range(0xE000, 0x40000))
 # The bytes that stand for themselves in a byte-level vocabulary.
@@ -49,7 +58,7 @@ def _java_class(category: str) -> str:
 def _word_pattern() -> str:
     letter, digit, space = _java_class("L"), _java_class("N"), r"\t-\r\x85\p{Z}"
     return (
-        rf"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]++| ?[{digit}]++| ?[^{space}{letter}{digit}]++"
+        rf" ?[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{digit}]++| ?[^{space}{letter}{digit}]++"
         rf"|[{space}]+(?![^{space}])|[{space}]+"
     )
 
@@ -81,25 +90,52 @@ def _concatenated(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pc.binary_join(list_array(bounds, values.fill_null(b"")), b"")
 
 
-def _spread(rows: DataFrame, keep: Sequence[str], items: Column, name: str) -> DataFrame:
-    """One row for each item of an array, and at least one. The first has the kept columns."""
-    spread = rows.select(
-        F.struct(*keep).alias("kept"), F.posexplode_outer(items).alias("position", name)
-    )
-    return spread.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("kept")), name).toDF(
-        "kept", name
+def _join_frequent(docs: pa.RecordBatch, table: pa.Table, id_type: np.dtype) -> pa.RecordBatch:
+    """Replace each document's ``words`` by the ids of those in the table, and note the gaps."""
+    words, bounds = docs["words"].flatten(), offsets(docs["words"].value_lengths().to_numpy())
+    ids = table["ids"].take(pc.index_in(words, table["word"])).combine_chunks()
+    sizes = pc.binary_length(ids).fill_null(0).to_numpy() // id_type.itemsize
+    rare = np.flatnonzero(sizes == 0)
+    before, rare_bounds = offsets(sizes), rare.searchsorted(bounds)
+    places = before[rare] - np.repeat(before[bounds[:-1]], np.diff(rare_bounds))
+    return pa.record_batch(
+        {
+            "kept": docs["kept"],
+            "ids": _concatenated(ids, bounds),
+            "gap_words": list_array(rare_bounds, words.take(rare)),
+            "gap_places": list_array(rare_bounds, places.astype(np.int32)),
+        }
     )
 
 
-def _gathered(batches) -> Iterator[tuple[pa.Array, pa.RecordBatch, np.ndarray]]:
-    """Undo ``_spread``, whose order a broadcast join keeps: kept columns, items and bounds."""
+def _fill_gaps(rows: pa.Table, answers: pa.Table, id_type: np.dtype) -> pa.Table:
+    """Put the ids of each gap's word in their place among a document's other ids."""
+    answers = answers.sort_by([("row", "ascending"), ("gap", "ascending")])
+    known, known_bounds = _unpack(rows["ids"], id_type)
+    missing, missing_bounds = _unpack(answers["ids"], id_type)
+    row = answers["row"].to_numpy()
+    places = known_bounds[row] + pc.list_flatten(rows["gap_places"]).to_numpy()
+    ids = np.insert(known, np.repeat(places, np.diff(missing_bounds)), missing)
+    bounds = known_bounds + missing_bounds[row.searchsorted(np.arange(len(rows) + 1))]
+    return pa.table({"kept": rows["kept"], "ids": list_array(bounds, ids.astype(np.int32))})
+
+
+def _spell_out(batches: Batches) -> Batches:
+    """Line up the joined pieces in the order of each ``document``, which heads its own rows."""
 
-    def firsts(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["kept"].is_valid().to_numpy(zero_copy_only=False))
+    def heads(batch: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(batch["document"].is_valid().to_numpy(zero_copy_only=False))
 
-    for items in whole_groups(batches, firsts, _ROWS_AT_ONCE):
-        starts = firsts(items)
-        yield items["kept"].take(starts), items, np.append(starts, len(items))
+    for joined in whole_groups(batches, heads, min_rows=1):
+        kept, ids = joined["document"].drop_null().flatten()
+        pieces = joined["piece"].take(pc.index_in(ids.flatten(), joined["id"]))
+        encoded = _concatenated(pieces, offsets(ids.value_lengths().fill_null(0).to_numpy()))
+        texts = [text.decode(errors="replace") for text in encoded.to_pylist()]
+        yield pa.record_batch({"kept": kept, "text": pa.array(texts, pa.string())})
+
+
+def _kept_type(rows: DataFrame, keep: Sequence[str]) -> str:
+    return rows.select(F.struct(*keep).alias("kept")).schema.toNullable().toDDL()
 
 
 class BytePairCodec:
@@ -157,44 +193,28 @@ class BytePairCodec:
         most ``frequent_words`` words of at most 32 bytes, chosen from about ``sample_documents``
         rows. Both numbers change the cost and not the result.
         """
-        id_type, encode_words = self._id_type, self._word_encoder(docs)
-
-        def note_gaps(batches):
-            for kept, items, bounds in _gathered(batches):
-                sizes = pc.binary_length(items["ids"]).fill_null(0).to_numpy() // id_type.itemsize
-                rare = np.flatnonzero(sizes == 0)
-                before, rare_bounds = offsets(sizes), rare.searchsorted(bounds)
-                places = before[rare] - np.repeat(before[bounds[:-1]], np.diff(rare_bounds))
-                yield pa.record_batch(
-                    {
-                        "kept": kept,
-                        "ids": _concatenated(items["ids"], bounds),
-                        "gap_words": list_array(rare_bounds, items["word"].take(rare)),
-                        "gap_places": list_array(rare_bounds, places.astype(np.int32)),
-                    }
-                )
-
-        def fill_gaps(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by([("row", "ascending"), ("gap", "ascending")])
-            known, known_bounds = _unpack(rows["ids"], id_type)
-            missing, missing_bounds = _unpack(answers["ids"], id_type)
-            row = answers["row"].to_numpy()
-            places = known_bounds[row] + pc.list_flatten(rows["gap_places"]).to_numpy()
-            ids = np.insert(known, np.repeat(places, np.diff(missing_bounds)), missing)
-            bounds = known_bounds + missing_bounds[row.searchsorted(np.arange(len(rows) + 1))]
-            return pa.table({"kept": rows["kept"], "ids": list_array(bounds, ids.astype(np.int32))})
-
-        frequent = self._frequent_words(docs, encode_words, frequent_words, sample_documents)
-        positions = _spread(docs, keep, self.words(F.col("text")), "word")
-        joined = positions.join(F.broadcast(frequent), "word", "left")
-        joined = joined.withColumn("word", F.when(F.col("ids").isNull(), F.col("word")))
-        kept = positions.select("kept").schema.toNullable().toDDL()
+        id_type, kept = self._id_type, _kept_type(docs, keep)
+        encode_words = self._word_encoder(docs)
+        frequent = docs.sparkSession.sparkContext.broadcast(
+            self._frequent_words(docs, encode_words, frequent_words, sample_documents)
+        )
+
+        def join_frequent(batches: Batches) -> Batches:
+            for batch in batches:
+                for part in slices(batch["words"].value_lengths(), _WORDS_AT_ONCE):
+                    yield _join_frequent(batch[part], frequent.value, id_type)
+            # An idle worker would otherwise hold on to the memory of the join.
+            pa.default_memory_pool().release_unused()
+
+        split = docs.select(F.struct(*keep), self.words(or_empty("text"))).toDF("kept", "words")
         with_gaps = f"{kept}, ids binary, gap_words array<string>, gap_places array<int>"
-        stored = BlockTable(joined, "ids", note_gaps, StructType.fromDDL(with_gaps))
+        stored = BlockTable(split, "ids", join_frequent, StructType.fromDDL(with_gaps))
 
         gaps = stored.rows.select("address", F.posexplode("gap_words").alias("gap", "word"))
-        by_word = gaps.repartition("word").sortWithinPartitions("word")
+        # A rebalance brings equal words together, yet splits one that is common after all.
+        by_word = gaps.hint("rebalance", "word").sortWithinPartitions("word")
         answers = by_word.select("address", "gap", encode_words("word").alias("ids"))
+        fill_gaps = partial(_fill_gaps, id_type=id_type)
         return stored.revisit(answers, fill_gaps, f"{kept}, ids array<int>").select("kept.*", "ids")
 
     def decode(self, rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -203,26 +223,22 @@ class BytePairCodec:
         Special tokens are written out. Null and unknown ids are skipped, a null array gives the
         empty text, and bytes that form no character become U+FFFD.
         """
-
-        def assemble(batches):
-            for kept, items, bounds in _gathered(batches):
-                encoded = _concatenated(items["piece"], bounds).to_pylist()
-                texts = pa.array([text.decode(errors="replace") for text in encoded], pa.string())
-                yield pa.record_batch({"kept": kept, "text": texts})
-
-        pieces = rows.sparkSession.createDataFrame(self._pieces())
-        positions = _spread(rows, keep, F.col("ids"), "id")
-        joined = positions.join(F.broadcast(pieces), "id", "left").select("kept", "piece")
-        kept = positions.select("kept").schema.toNullable().toDDL()
-        return map_batches(joined, assemble, f"{kept}, text string").select("kept.*", "text")
+        document = F.struct(F.struct(*keep).alias("kept"), "ids").alias("document")
+        used = rows.select(document, F.posexplode_outer(F.array_distinct("ids")).alias("nth", "id"))
+        # The vocabulary is small, and a broadcast join leaves a document's rows together.
+        pieces = F.broadcast(rows.sparkSession.createDataFrame(self._pieces()))
+        head = F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("document")).alias("document")
+        joined = used.join(pieces, "id", "left").select(head, "id", "piece")
+        decoded = map_batches(joined, _spell_out, f"{_kept_type(rows, keep)}, text string")
+        return decoded.select("kept.*", "text")
 
     def _pieces(self) -> pa.Table:
         """The bytes of each id. Unprintable bytes are spelled as the characters from 256 on."""
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         spelling = dict(enumerate(hidden, 256))
         pieces = [
-            token.encode() if token in self._specials else token.translate(spelling).encode("latin1")
-            for token in self._vocabulary
+            name.encode() if name in self._specials else name.translate(spelling).encode("latin1")
+            for name in self._vocabulary
         ]
         return pa.table({"id": pa.array(self._vocabulary.values(), pa.int32()), "piece": pieces})
 
@@ -244,7 +260,7 @@ class BytePairCodec:
 
     def _frequent_words(
         self, docs: DataFrame, encode: Callable[[str], Column], limit: int, sample_documents: int
-    ) -> DataFrame:
+    ) -> pa.Table:
         share = min(1.0, sample_documents / max(docs.count(), 1))
         sample = docs.select("text").sample(fraction=share, seed=0)
         counts = (
@@ -255,4 +271,4 @@ class BytePairCodec:
         )
         with staged(counts) as stored:
             chosen = most_frequent(stored, "word", limit)
-            return materialize(chosen.select("word", encode("word").alias("ids")))
+            return chosen.select("word", encode("word").alias("ids")).toArrow().combine_chunks()

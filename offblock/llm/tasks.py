@@ -38,11 +38,15 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema)
     return rows.mapInArrow(compute, schema)
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about ``slice_bytes``."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    cuts = run_starts(np.cumsum(sizes) // slice_bytes).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+def slices(sizes: pa.Array, total: int) -> Iterator[slice]:
+    """Cut rows into runs whose sizes add up to about ``total``."""
+    cuts = run_starts(offsets(sizes.fill_null(0).to_numpy())[1:] // total).tolist()
+    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+
+
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a column into runs of whole texts of about ``SLICE_BYTES``."""
+    return slices(pc.binary_length(texts), SLICE_BYTES)
 
 
 def per_text(
