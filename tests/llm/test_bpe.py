@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from offblock.llm.bpe import BytePairCodec
-from offblock.llm.queries import TOKENIZER_FILE, default_codec
+from offblock.llm.queries import TOKENIZER_FILE, default_codec, token_round_trip
 from tests.llm.support import ODD_DOCUMENTS, documents, plan_of, prose
 from tests.support import assert_rows
 
@@ -52,6 +53,17 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert_rows(decoded, enumerate(expected))
 
 
+def test_digests_of_the_round_trip(spark, library):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = []
+    for doc_id, text in ODD_DOCUMENTS:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(text or "")))
+    assert_rows(token_round_trip(documents(spark, ODD_DOCUMENTS), default_codec()), expected)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -1,11 +1,15 @@
 """The whole-table queries against their SQL, and on tables without rows."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 import corpus_pipeline
 from offblock.llm import queries, queries_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, deliver
 
 STATEMENTS = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
@@ -46,6 +50,24 @@ def test_query_matches_its_sql(spark, small_tables, query):
     assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])
 
 
+def test_spans_and_fingerprints_are_written_as_text(spark, tmp_path):
+    # The addresses and the account number are made up.
+    texts = ["é 1.2.3.4@mail.test DE89370400440532013000", None]
+    data_dir = deliver(tmp_path, "documents", pa.table({"doc_id": [1, 2], "text": texts}))
+    base = "email:2:19,ip:2:9"
+    assert_rows(
+        queries.personal_data(spark, data_dir),
+        [
+            (1, 1, 1, 0, 0, sha256(base.encode()).hexdigest(), f"{base},iban:20:42"),
+            (2, 0, 0, 0, 0, sha256().hexdigest(), ""),
+        ],
+    )
+    assert_rows(
+        queries.near_duplicate_documents(spark, data_dir),
+        [(1, xxhash.xxh64_hexdigest(texts[0].lower().encode(), 42), 1), (2, "0" * 16, 2)],
+    )
+
+
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, query):
     result = query(spark, empty_corpus)
