@@ -33,10 +33,10 @@ def _lines() -> Column:
 def _hashed_lines(docs: DataFrame, min_key_chars: int) -> DataFrame:
     """The ``document``, ``position`` and 128-bit ``line_hash`` of each line with a long key."""
     stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    # Selected beside the generator, the key would be computed anew for every line.
     return (
-        docs.select(
-            document_key().alias("document"), F.posexplode_outer(stripped).alias("position", "line")
-        )
+        docs.select(document_key().alias("document"), stripped.alias("lines"))
+        .select("document", F.posexplode_outer("lines").alias("position", "line"))
         .where(F.length("line") >= min_key_chars)
         .select("document", "position", F.unhex(F.md5(ascii_lower(F.col("line")))))
         .toDF("document", "position", "line_hash")
