@@ -161,6 +161,7 @@ def embedding_groups(
     """
 
     def summarize(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         copies, names = tile["copies"].to_numpy(), tile["node"].to_numpy()
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for left, right, _ in _pairs_in(tile, min_cosine):
