@@ -19,6 +19,7 @@ from offblock.scratch import shared_folder
 _BLOCK_BITS = 23
 _PARTITION_BITS = 40
 _ROW_OVERHEAD_BYTES = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,6 +29,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files when its result is stored, instead of at leisure."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """A passing name for an external table; only the catalog can tell Spark about buckets."""

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.blocks import BlockTable
+from offblock.llm.blocks import BlockTable, short_lived_shuffles
 from offblock.llm.columns import id_order, or_empty
 from offblock.llm.fm_index import FMIndex
 from offblock.llm.tasks import (
@@ -183,7 +183,7 @@ def _candidate_segments(stored: BlockTable, window: int, common_anchor: int) ->
 
     texts = stored.rows.select("address", "text")
     places = map_batches(texts, find, "anchor long, address long, start int, windows int")
-    with staged(places) as anchored:
+    with short_lived_shuffles(places.sparkSession), staged(places) as anchored:
         repeated = materialize(anchored.groupBy("anchor").count().where("count > 1"))
         wanted = anchored.join(repeated, "anchor").withColumn(
             "anchor", F.when(F.col("count") <= common_anchor, F.col("anchor"))
