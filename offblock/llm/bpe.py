@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from offblock.llm.blocks import BlockTable
+from offblock.llm.blocks import BlockTable, short_lived_shuffles
 from offblock.llm.columns import or_empty
 from offblock.llm.counting import most_frequent
 from offblock.llm.tasks import (
@@ -269,6 +269,6 @@ class BytePairCodec:
             .groupBy("word")
             .agg(F.count("*").alias("n"))
         )
-        with staged(counts) as stored:
+        with short_lived_shuffles(docs.sparkSession), staged(counts) as stored:
             chosen = most_frequent(stored, "word", limit)
             return chosen.select("word", encode("word").alias("ids")).toArrow().combine_chunks()
