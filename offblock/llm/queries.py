@@ -50,7 +50,7 @@ def token_round_trip(docs: DataFrame, codec: BytePairCodec, with_ids: bool = Fal
     encoded = codec.encode(docs).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")),
+            "ids_sha256": _sha256(F.btrim(F.to_json("ids"), F.lit("[]"))),
         }
     )
     summary, ids = ["doc_id", "n_tokens", "ids_sha256"], ["ids"] if with_ids else []
