@@ -27,6 +27,7 @@ from offblock.llm.tasks import (
     map_batches,
     offsets,
     per_text,
+    release_memory,
     slices,
     whole_groups,
 )
@@ -63,7 +64,6 @@ def _word_pattern() -> str:
     )
 
 
-@lru_cache(maxsize=1)
 def _word_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -203,8 +203,7 @@ class BytePairCodec:
             for batch in batches:
                 for part in slices(batch["words"].value_lengths(), _WORDS_AT_ONCE):
                     yield _join_frequent(batch[part], frequent.value, id_type)
-            # An idle worker would otherwise hold on to the memory of the join.
-            pa.default_memory_pool().release_unused()
+                    release_memory()
 
         split = docs.select(F.struct(*keep), self.words(or_empty("text"))).toDF("kept", "words")
         with_gaps = f"{kept}, ids binary, gap_words array<string>, gap_places array<int>"
@@ -245,14 +244,15 @@ class BytePairCodec:
     def _word_encoder(self, docs: DataFrame) -> Callable[[str], Column]:
         """A column function from words to packed ids that encodes a batch's distinct words."""
         definition = docs.sparkSession.sparkContext.broadcast(self._definition)
-        id_type = self._id_type
+        # Every task gets its own copy of this list, so no tokenizer outlives its task.
+        id_type, loaded = self._id_type, []
 
         def encode(words: pa.Array) -> pa.Array:
+            if not loaded:
+                loaded.append(_word_tokenizer(definition.value))
             coded = words.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
-            tokens = _word_tokenizer(definition.value).encode(
-                distinct, is_pretokenized=True, add_special_tokens=False
-            )
+            tokens = loaded[0].encode(distinct, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(tokens.word_ids, np.arange(len(distinct) + 1))
             return _pack(np.array(tokens.ids, id_type), bounds).take(coded.indices)
 

@@ -1,5 +1,6 @@
 """Running numpy code inside Spark tasks on pieces of bounded size."""
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 Batches = Iterable[pa.RecordBatch]
 
 # Working arrays take some tens of bytes for each byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _PACKAGE_HOME = str(Path(__file__).resolve().parents[2])
 
@@ -32,10 +33,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses workers, and idle ones would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     share_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from compute(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slices(sizes: pa.Array, total: int) -> Iterator[slice]:
@@ -56,7 +69,9 @@ def per_text(
     share_package(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in text_slices(texts)])
+        results = [compute(texts[part].fill_null("")) for part in text_slices(texts)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Marked so that the optimizer never evaluates it a second time for a filter.
     return F.arrow_udf(run, result_type).asNondeterministic()
