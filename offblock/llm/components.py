@@ -49,8 +49,9 @@ def _contracted(links: DataFrame) -> DataFrame:
 def _climb(links: DataFrame) -> DataFrame:
     """Move every link up to its parent's smallest parent, and contract again."""
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    # Spark splits a crowded parent only if the join does not share a stage with the aggregate.
     return _contracted(
-        links.join(above, "parent", "left").select(
+        links.join(materialize(above), "parent", "left").select(
             "node",
             F.coalesce("grandparent", "parent").alias("parent"),
             F.col("grandparent").isNotNull().alias("changed"),
