@@ -22,9 +22,10 @@ from offblock.llm.words import BY_SIGNS_LOWERED, Words
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 32_000
-COMPOSED_PAGES = 800
-TRAINING_STEPS = 300
+COMPOSED_PAGES = 1200
+TRAINING_STEPS = 400
 
+_OVERSAMPLING = 5
 _WORD_BITS = 7
 _MEASURES = 6
 _PATH_FEATURES = 3 * len(PATH_NAMES)
@@ -105,9 +106,12 @@ def fit_labeller(
 
     The pages are chosen by a hash of their content, so the model does not depend on partitioning.
     """
+    # Every task sends its best pages, so they are thinned out to a bounded number beforehand.
+    one_in = pages.count() // (_OVERSAMPLING * max(sample_pages, 1)) + 1
     sample = (
-        pages.where(F.octet_length("html") <= sample_page_bytes)
-        .select(F.xxhash64("page_id", "html").alias("draw"), "html")
+        pages.select(F.xxhash64("page_id", "html").alias("draw"), "html")
+        .where((F.octet_length("html") <= sample_page_bytes) & (F.col("draw") % one_in == 0))
+        .distinct()
         .orderBy("draw")
         .limit(sample_pages)
     )
