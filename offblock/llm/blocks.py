@@ -19,6 +19,8 @@ from offblock.scratch import shared_folder
 _BLOCK_BITS = 23
 _PARTITION_BITS = 40
 _ROW_OVERHEAD_BYTES = 64
+# Blocks take most of a job's disk, and repeats compress best with a whole block in one page.
+_BLOCK_STORAGE = {"parquet.page.size": 1 << _BLOCK_BITS, "parquet.compression.codec.zstd.level": 9}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,9 +52,9 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, **options) -> None:
     """Write rows to a new folder, given by its full path, in buckets that are sorted by the key."""
-    writer = rows.write.bucketBy(buckets, key).sortBy(key)
+    writer = rows.write.options(**options).bucketBy(buckets, key).sortBy(key)
     with _catalog_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=path, compression="zstd")
 
@@ -95,7 +97,7 @@ class BlockTable:
         fields = [*(schema or rows.schema), StructField("address", LongType())]
         numbered = _with_block(map_batches(rows, number, StructType(fields).toNullable()))
         path = qualified(spark, work_folder(spark, "blocks"))
-        write_bucketed(numbered, path, "block", buckets)
+        write_bucketed(numbered, path, "block", buckets, **_BLOCK_STORAGE)
         self.rows = read_bucketed(spark, path, numbered.schema.toDDL(), "block", buckets)
 
     def revisit(
