@@ -199,10 +199,12 @@ def _repeated_intervals(segments: DataFrame, window: int, shard_bytes: int) -> D
     """The ``address``, ``start`` and ``end`` of each run of windows that also occurs earlier."""
     carriers = segments.where(F.col("text").isNotNull()).drop("address")
     total_bytes = carriers.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(shuffle_width(segments.sparkSession), total_bytes // shard_bytes + 1)
+    # Every task gets equally many shards; dealt by hash, some would get several times their share.
+    tasks = shuffle_width(segments.sparkSession)
+    shards = tasks * (total_bytes // (tasks * shard_bytes) + 1)
     distinct = (
-        carriers.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .repartition("shard")
+        carriers.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
+        .repartitionById(tasks, "shard")
         .groupBy("shard", "digest")
         .agg(F.min(F.struct("id", "start", "text")).alias("earliest"))
         .select("shard", "digest", "earliest.*")
