@@ -126,6 +126,8 @@ def _with_late_feeders(timetable: DataFrame, day: Sequence[str], width: int) ->
     start, stop = F.col("start"), F.col("stop")
     parts = F.posexplode(F.when(departs, read).otherwise(entered)).alias("reading", "part")
     visits = placed.select("*", parts).select("*", "part.*").where(start < stop)
+    # Left where it is, a hub's day would be sorted in one task at up to four times its size.
+    visits = visits.repartition("block", *day)
 
     latest_first = Window.partitionBy("block", *day).orderBy(F.desc("landing"), departs.desc())
     so_far = rows_so_far(latest_first)
