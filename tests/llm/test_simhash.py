@@ -52,7 +52,8 @@ def test_groups_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(
-    ("distance", "key_bytes", "piece_entries"), [(4, 3, 2048), (4, 1, 8), (7, 3, 2048), (0, 3, 8)]
+    ("distance", "key_bytes", "piece_entries"),
+    [(4, 3, 2048), (4, 4, 2048), (4, 1, 8), (7, 3, 2048), (0, 3, 8)],
 )
 def test_no_link_is_lost_wherever_the_bits_differ(spark, distance, key_bytes, piece_entries):
     chance, prints = random.Random(distance), set()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from offblock.llm.fm_index import FMIndex, WaveletTree
 from offblock.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_DOCUMENTS, documents, id_order, prose, spaced_words
+from tests.llm.support import ODD_DOCUMENTS, documents, id_order, plan_of, prose, spaced_words
 from tests.support import assert_rows
 
 
@@ -87,3 +87,10 @@ def test_removed_ranges_are_reported(spark):
     result = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text", "removed")
     ranges = [{"start": 0, "end": 4}, {"start": 5, "end": 8}]
     assert_rows(result, [(1, "a b c d", []), (2, "x", ranges)])
+
+
+def test_shards_are_dealt_in_turn_and_shuffled_once(spark):
+    plan = plan_of(remove_repeated_passages(documents(spark, [(1, "la " * 50)])))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "shard#" in line]
+    assert len(exchanges) == 1
+    assert "hashpartitioning" not in exchanges[0]
