missed_connections: shuffle an ordinary day only once

Symptom: missed_connections wrote and read 510 MB of shuffle for 54 MB of input (2.5 million records).
Evidence: Every movement was shuffled three times: 76 MB to merge equal ones, which merged almost none, 106 MB by day, and 326 MB by block after a 2.4-fold expansion. The first and last only help a crowded day.
Fix: Count the rows of each carrier's day at an airport first. Ordinary days are shuffled once, into a number of tasks that follows the row count. Crowded days are still merged first and shared out by block. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 722 s, shuffle 5.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 4850 -> 3178 s, shuffle 24.26 -> 3.81 GB, spill 20.87 -> 0.00 GB, read 1.07 -> 2.13 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 918 -> 748 s, shuffle 5.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -81,6 +81,21 @@ def with_nearest(
     return rows.join(handover, piece_keys).withColumns(nearest).drop("_piece")
 
 
+def _census(
+    rows: DataFrame, keys: Sequence[Column | str], piece_rows: int
+) -> tuple[Column, int, int]:
+    """Whether a row lies in an overfull bucket, and the numbers of ordinary and of crowded rows."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
+    census = materialize(rows.groupBy(bucket.alias("bucket")).count())
+    total, largest = census.agg(F.sum("count"), F.max("count")).first()
+    limit = max(piece_rows, _CROWDED_FACTOR * (total or 0) // _CENSUS_BUCKETS)
+    if (largest or 0) <= limit:
+        return F.lit(False), total or 0, 0
+    overfull = dict(census.where(F.col("count") > limit).collect())
+    crowded_rows = sum(overfull.values())
+    return bucket.isin(list(overfull)), total - crowded_rows, crowded_rows
+
+
 def split_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int = PIECE_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -94,21 +109,34 @@ def split_crowded(
     is a 16,384th of all rows. Pieces have about ``piece_rows`` rows, or a 20,000th of the crowded
     rows if that is more.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_CENSUS_BUCKETS))
-    census = materialize(rows.groupBy(bucket.alias("bucket")).count())
-    total, largest = census.agg(F.sum("count"), F.max("count")).first()
-    limit = max(piece_rows, _CROWDED_FACTOR * (total or 0) // _CENSUS_BUCKETS)
-    if (largest or 0) <= limit:
+    is_crowded, _, crowded_rows = _census(rows, keys, piece_rows)
+    if not crowded_rows:
         return rows, None
-    overfull = dict(census.where(F.col("count") > limit).collect())
-    is_crowded = bucket.isin(list(overfull))
-    pieces = min(sum(overfull.values()) // piece_rows + 1, _MAX_PIECES)
+    pieces = min(crowded_rows // piece_rows + 1, _MAX_PIECES)
     crowded = rows.where(is_crowded).repartitionByRange(pieces, *keys, *order)
     # Rows of one key compress so well that adaptive execution would merge the pieces again.
     crowded = crowded.withColumn("piece", F.spark_partition_id()).repartition(pieces, "piece")
     return rows.where(~is_crowded), crowded
 
 
+def gather_ordinary(
+    rows: DataFrame, keys: Sequence[Column | str], piece_rows: int = PIECE_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, shuffled by ``keys``, and those of crowded groups, if any.
+
+    Groups are told apart as in ``split_crowded``. Aggregations and windows within the ordinary
+    groups need no further shuffle. The crowded rows stay in place, for the caller to reduce first.
+
+    A task then holds several steps in memory at once, while Spark would size it by the bytes that
+    it fetches. So it gets about ``piece_rows`` rows, or half its usual share if that is less.
+    """
+    is_crowded, ordinary_rows, crowded_rows = _census(rows, keys, piece_rows)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(ordinary_rows // piece_rows + 1, 2 * configured)
+    ordinary = rows.where(~is_crowded).repartition(tasks, *keys)
+    return ordinary, (rows.where(is_crowded) if crowded_rows else None)
+
+
 @dataclass(frozen=True)
 class RangeSum:
     """The sum of a column over the rows from ``start`` to ``end`` positions away, inclusive."""

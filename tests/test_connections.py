@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.operators.connections import count_connections
+from offblock.operators.ordered import PIECE_ROWS
 from tests.support import assert_rows
 
 SCHEMA = "airport string, is_departure boolean, minute long, delay double"
@@ -29,8 +30,9 @@ def random_movements(count: int) -> list[tuple]:
     return movements + movements[: count // 5]
 
 
+@pytest.mark.parametrize("piece_rows", [PIECE_ROWS, 150], ids=["ordinary", "partly crowded"])
 @pytest.mark.parametrize("gaps", [(30, 120), (45, 45), (0, 99), (-10, 6), (20, 1500)])
-def test_every_departure_minute_has_the_counts_of_its_pairs(spark, gaps):
+def test_every_departure_minute_has_the_counts_of_its_pairs(spark, gaps, piece_rows):
     (min_gap, max_gap), movements = gaps, random_movements(900)
     arrivals = [movement for movement in movements if not movement[1]]
     departures = [movement for movement in movements if movement[1]]
@@ -45,7 +47,7 @@ def test_every_departure_minute_has_the_counts_of_its_pairs(spark, gaps):
     table = spark.createDataFrame(movements, SCHEMA)
     assert missed and cancelled
     assert_rows(
-        count_connections(table, ["airport"], F.col("minute"), min_gap, max_gap),
+        count_connections(table, ["airport"], F.col("minute"), min_gap, max_gap, piece_rows),
         [(*key, count, cancelled[key], missed[key]) for key, count in connections.items()],
     )
 
@@ -62,6 +64,16 @@ def test_a_hub_with_a_trillion_pairs(spark):
     assert_rows(counts, [("HUB", 1, 10**12, 0, 10**12 // 2)])
 
 
+@pytest.mark.parametrize("piece_rows", [PIECE_ROWS, 2], ids=["ordinary", "crowded"])
+def test_a_null_key_is_a_group_repeats_count_and_a_null_minute_connects_nothing(spark, piece_rows):
+    arrivals = [(None, False, 600, 45.0), (None, False, 600, 45.0), (None, False, 610, None)]
+    departures = [(None, True, 660, 0.0), (None, True, 660, -0.0), ("A", True, 660, 0.0)]
+    untimed = [(None, False, None, 0.0), (None, True, None, 0.0)]
+    table = spark.createDataFrame(arrivals + departures + untimed, SCHEMA)
+    counts = count_connections(table, ["airport"], F.col("minute"), 30, 120, piece_rows)
+    assert_rows(counts, [(None, 660, 6, 2, 4)])
+
+
 def test_the_gaps_must_be_in_order(spark):
     with pytest.raises(ValueError, match="min_gap"):
         count_connections(spark.createDataFrame([], SCHEMA), ["airport"], F.col("minute"), 60, 30)

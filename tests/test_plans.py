@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offblock.catalog import JOBS
 from offblock.operators.bands import band_report
 from offblock.operators.cleaning import clean
+from offblock.operators.connections import count_connections
 from offblock.operators.lateness import lateness_summary
 from offblock.plans.preparation import delivered_flights
 from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, ORIGIN_MONTH
@@ -131,3 +132,20 @@ def test_the_filter_for_cancellations_reaches_the_scan(spark, small_tables):
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables):
     steps = steps_of(JOBS["longest_delays"](spark, small_tables))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_ordinary_days_of_connections_are_shuffled_once(spark, small_tables):
+    steps = steps_of(JOBS["missed_connections"](spark, small_tables))
+    outline = [step for step in steps if step in ("Exchange", "Window")]
+    # The last shuffle moves only monthly totals.
+    assert outline == ["Exchange", "Window", "Window", "Exchange"]
+
+
+def test_a_crowded_day_of_connections_is_merged_first_and_then_shared_out(spark):
+    movements = spark.range(100).selectExpr(
+        "'HUB' AS airport", "id % 2 = 0 AS is_departure", "600 + id AS minute", "0D AS delay"
+    )
+    steps = steps_of(count_connections(movements, ["airport"], F.col("minute"), 30, 120, 10))
+    crowded = steps[steps.index("Range", 1) : steps.index("Union")]
+    assert crowded[crowded.index("Exchange") - 1] == "HashAggregate"
+    assert "Exchange" in crowded[crowded.index("Window") :]
