missed_connections: sort the readings before widening them

Symptom: A missed_connections task peaked at 153 MB for about 100,000 movements.
Evidence: The plan computed the eleven inputs of the running counts below the second sort, so each sorted row carried eleven more columns than it needed.
Fix: Sort the narrow rows explicitly; the window reuses that order and adds no sort. Also test how ordinary groups are dealt to tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 722 s, shuffle 5.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 4850 -> 3178 s, shuffle 24.26 -> 3.81 GB, spill 20.87 -> 0.00 GB, read 1.07 -> 2.13 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 918 -> 748 s, shuffle 5.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -154,8 +154,10 @@ def _with_late_feeders(
         # Left where it is, a crowded day would be sorted in one task at up to four times its size.
         visits = visits.repartition("block", *day)
 
-    latest_first = Window.partitionBy("block", *day).orderBy(F.desc("landing"), departs.desc())
-    so_far = rows_so_far(latest_first)
+    latest_first = [F.desc("landing"), departs.desc()]
+    # Left to the window, this sort would take place after every row has gained a column per cell.
+    visits = visits.sortWithinPartitions("block", *day, *latest_first)
+    so_far = rows_so_far(Window.partitionBy("block", *day).orderBy(*latest_first))
     landed_before_cell = (
         F.sum(F.when(~departs & (start < cell), F.col("count")).otherwise(0)).over(so_far)
         for cell in range(cells + 1)

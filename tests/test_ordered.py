@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from offblock.operators.chains import trace_chains
 from offblock.operators.ordered import (
     RangeSum,
+    gather_ordinary,
     look_ahead,
     split_crowded,
     with_range_sums,
@@ -94,6 +95,16 @@ def test_only_a_crowded_group_is_cut_into_pieces(spark):
     assert max(row["count"] for row in crowded.groupBy("piece").count().collect()) <= 200
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(1100, 16), (3000, 21), (5000, 40)])
+def test_a_crowded_group_is_set_aside_and_the_rest_get_tasks_by_their_size(spark, size, tasks):
+    rows = spark.range(size).withColumn("key", F.when(F.col("id") >= 1000, F.col("id")))
+    ordinary, crowded = gather_ordinary(rows, ["key"], piece_rows=100)
+    # A small group that shares the crowded one's hash bucket is set aside with it.
+    assert crowded.where("key IS NULL").count() == 1000
+    assert_rows(ordinary.union(crowded).select("id"), [(number,) for number in range(size)])
+    assert ordinary.rdd.getNumPartitions() == tasks
+
+
 @pytest.mark.parametrize("piece_rows", [1, 9, 1000])
 def test_chains_of_any_length_are_joined_across_the_cuts(spark, piece_rows):
     rng, rows, expected = random.Random(6), [], []

@@ -141,6 +141,13 @@ def test_ordinary_days_of_connections_are_shuffled_once(spark, small_tables):
     assert outline == ["Exchange", "Window", "Window", "Exchange"]
 
 
+def test_connection_readings_are_sorted_once_before_they_are_widened(spark, small_tables):
+    steps = steps_of(JOBS["missed_connections"](spark, small_tables))
+    readings = steps[steps.index("Window") + 1 :]
+    assert readings.count("Sort") == 1
+    assert readings[readings.index("Sort") :][:3] == ["Sort", "Project", "Window"]
+
+
 def test_a_crowded_day_of_connections_is_merged_first_and_then_shared_out(spark):
     movements = spark.range(100).selectExpr(
         "'HUB' AS airport", "id % 2 = 0 AS is_departure", "600 + id AS minute", "0D AS delay"
