rebooking_wait: shuffle an ordinary timetable only once

Symptom: rebooking_wait wrote and read 122 MB of shuffle for 54 MB of input (2.5 million records).
Evidence: All departures were shuffled to get one row per minute (48 MB, leaving 2.45 million rows) and again for the window (69 MB); the cancellations were then joined back. That merge only helps a crowded route.
Fix: look_ahead now takes several rows per position, so ordinary four-week pieces go straight to the window with their cancellations. It counts each piece's rows first; only crowded pieces are merged by minute, and only then is there a join. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 313 s, shuffle 1.22 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.24 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1249 -> 964 s, shuffle 6.80 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 405 -> 331 s, shuffle 1.22 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.24 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -168,27 +168,54 @@ def with_range_sums(
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], position: str, value: Column, asks: Column, span: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: Column,
+    asks: Column,
+    span: int,
+    piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """The rows for which ``asks`` holds, with ``next``: the first non-null ``value`` after them.
 
-    An as-of join within one table that has one row per group and integer ``position``. Groups are
-    cut every ``span`` positions. Only the asking rows and each piece's first value go on to a
-    second window, which answers the rows that found nothing in their own piece. However crowded a
-    group is, that window holds at most one row per position.
+    An as-of join within one table, along an integer ``position`` that is never null. ``next`` is
+    the smallest value at ``next_position``, the nearest strictly later position that has any.
+
+    Groups are cut every ``span`` positions. Only the asking rows and each piece's first value go on
+    to a second window, which answers the rows that found nothing in their own piece. A piece that
+    ``gather_ordinary`` finds crowded enters both windows as at most one row per position, and the
+    answers are then joined back. The rows are read repeatedly, so they should be stored or cheap.
     """
-    backwards = F.desc(position)
-    piece = Window.partitionBy(F.floor(F.col(position) / span), *keys).orderBy(backwards)
-    group = Window.partitionBy(*keys).orderBy(backwards)
-    next_in_piece = F.last(value, True).over(rows_before(piece))
-    within = rows.withColumns({"next": next_in_piece, "_earlier": F.lead(position).over(piece)})
-    opening = F.when(F.col("_earlier").isNull(), F.coalesce(value, "next"))
-    return (
-        within.where(asks | opening.isNotNull())
-        .withColumn("next", F.coalesce("next", F.last(opening, True).over(rows_before(group))))
-        .where(asks)
-        .drop("_earlier")
+    piece_keys = [F.floor(F.col(position) / span), *keys]
+    piece, group = (Window.partitionBy(*by).orderBy(F.desc(position)) for by in (piece_keys, keys))
+    located = F.struct(F.col(position).alias("next_position"), F.col("_value").alias("next"))
+    offer = F.when(F.col("_value").isNotNull(), located)
+
+    def first_offer(window: WindowSpec, end: int = -1) -> Column:
+        return F.min(offer).over(window.rangeBetween(Window.unboundedPreceding, end))
+
+    def within_pieces(marked: DataFrame) -> DataFrame:
+        opening = first_offer(piece, Window.unboundedFollowing)
+        searched = marked.withColumns({"_next": first_offer(piece), "_opening": opening})
+        return searched.where(F.col("_asks") | (offer == F.col("_opening")))
+
+    def across_pieces(within: DataFrame) -> DataFrame:
+        return within.withColumn("_next", F.coalesce("_next", first_offer(group))).where("_asks")
+
+    ordinary, crowded = gather_ordinary(rows, piece_keys, piece_rows)
+    within = within_pieces(ordinary.withColumns({"_value": value, "_asks": asks}))
+    if crowded is None:
+        return across_pieces(within).select(*rows.columns, "_next.*")
+
+    merged = crowded.groupBy(*keys, position).agg(
+        F.min(value).alias("_value"), F.bool_or(asks).alias("_asks")
     )
+    within = within.unionByName(within_pieces(merged), allowMissingColumns=True)
+    answers = across_pieces(within).select(position, *keys, "_next").distinct()
+    # Inside a struct, null keys match each other, as they do in the windows.
+    place = F.struct(position, *keys).alias("_place")
+    answered = rows.where(asks).select("*", place).join(answers.select(place, "_next"), "_place")
+    return answered.select(*rows.columns, "_next.*")
 
 
 def with_run_start(

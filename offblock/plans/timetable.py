@@ -127,30 +127,24 @@ def missed_connections(
     return count_connections(movements, ["airport", CARRIER], month, min_gap, max_gap)
 
 
-def rebooking_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebooking_wait(spark: SparkSession, data_dir: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Find for every cancelled flight the carrier's next flown departure on the same route.
 
-    An as-of join: each service's timetable is reduced to one row per minute and read backwards,
-    four weeks to a task, carrying along the flown departure seen last.
+    An as-of join: each service's timetable is read backwards, four weeks to a task, carrying along
+    the flown departure seen last. Four weeks are first reduced to one row per minute if they have
+    more than ``piece_rows`` records and more than a 16,384th of the table.
     """
     service = [CARRIER, *ROUTE]
     departures = _scheduled(spark, data_dir, *service)
-    slots = departures.groupBy(*service, "minute").agg(
-        F.min(F.when(is_flown(), F.col("record_id"))).alias("flown_id"),
-        F.bool_or(is_cancelled()).alias("has_cancellation"),
+    flown_id = F.when(is_flown(), F.col("record_id"))
+    stranded = look_ahead(
+        departures, service, "minute", flown_id, is_cancelled(), _LOOK_AHEAD_SPAN, piece_rows
     )
-    flown = F.when(F.col("flown_id").isNotNull(), F.struct("minute", "flown_id"))
-    stranded = F.col("has_cancellation")
-    replacements = look_ahead(slots, service, "minute", flown, stranded, _LOOK_AHEAD_SPAN).select(
+    return stranded.select(
+        "record_id",
         *service,
-        "minute",
-        F.col("next.flown_id").alias("next_record_id"),
-        (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
-    )
-    return (
-        departures.where(is_cancelled())
-        .join(replacements, ["minute", *service], "left")
-        .select("record_id", *service, "next_record_id", "wait_minutes")
+        F.col("next").alias("next_record_id"),
+        (F.col("next_position") - F.col("minute")).alias("wait_minutes"),
     )
 
 

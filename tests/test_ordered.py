@@ -1,5 +1,6 @@
 """Cutting a group into pieces never changes what a single pass over it would give."""
 
+import datetime as dt
 import random
 from itertools import accumulate
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.chains import trace_chains
 from offblock.operators.ordered import (
+    PIECE_ROWS,
     RangeSum,
     gather_ordinary,
     look_ahead,
@@ -16,8 +18,8 @@ from offblock.operators.ordered import (
     with_run_start,
     with_running_sums,
 )
-from offblock.plans.timetable import knock_on_delay_chains
-from offblock.plans.timetable_sql import KNOCK_ON_DELAY_CHAINS
+from offblock.plans.timetable import knock_on_delay_chains, rebooking_wait
+from offblock.plans.timetable_sql import KNOCK_ON_DELAY_CHAINS, REBOOKING_WAIT
 from tests.support import assert_matches_sql, assert_rows, deliver, numbered_records
 
 
@@ -64,6 +66,48 @@ def test_look_ahead_finds_the_next_value_however_far(series, span):
     assert_rows(found.select("key", "at", "next"), expected)
 
 
+@pytest.mark.parametrize("piece_rows", [1, 20, PIECE_ROWS])
+def test_look_ahead_copes_with_ties_null_keys_and_crowded_pieces(spark, piece_rows):
+    rng, values = random.Random(7), [None] * 12 + [1, 2, 3]
+    rows = [
+        (rng.choice(["a", None, None, None]), rng.randint(-30, 29), rng.choice(values), asks)
+        for asks in rng.choices([True, False, None], k=300)
+    ]
+    expected = []
+    for key, at, value, asks in rows:
+        later = [(p, v) for k, p, v, _ in rows if k == key and p > at and v is not None]
+        if asks:
+            expected.append((key, at, value, asks, *min(later, default=(None, None))))
+    table = spark.createDataFrame(rows, "key string, at long, value long, asks boolean")
+    found = look_ahead(table, ["key"], "at", F.col("value"), F.col("asks"), 10, piece_rows)
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("piece_rows", [2, PIECE_ROWS])
+def test_rebooking_keeps_repeated_records_and_passes_over_odd_ones(spark, tmp_path, piece_rows):
+    march = dt.date(2024, 3, 10)
+    records = numbered_records(
+        {"cancelled": 1},
+        {"cancelled": 1, "record_id": 1},
+        {},
+        {"crs_dep_time": 1000, "cancelled": 2},
+        {"crs_dep_time": 1000, "cancelled": None},
+        {"crs_dep_time": 1275},
+        {"cancelled": 1, "dest": None},
+        {"fl_date": march},
+        {"fl_date": march},
+        {"fl_date": march, "cancelled": 1},
+    )
+    waits = rebooking_wait(spark, deliver(tmp_path, "flight_records", records), piece_rows)
+    rebooked = (1, "AA", "JFK", "LAX", 8, 60 * 1440)
+    assert_rows(waits, [rebooked, rebooked, (10, "AA", "JFK", "LAX", None, None)])
+
+
+def test_rebooking_is_the_same_when_crowded_pieces_are_merged(spark, awkward_tables):
+    waits = rebooking_wait(spark, awkward_tables, piece_rows=20)
+    assert_matches_sql(waits, awkward_tables, REBOOKING_WAIT)
+
+
 @pytest.mark.parametrize("span", [4, 25])
 def test_range_sums_reach_across_the_cuts(series, span):
     frames = {"around": RangeSum("value", -3, 9), "before": RangeSum("value", -10, -1)}

@@ -156,3 +156,16 @@ def test_a_crowded_day_of_connections_is_merged_first_and_then_shared_out(spark)
     crowded = steps[steps.index("Range", 1) : steps.index("Union")]
     assert crowded[crowded.index("Exchange") - 1] == "HashAggregate"
     assert "Exchange" in crowded[crowded.index("Window") :]
+
+
+def test_rebooking_shuffles_ordinary_timetables_once_without_a_join(spark, small_tables):
+    waits = JOBS["rebooking_wait"](spark, small_tables)
+    outline = [step for step in steps_of(waits) if step in ("Scan", "Exchange", "Window")]
+    # The second shuffle moves only the cancellations and each piece's first flown departure.
+    assert outline == ["Scan", "Exchange", "Window", "Exchange", "Window"]
+    assert "Output [7]" in plan_of(waits)
+
+
+def test_rebooking_merges_a_crowded_timetable_before_shuffling_it(spark, awkward_tables):
+    steps = steps_of(JOBS["rebooking_wait"](spark, awkward_tables, piece_rows=20))
+    assert "Scan Filter Project HashAggregate Exchange" in " ".join(steps)
