@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from offblock.operators import sampling
 from offblock.operators.changes import newest_per_flight
 from offblock.operators.cleaning import DELAY_COLUMNS, all_present, clean, repair_codes
-from offblock.schema import FLIGHT_COLUMNS, FLIGHT_KEY
+from offblock.operators.ordered import PIECE_ROWS, gather_ordinary
+from offblock.schema import CARRIER_ORIGIN, FLIGHT_COLUMNS, FLIGHT_KEY
 from offblock.scratch import output_folder, staged
 from offblock.session import side_by_side
 from offblock.sinks.datasets import write_flight_copies, write_parquet, write_with_quarantine
@@ -145,12 +146,21 @@ def sample_by_record_key(
     return drawn.select("record_id", "smallest_percentage", *FLIGHT_COLUMNS)
 
 
-def latest_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_flight_records(
+    spark: SparkSession, data_dir: str, piece_rows: int = PIECE_ROWS
+) -> DataFrame:
     """Keep the newest record of each flight, so that second deliveries do not inflate reports.
 
     A record with an incomplete key cannot be matched, and counts as a flight of its own.
+
+    A carrier's day at an origin is reduced before the shuffle only if it has more than
+    ``piece_rows`` records and more than a 16,384th of the table.
     """
     records = read_table(spark, data_dir, "flight_records")
     values = [name for name in FLIGHT_COLUMNS if name not in FLIGHT_KEY]
-    latest = newest_per_flight(records, values, deliveries=F.count("*"))
+    # Plain records compress far better than partial aggregates, which carry a hash of their key.
+    ordinary, crowded = gather_ordinary(records, ["fl_date", *CARRIER_ORIGIN], piece_rows)
+    latest = newest_per_flight(ordinary, values, deliveries=F.count("*"))
+    if crowded is not None:
+        latest = latest.unionByName(newest_per_flight(crowded, values, deliveries=F.count("*")))
     return latest.select("record_id", "fl_date", *FLIGHT_COLUMNS, "deliveries")

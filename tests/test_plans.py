@@ -169,3 +169,16 @@ def test_rebooking_shuffles_ordinary_timetables_once_without_a_join(spark, small
 def test_rebooking_merges_a_crowded_timetable_before_shuffling_it(spark, awkward_tables):
     steps = steps_of(JOBS["rebooking_wait"](spark, awkward_tables, piece_rows=20))
     assert "Scan Filter Project HashAggregate Exchange" in " ".join(steps)
+
+
+def test_ordinary_records_are_shuffled_as_they_are_and_sorted_once(spark, small_tables):
+    latest = JOBS["latest_flight_records"](spark, small_tables)
+    steps = steps_of(latest)
+    assert steps[:2] == ["Scan", "Exchange"]
+    assert steps.count("Exchange") == steps.count("Sort") == 1
+    assert "Output [12]" in plan_of(latest)
+
+
+def test_a_flight_with_very_many_records_is_reduced_before_the_shuffle(spark, awkward_tables):
+    steps = steps_of(JOBS["latest_flight_records"](spark, awkward_tables, piece_rows=20))
+    assert "SortAggregate Exchange" in " ".join(steps)

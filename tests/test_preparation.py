@@ -1,17 +1,20 @@
 """The stored data sets: clean copies, samples, replicas and quarantines."""
 
+import datetime as dt
 import math
 from collections import Counter
 
 import pytest
 
+from offblock.operators.ordered import PIECE_ROWS
 from offblock.operators.sampling import sample_by_key
 from offblock.plans import preparation, quality
-from offblock.plans.preparation_sql import CLEAN_FLIGHT_FILES
+from offblock.plans.preparation_sql import CLEAN_FLIGHT_FILES, LATEST_FLIGHT_RECORDS
 from offblock.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from offblock.sources.tables import read_flight_csv, read_flights
 from tests.support import (
     FLIGHT,
+    assert_matches_sql,
     assert_rows,
     deliver,
     numbered_records,
@@ -166,3 +169,27 @@ def test_a_code_is_repaired_only_if_one_listed_code_fits(spark, tmp_path):
         preparation.repair_flight_codes(spark, data_dir).select("origin", "repaired"),
         [("JFK", False), ("JFK", True), ("lax", False), ("Lax", False), ("ord", False)],
     )
+
+
+@pytest.mark.parametrize("piece_rows", [1, 2, PIECE_ROWS])
+def test_the_newest_record_stands_despite_ties_repeats_and_null_keys(spark, tmp_path, piece_rows):
+    records = numbered_records(
+        {"received_at": dt.datetime(2024, 2, 1), "dest": None, "arr_delay": math.nan},
+        {},
+        {"origin": "jfk", "arr_delay": 9.0},
+        {"origin": "jfk", "arr_delay": 4.0},
+        {"origin": None},
+        {"origin": None},
+        {"origin": None, "record_id": 6},
+    )
+    data_dir = deliver(tmp_path, "flight_records", records)
+    latest = preparation.latest_flight_records(spark, data_dir, piece_rows)
+    assert_rows(
+        latest.select("record_id", "dest", "arr_delay", "deliveries"),
+        [(1, None, math.nan, 2), (4, "LAX", 4.0, 2), (5, "LAX", 0.0, 1), (6, "LAX", 0.0, 2)],
+    )
+
+
+def test_the_newest_records_are_the_same_when_crowded_days_are_set_aside(spark, awkward_tables):
+    latest = preparation.latest_flight_records(spark, awkward_tables, piece_rows=20)
+    assert_matches_sql(latest, awkward_tables, LATEST_FLIGHT_RECORDS)
